@@ -54,7 +54,7 @@ def decode_event(raw: Column) -> Column:
     ts_number = (
         F.when(ts_type.isNull() | (ts_type == "VOID"), F.lit(0).cast("decimal(38,9)"))
         .when(ts_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | ts_type.startswith("DECIMAL"), ts_decimal)
-        .when((ts_type == "STRING") & ts_string.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), ts_decimal)
+        .when((ts_type == "STRING") & ts_string.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), ts_decimal)
     )
     ts_ms = ts_number.try_cast("bigint")
     reason = (

@@ -36,9 +36,9 @@ def split_commas(line: Column) -> Column:
 
 def strict_long(text: Column) -> Column:
     """A decimal integer that fits 64 bits (optional leading minus, nothing else), else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def strict_int(text: Column) -> Column:
     """A decimal integer that fits 32 bits (optional leading minus, nothing else), else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("int"))

@@ -18,7 +18,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Scratch tables, stream checkpoints and replays live below it so that any
     executor can read them back after a failure.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None

@@ -56,9 +56,15 @@ def read_kafka_stream(spark: SparkSession, options: Mapping[str, str]) -> DataFr
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): a redelivered copy is the same record."""
-    return records.dropDuplicates(RECORD_KEY)
+def distinct_records(records: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """One row per (topic, partition, offset): a redelivered copy is the same record.
+
+    Copies are identical rows, so a hash ``distinct`` over the record key plus
+    the wanted ``columns`` (all by default) collapses them map-side first; it
+    avoids the sort that keying on a binary payload would need.
+    """
+    wanted = list(records.columns) if columns is None else [*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY]]
+    return records.select(*wanted).distinct()
 
 
 def of_topic(records: DataFrame, topic: str) -> DataFrame:
@@ -73,7 +79,7 @@ def of_topics(records: DataFrame, topics: Iterable[str]) -> DataFrame:
 
 def matching_topics(records: DataFrame, pattern: str) -> DataFrame:
     """Records of every topic whose whole name matches the regular expression."""
-    anchored = pattern if pattern.startswith("^") else "^(?:" + pattern + ")$"
+    anchored = "\\A(?:" + pattern + ")\\z"
     return records.where(F.col("topic").rlike(anchored))
 
 
