@@ -73,5 +73,9 @@ def sliding_ends(ms: Column, size_ms: int, slide_ms: int) -> Column:
 
 
 def format_millis(ms: Column, pattern: str) -> Column:
-    """Render epoch milliseconds with a datetime pattern in the session time zone."""
-    return F.date_format(F.timestamp_millis(ms), pattern)
+    """Render epoch milliseconds with a datetime pattern in the session time zone.
+
+    Years past 9999 are written as plain digits, without the sign Spark's
+    formatter puts in front of them.
+    """
+    return F.regexp_replace(F.date_format(F.timestamp_millis(ms), pattern), r"^\+", "")

@@ -8,3 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` as a DataFrame (filters and projections push into the scan)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """``<folder>/<name>.parquet`` read as a stream of the files that land there.
+
+    A file stream watches a folder or a glob, so the table is named through a
+    one-match glob; it then works for a single-file table and for a folder of
+    part files alike. The schema is taken from the table's own Parquet footer
+    (declared by its writer, never guessed from values). ``files_per_batch``
+    caps each micro-batch, which also bounds a restart's replay.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parque[t]"
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(path)
+
+
+def folder_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files landing in folder ``path`` as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(path)
