@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import scratch_path
+from tidemark.plans import catalog, topics, words
+from tidemark.session import scratch_path, use_utc
+from tidemark.streaming.catalog import run_year_ranking_stream
+from tidemark.streaming.topics import EventDecodeStream, LineWindowStream, TopicArchive, TopicTail, captured_records
 from tidemark.streaming.views import run_hot_items_stream
+from tidemark.streaming.words import run_running_word_count_stream, run_word_totals_stream
 
 
 def stream_sliding_item_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +37,82 @@ def late_view_rows(spark: SparkSession, folder: str) -> DataFrame:
     return job.late().select("log_offset", "item_id", "event_ms", "watermark_ms", "missed_windows")
 
 
+def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word totals maintained in checkpointed state over the line feed read as a stream."""
+    job = run_word_totals_stream(spark, folder, scratch_path(spark, "stream_word_count"))
+    return job.totals().select("word", "count")
+
+
+def running_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word's running total after every token of the line feed read as a stream."""
+    job = run_running_word_count_stream(spark, folder, scratch_path(spark, "running_word_count_job"))
+    return job.running()
+
+
+def stream_year_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The release-year ranking, re-ranked after every batch of the catalogue read as a stream."""
+    job = run_year_ranking_stream(spark, folder, scratch_path(spark, "stream_year_ranking"))
+    return job.latest().select("rank_label", "release_year", "num")
+
+
+def topic_tail_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The game_feed topic from its earliest offsets as text, each record delivered once."""
+    job = TopicTail(spark, scratch_path(spark, "topic_tail_job"), [topics.GAME_FEED_TOPIC])
+    job.run(captured_records(spark, folder))
+    return job.records()
+
+
+def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every topic archived once, bytes unchanged, in files partitioned by topic."""
+    job = TopicArchive(spark, scratch_path(spark, "topic_archive"))
+    job.run(captured_records(spark, folder))
+    return job.records()
+
+
+def event_decode_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Security events of the sec_events topic decoded and rendered once each; bad ones quarantined."""
+    use_utc(spark)
+    job = EventDecodeStream(spark, scratch_path(spark, "event_decode_job"), [topics.SEC_EVENTS_TOPIC])
+    job.run(captured_records(spark, folder))
+    return job.events()
+
+
+def stream_line_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts of timestamped lines, closed by the partitions' punctuated watermarks, late lines dropped."""
+    job = LineWindowStream(spark, scratch_path(spark, "stream_line_windows"), [topics.TICK_TOPIC])
+    job.run(captured_records(spark, folder))
+    return job.hours().select("window_end", "line_count")
+
+
+STREAM_WORD_COUNT_SQL = words.WORD_COUNT_SQL
+
+RUNNING_WORD_COUNT_JOB_SQL = words.RUNNING_WORD_COUNT_SQL
+
+STREAM_YEAR_RANKING_SQL = catalog.YEAR_RANKING_SQL
+
+TOPIC_TAIL_JOB_SQL = """
+SELECT topic, "partition", "offset", decode(value, 'replace') AS value FROM kafka_messages
+WHERE topic = 'game_feed'
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+"""
+
+TOPIC_ARCHIVE_SQL = """
+SELECT topic, "partition", "offset", key, value, "timestamp" FROM kafka_messages
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+"""
+
+# Lines with a usable time, less the late ones, per clock hour of their time.
+STREAM_LINE_WINDOWS_SQL = f"""
+SELECT (floor(event_ms / 3600000)::BIGINT + 1) * 3600000 AS window_end, count(*) AS line_count FROM (
+  SELECT *, max(event_ms) OVER (PARTITION BY "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms
+  FROM ({topics._TICKS_SQL})
+) WHERE event_ms IS NOT NULL
+  AND (watermark_ms IS NULL OR (floor(event_ms / 3600000)::BIGINT + 1) * 3600000 > watermark_ms)
+GROUP BY 1
+"""
+
+
 # Each behaviour-log row with the largest event time of strictly earlier offsets
 # (its arrival watermark), and the 12 sliding-hour window ends of each view.
 _ARRIVALS_SQL = """
