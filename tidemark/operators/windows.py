@@ -9,6 +9,7 @@ key is spread over as many tasks as it has slots or windows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -52,8 +53,11 @@ def sliding_counts(
     if size_ms == slide_ms:
         return tumbling_counts(df, keys, time_ms, size_ms, count_col, end_col)
     slot = "_slot_start"
+    # Window bounds are multiples of gcd(size, slide), so all times in one such
+    # slot belong to the same windows (the slide itself when it divides the size).
+    slot_ms = math.gcd(size_ms, slide_ms)
     per_slot = (
-        df.select(*keys, floor_to(_col(time_ms), slide_ms).alias(slot))
+        df.select(*keys, floor_to(_col(time_ms), slot_ms).alias(slot))
         .groupBy(*keys, slot)
         .agg(F.count(F.lit(1)).alias("_n"))
     )

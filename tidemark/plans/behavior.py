@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.reports import ITEM_LINE, WINDOW_END_PATTERN, frame, ranked_lines
 from tidemark.functions.times import format_millis
 from tidemark.operators.ranking import full_rank, top_n
-from tidemark.operators.windows import sliding_counts, tumbling_counts
+from tidemark.operators.sketches import frequent_items
+from tidemark.operators.windows import explode_sliding, sliding_counts, tumbling_counts
 from tidemark.session import scratch_path, use_utc
 from tidemark.sources.tables import read_table
 
@@ -135,6 +136,22 @@ def hot_items_by_behavior(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("window_end", "behavior", "rank", "item_id", "action_count")
 
 
+def approx_hot_items(spark: SparkSession, folder: str, eps: float = 0.001) -> DataFrame:
+    """Approximate top 3 items of every sliding hour window, in bounded memory per window.
+
+    Each view is placed in its 12 windows and a Misra-Gries summary of at most
+    ``ceil(1/eps)`` counters per window is kept per task and merged, so an
+    estimate is never above the true count and at most ``eps * N`` below it
+    (``N`` = the window's views). The three largest estimates are reported, so
+    an item more than ``2 * eps * N`` ahead of the true third place is never
+    missed and no reported item trails it by more than that.
+    """
+    placed = explode_sliding(views(behavior_log(spark, folder)), "event_ms", HOUR, SLIDE)
+    sketch = frequent_items(placed, ["window_end"], "item_id", eps)
+    top = top_n(sketch, ["window_end"], [F.desc("est_count"), F.asc("item_id")], TOP)
+    return top.select("window_end", "item_id", "est_count")
+
+
 def deduplicate_log(log: DataFrame) -> DataFrame:
     """One row per log_offset: copies of a logged action collapse, all else is kept as is."""
     return log.dropDuplicates(["log_offset"])
