@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from tidemark.functions.events import allow_repeated_keys
+
 
 def use_utc(spark: SparkSession) -> None:
     """Render and bucket timestamps in UTC, whatever the cluster default is."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def apply_conventions(spark: SparkSession) -> None:
+    """The session settings every query relies on.
+
+    Times are bucketed and rendered in UTC, and JSON objects may repeat a key
+    with the last value winning, as the event codec does.
+    """
+    use_utc(spark)
+    allow_repeated_keys(spark)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
@@ -22,6 +35,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a fresh local folder is shared by all of them.
+        root = tempfile.mkdtemp(prefix="tidemark-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for scratch data")
     return root.rstrip("/")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import apply_conventions
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` as a DataFrame (filters and projections push into the scan)."""
+    apply_conventions(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
