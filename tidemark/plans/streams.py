@@ -90,8 +90,8 @@ RUNNING_WORD_COUNT_JOB_SQL = words.RUNNING_WORD_COUNT_SQL
 
 STREAM_YEAR_RANKING_SQL = catalog.YEAR_RANKING_SQL
 
-TOPIC_TAIL_JOB_SQL = """
-SELECT topic, "partition", "offset", decode(value, 'replace') AS value FROM kafka_messages
+TOPIC_TAIL_JOB_SQL = f"""
+SELECT topic, "partition", "offset", {topics._utf8('value')} AS value FROM kafka_messages
 WHERE topic = 'game_feed'
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 """

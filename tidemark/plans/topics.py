@@ -150,6 +150,21 @@ def event_decode_batch(spark: SparkSession, folder: str) -> DataFrame:
     return rendered_events(decoded_events(src.of_topic(messages(spark, folder), SEC_EVENTS_TOPIC)))
 
 
+
+def _utf8(col: str) -> str:
+    """DuckDB text of UTF-8 bytes, each maximal invalid subsequence as U+FFFD.
+
+    DuckDB's lenient decode writes '?' for an invalid subsequence, so genuine '?'
+    bytes are swapped for U+E000 first (on byte boundaries of the hex form) and
+    swapped back after the '?' marks have become U+FFFD. DuckDB marks a truncated
+    multi-byte sequence once per byte rather than once, so the statement is exact
+    where invalid bytes stand alone, as in stray byte-order marks.
+    """
+    spaced = f"regexp_replace(hex({col}), '(..)', '\\1 ', 'g')"
+    guarded = f"unhex(replace(replace({spaced}, '3F ', 'EE8080 '), ' ', ''))"
+    return f"replace(replace(decode({guarded}, 'replace'), '?', chr(65533)), chr(57344), '?')"
+
+
 # DuckDB statements of what the queries above return.
 _DISTINCT_SQL = """
 SELECT * FROM kafka_messages WHERE topic = '{topic}'
@@ -174,26 +189,20 @@ SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.log_end_offset,
 FROM consumer_offsets c LEFT JOIN ends e ON e.topic = c.topic AND e."partition" = c."partition"
 """
 
-_TEXT_SQL = """
-SELECT topic, "partition", "offset",
-       CASE WHEN value IS NULL THEN NULL ELSE decode_utf8(value) END AS value
-FROM ({inner})
-"""
-
-TOPIC_SUBSCRIBE_LIST_SQL = """
-SELECT topic, "partition", "offset", decode(value, 'replace') AS value FROM kafka_messages
+TOPIC_SUBSCRIBE_LIST_SQL = f"""
+SELECT topic, "partition", "offset", {_utf8('value')} AS value FROM kafka_messages
 WHERE topic IN ('test_A', 'test_B')
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 """
 
-TOPIC_SUBSCRIBE_PATTERN_SQL = """
-SELECT topic, "partition", "offset", decode(value, 'replace') AS value FROM kafka_messages
+TOPIC_SUBSCRIBE_PATTERN_SQL = f"""
+SELECT topic, "partition", "offset", {_utf8('value')} AS value FROM kafka_messages
 WHERE regexp_full_match(topic, 'test_([A-Za-z0-9]*)')
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 """
 
-TOPIC_RESUME_COMMITTED_SQL = """
-SELECT m.topic, m."partition", m."offset", decode(m.value, 'replace') AS value
+TOPIC_RESUME_COMMITTED_SQL = f"""
+SELECT m.topic, m."partition", m."offset", {_utf8('m.value')} AS value
 FROM kafka_messages m
 LEFT JOIN (SELECT * FROM consumer_offsets WHERE group_id = 'tail_readers' AND topic = 'game_feed') c
   ON c."partition" = m."partition"
@@ -202,17 +211,17 @@ QUALIFY row_number() OVER (PARTITION BY m.topic, m."partition", m."offset") = 1
 """
 
 LINE_TIMESTAMPS_SQL = f"""
-SELECT "partition", "offset", CASE WHEN value IS NULL THEN NULL ELSE decode(value, 'replace') END AS line,
-       CASE WHEN value IS NULL OR position(',' IN decode(value, 'replace')) = 0 THEN 0
-            WHEN regexp_full_match(split_part(decode(value, 'replace'), ',', 1), '-?[0-9]+')
-            THEN TRY_CAST(split_part(decode(value, 'replace'), ',', 1) AS BIGINT) END AS event_ms
+SELECT "partition", "offset", CASE WHEN value IS NULL THEN NULL ELSE {_utf8('value')} END AS line,
+       CASE WHEN value IS NULL OR position(',' IN {_utf8('value')}) = 0 THEN 0
+            WHEN regexp_full_match(split_part({_utf8('value')}, ',', 1), '-?[0-9]+')
+            THEN TRY_CAST(split_part({_utf8('value')}, ',', 1) AS BIGINT) END AS event_ms
 FROM ({_DISTINCT_SQL.format(topic='tick_lines')})
 """
 
 
 FEED_YEAR_RANKING_SQL = f"""
 WITH lines AS (
-  SELECT string_split(decode(value, 'replace'), ',') AS f FROM ({_DISTINCT_SQL.format(topic='game_feed')}) WHERE value IS NOT NULL
+  SELECT string_split({_utf8('value')}, ',') AS f FROM ({_DISTINCT_SQL.format(topic='game_feed')}) WHERE value IS NOT NULL
 ), years AS (
   SELECT substr(f[6], 1, 4) AS release_year, count(*) AS num FROM lines
   WHERE len(f) = 8 AND f[6] <> 'unknown' AND length(f[6]) >= 4 GROUP BY 1
@@ -221,9 +230,9 @@ SELECT 'No' || (row_number() OVER (ORDER BY num DESC, release_year) - 1) AS rank
 """
 
 _TICKS_SQL = f"""
-SELECT "partition", "offset", decode(value, 'replace') AS line,
-       CASE WHEN position(',' IN decode(value, 'replace')) > 0 AND regexp_full_match(split_part(decode(value, 'replace'), ',', 1), '-?[0-9]+')
-            THEN TRY_CAST(split_part(decode(value, 'replace'), ',', 1) AS BIGINT) END AS event_ms
+SELECT "partition", "offset", {_utf8('value')} AS line,
+       CASE WHEN position(',' IN {_utf8('value')}) > 0 AND regexp_full_match(split_part({_utf8('value')}, ',', 1), '-?[0-9]+')
+            THEN TRY_CAST(split_part({_utf8('value')}, ',', 1) AS BIGINT) END AS event_ms
 FROM ({_DISTINCT_SQL.format(topic='tick_lines')})
 """
 
