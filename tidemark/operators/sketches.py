@@ -34,26 +34,43 @@ def _prune(state: pd.DataFrame, groups: list[str], k: int) -> pd.DataFrame:
     return state[state["count"] > 0]
 
 
-def _task_summaries(groups: list[str], item: str, k: int):
+def _merge(parts: list[pd.DataFrame], keys: list[str], value: str) -> pd.DataFrame:
+    both = pd.concat(parts, ignore_index=True)
+    return both.groupby(keys, dropna=False, sort=False, as_index=False)[value].sum()
+
+
+def _task_summaries(groups: list[str], item: str, k: int, floor_rows: int = 200_000):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
-        totals = None
+        # Batch counts wait in ``pending`` until they outgrow the merged summary
+        # (or ``floor_rows``), so a merge re-reads no more rows than were added
+        # since the last one: linear work, and memory within a constant factor
+        # of k counters per group.
+        state: pd.DataFrame | None = None
+        pending: list[pd.DataFrame] = []
+        pending_rows = 0
+        sizes: list[pd.DataFrame] = []
+
+        def fold() -> pd.DataFrame:
+            merged = _merge(([state] if state is not None else []) + pending, [*groups, item], "count")
+            if merged.groupby(groups, dropna=False, sort=False).size().max() > k:
+                merged = _prune(merged, groups, k)
+            return merged
+
         for batch in batches:
-            counted = batch.groupby([*groups, item], dropna=False).size().rename("count").reset_index()
-            sizes = batch.groupby(groups, dropna=False).size().rename("rows").reset_index()
-            totals = sizes if totals is None else pd.concat([totals, sizes])
-            state = counted if state is None else pd.concat([state, counted])
-            state = state.groupby([*groups, item], dropna=False, as_index=False)["count"].sum()
-            if state.groupby(groups, dropna=False).size().max() > k:
-                state = _prune(state, groups, k)
-        if state is None:
+            counted = batch.groupby([*groups, item], dropna=False, sort=False).size().rename("count").reset_index()
+            sizes.append(batch.groupby(groups, dropna=False, sort=False).size().rename("rows").reset_index())
+            pending.append(counted)
+            pending_rows += len(counted)
+            if pending_rows > max(floor_rows, 0 if state is None else len(state)):
+                state, pending, pending_rows = fold(), [], 0
+        if state is None and not pending:
             return
-        totals = totals.groupby(groups, dropna=False, as_index=False)["rows"].sum()
-        marker = totals.assign(**{item: None, "count": 0})
-        out = pd.concat([state.assign(rows=0), marker], ignore_index=True)[[*groups, item, "count", "rows"]]
-        out["count"] = out["count"].astype("int64")
-        out["rows"] = out["rows"].astype("int64")
-        yield out
+        if pending:
+            state = fold()
+        totals = _merge(sizes, groups, "rows")
+        yield state.assign(rows=0)[[*groups, item, "count", "rows"]].astype({"count": "int64", "rows": "int64"})
+        # One marker row per group carries its row count N, with no item.
+        yield totals.assign(**{item: None, "count": 0})[[*groups, item, "count", "rows"]].astype({"rows": "int64"})
 
     return summarise
 
