@@ -17,7 +17,7 @@ from tidemark.operators.ranking import full_rank, top_n
 from tidemark.operators.sketches import frequent_items
 from tidemark.operators.windows import explode_sliding, sliding_counts, tumbling_counts
 from tidemark.session import scratch_path, use_utc
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 VIEW = "pv"
 ACTIONS = ["pv", "cart", "fav", "buy"]
@@ -146,7 +146,7 @@ def approx_hot_items(spark: SparkSession, folder: str, eps: float = 0.001) -> Da
     an item more than ``2 * eps * N`` ahead of the true third place is never
     missed and no reported item trails it by more than that.
     """
-    placed = explode_sliding(views(behavior_log(spark, folder)), "event_ms", HOUR, SLIDE)
+    placed = explode_sliding(views(spread(behavior_log(spark, folder))), "event_ms", HOUR, SLIDE)
     sketch = frequent_items(placed, ["window_end"], "item_id", eps)
     top = top_n(sketch, ["window_end"], [F.desc("est_count"), F.asc("item_id")], TOP)
     return top.select("window_end", "item_id", "est_count")

@@ -14,7 +14,7 @@ from tidemark.functions.tokens import space_tokens
 from tidemark.operators.ranking import top_n
 from tidemark.operators.running import running_aggregate
 from tidemark.operators.sketches import frequent_items
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 HOUR_MICROS = 3_600_000_000
 BATCH_MICROS = 5_000_000
@@ -103,7 +103,7 @@ def approx_word_frequencies(spark: SparkSession, folder: str, phi: float = PHI,
     estimate is never above the true count and at most ``eps * N`` below it,
     every word of frequency ``phi`` is reported and none below ``phi - eps``.
     """
-    sketch = frequent_items(tokens_of(line_feed(spark, folder)), [], "token", eps)
+    sketch = frequent_items(tokens_of(spread(line_feed(spark, folder))), [], "token", eps)
     return sketch.where(F.col("est_count") >= (phi - eps) * F.col("group_rows")).select(
         F.col("token").alias("word"), "est_count"
     )

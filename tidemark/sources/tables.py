@@ -13,6 +13,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows of a scan that yields fewer splits than the session has cores.
+
+    A table stored as a few large, unsplittable files (one Parquet row group,
+    a gzip file) is read by one task per file. That is harmless for JVM-side
+    steps, which are fast enough that a shuffle costs more than it saves, but a
+    Python step before the first shuffle (``mapInPandas``) would then run on
+    those few cores; callers spread its input first. A table of many files,
+    the usual case at scale, is left as it is and pays no shuffle. Filters and
+    column pruning still reach the scan beneath the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """``<folder>/<name>.parquet`` read as a stream of the files that land there.
 
