@@ -1,0 +1,22 @@
+"""The size check in front of a broadcast join."""
+
+from __future__ import annotations
+
+from tidemark.operators.joins import broadcast_if_small
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_side_is_broadcast_and_large_side_is_not(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(5).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small, max_rows=5), "k"))
+        assert broadcast_if_small(small, max_rows=4) is small
+        assert "BroadcastHashJoin" not in _plan(big.join(broadcast_if_small(small, max_rows=4), "k"))
+        assert big.join(broadcast_if_small(small, max_rows=4), "k").count() == 5
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import broadcast_if_small
+
 from tidemark.sources.topics import RECORD_KEY
 
 
@@ -50,12 +52,15 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per committed (group, topic, partition): log end, lag (never negative) and pending distinct records.
 
     The commit table has one row per group and partition, far smaller than the
-    log, so it is broadcast; each record meets only the commits of its partition.
+    log, so it is broadcast when its size allows; each record meets only the
+    commits of its partition.
     """
     offsets = records.select("topic", "partition", "offset").dropDuplicates()
     ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
     pending = (
-        offsets.join(F.broadcast(commits.select("group_id", "topic", "partition", "committed_offset")), ["topic", "partition"])
+        offsets.join(
+            broadcast_if_small(commits.select("group_id", "topic", "partition", "committed_offset")), ["topic", "partition"]
+        )
         .where(F.col("offset") >= F.col("committed_offset"))
         .groupBy("group_id", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("pending"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import utf8_text
+from tidemark.operators.joins import broadcast_if_small
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -95,7 +96,7 @@ def from_committed(records: DataFrame, commits: DataFrame, group_id: str, topic:
     )
     return (
         of_topic(records, topic)
-        .join(F.broadcast(group_commits.dropDuplicates(["partition"])), "partition", "left")
+        .join(broadcast_if_small(group_commits.dropDuplicates(["partition"])), "partition", "left")
         .where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from")))
         .drop("_from")
     )
