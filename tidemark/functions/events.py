@@ -8,7 +8,7 @@ plain ``from_json`` into string fields cannot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.schemas import SEC_EVENT_WIRE_NAMES
@@ -38,16 +38,37 @@ def decode_event(raw: Column) -> Column:
     event fields are then null. A repeated key keeps its last value (the session
     must allow duplicate keys, see :func:`allow_repeated_keys`); a missing or
     null timestamp is 0; a number, or a string holding a decimal number, gives
-    its integer part toward zero.
+    its integer part toward zero. Over a DataFrame, :func:`decode_events` gives
+    the same struct and evaluates each step once per message.
     """
     text = raw.cast("string")
     variant = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
-    allowed = F.array(*[F.lit(k) for k in SEC_EVENT_WIRE_NAMES])
-    text_ok = [
-        _field_type(variant, key).isNull() | _field_type(variant, key).isin("STRING", "VOID")
-        for key in _TEXT_FIELDS
-    ]
+    ts_ms = _timestamp_ms(variant)
+    return _event(variant, ts_ms, _reason(raw, text, variant, F.json_object_keys(text), ts_ms))
+
+
+def decode_events(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """``df`` with column ``out`` = :func:`decode_event` of column ``raw``.
+
+    The text, its parsed variant and key list, the timestamp and the reason are
+    projected one after another, so later steps read columns instead of parsing
+    the message again for every check and field.
+    """
+    tmp = ["_ev_text", "_ev_variant", "_ev_keys", "_ev_ts", "_ev_reason"]
+    staged = (
+        df.select("*", F.col(raw).cast("string").alias("_ev_text"))
+        .select("*", F.try_parse_json("_ev_text").alias("_ev_variant"), F.json_object_keys("_ev_text").alias("_ev_keys"))
+        .select("*", _timestamp_ms(F.col("_ev_variant")).alias("_ev_ts"))
+    )
+    staged = staged.select(
+        "*", _reason(F.col(raw), F.col("_ev_text"), F.col("_ev_variant"), F.col("_ev_keys"), F.col("_ev_ts")).alias("_ev_reason")
+    )
+    decoded = _event(F.col("_ev_variant"), F.col("_ev_ts"), F.col("_ev_reason"))
+    return staged.select("*", decoded.alias(out)).drop(*tmp)
+
+
+def _timestamp_ms(variant: Column) -> Column:
+    """Missing or null: 0; a number or a decimal string: its integer part; else null (a failure)."""
     ts_type = _field_type(variant, "timestamp")
     ts_string = F.variant_get(variant, "$.timestamp", "string")
     ts_decimal = F.try_variant_get(variant, "$.timestamp", "decimal(38,9)")
@@ -56,8 +77,16 @@ def decode_event(raw: Column) -> Column:
         .when(ts_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | ts_type.startswith("DECIMAL"), ts_decimal)
         .when((ts_type == "STRING") & ts_string.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), ts_decimal)
     )
-    ts_ms = ts_number.try_cast("bigint")
-    reason = (
+    return ts_number.try_cast("bigint")
+
+
+def _reason(raw: Column, text: Column, variant: Column, keys: Column, ts_ms: Column) -> Column:
+    allowed = F.array(*[F.lit(k) for k in SEC_EVENT_WIRE_NAMES])
+    text_ok = [
+        _field_type(variant, key).isNull() | _field_type(variant, key).isin("STRING", "VOID")
+        for key in _TEXT_FIELDS
+    ]
+    return (
         F.when(raw.isNull(), F.lit(REASON_TOMBSTONE))
         .when(~F.is_valid_utf8(text), F.lit(REASON_NOT_UTF8))
         .when(variant.isNull(), F.lit(REASON_MALFORMED))
@@ -66,6 +95,9 @@ def decode_event(raw: Column) -> Column:
         .when(~(text_ok[0] & text_ok[1] & text_ok[2]), F.lit(REASON_BAD_TEXT_FIELD))
         .when(ts_ms.isNull(), F.lit(REASON_BAD_TIMESTAMP))
     )
+
+
+def _event(variant: Column, ts_ms: Column, reason: Column) -> Column:
     ok = reason.isNull()
     return F.struct(
         reason.alias("reason"),

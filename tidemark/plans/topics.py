@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import EVENT_COLUMNS, decode_event, render_event
+from tidemark.functions.events import EVENT_COLUMNS, decode_events, render_event
 from tidemark.functions.text import split_commas, utf8_text
 from tidemark.functions.times import HOUR_MS, tumbling_end
 from tidemark.operators import offsets
@@ -38,7 +38,7 @@ def commits(spark: SparkSession, folder: str) -> DataFrame:
 
 def decoded_events(records: DataFrame) -> DataFrame:
     """``partition, offset, valid, reason`` and the four event fields for each distinct record."""
-    d = src.distinct_records(records, ["value"]).withColumn("_d", decode_event(F.col("value")))
+    d = decode_events(src.distinct_records(records, ["value"]), "value", "_d")
     return d.select(
         "partition",
         "offset",
