@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import EVENT_COLUMNS, decode_event, encode_event, render_event
+from tidemark.functions.events import EVENT_COLUMNS, decode_event, decode_events, encode_event, render_event
 from tidemark.functions.text import strict_int, strict_long, usable_release_date, utf8_text, year_prefix
 from tidemark.functions.tokens import space_tokens
 from tidemark.sources import csv_lines
@@ -94,7 +94,11 @@ def test_catalog_line_checks(spark):
 def decode_all(spark, messages):
     df = spark.createDataFrame([(i, m) for i, m in enumerate(messages)], "i int, value binary")
     d = df.select("i", decode_event(F.col("value")).alias("d"))
-    return {r["i"]: r["d"] for r in d.collect()}
+    got = {r["i"]: r["d"] for r in d.collect()}
+    staged = decode_events(df, "value", "d")
+    assert staged.columns == ["i", "value", "d"]
+    assert {r["i"]: r["d"] for r in staged.collect()} == got
+    return got
 
 
 def test_event_decoding_rules(spark):
