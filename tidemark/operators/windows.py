@@ -52,6 +52,29 @@ def sliding_counts(
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     if size_ms == slide_ms:
         return tumbling_counts(df, keys, time_ms, size_ms, count_col, end_col)
+    return (
+        sliding_partials(df, keys, time_ms, size_ms, slide_ms, count_col, end_col)
+        .groupBy(*keys, end_col)
+        .agg(F.sum(count_col).alias(count_col))
+    )
+
+
+def sliding_partials(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_ms: str | Column,
+    size: int | str,
+    slide: int | str,
+    count_col: str = "count",
+    end_col: str = "window_end",
+) -> DataFrame:
+    """Partial counts per key and sliding window: summed per (key, window) they give :func:`sliding_counts`.
+
+    Each row is one slot's count spread to one window containing the slot, so
+    a caller can union other partial counts (say, state carried from earlier
+    data) and sum everything in a single aggregation.
+    """
+    size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     slot = "_slot_start"
     # Window bounds are multiples of gcd(size, slide), so all times in one such
     # slot belong to the same windows (the slide itself when it divides the size).
@@ -61,10 +84,8 @@ def sliding_counts(
         .groupBy(*keys, slot)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    return (
-        per_slot.select(*keys, "_n", F.explode(sliding_ends(F.col(slot), size_ms, slide_ms)).alias(end_col))
-        .groupBy(*keys, end_col)
-        .agg(F.sum("_n").alias(count_col))
+    return per_slot.select(
+        *keys, F.col("_n").alias(count_col), F.explode(sliding_ends(F.col(slot), size_ms, slide_ms)).alias(end_col)
     )
 
 
