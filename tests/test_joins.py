@@ -1,4 +1,4 @@
-"""The size check in front of a broadcast join."""
+"""The size check in front of a broadcast join, and spreading thin scans."""
 
 from __future__ import annotations
 
@@ -20,3 +20,15 @@ def test_small_side_is_broadcast_and_large_side_is_not(spark):
         assert big.join(broadcast_if_small(small, max_rows=4), "k").count() == 5
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_deals_out_thin_scans_only(spark):
+    from tidemark.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    thin = spark.range(0, 1000, numPartitions=1)
+    wide = spark.range(0, 1000, numPartitions=cores)
+    spread_thin = spread(thin)
+    assert spread_thin.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_thin.collect()) == list(range(1000))
+    assert spread(wide) is wide
