@@ -52,12 +52,16 @@ def decode_events(df: DataFrame, raw: str, out: str) -> DataFrame:
 
     The text, its parsed variant and key list, the timestamp and the reason are
     projected one after another, so later steps read columns instead of parsing
-    the message again for every check and field.
+    the message again for every check and field. The parse comes out of a
+    generator (``inline`` of a one-element array: one row per message), which
+    the optimizer never inlines into a filter pushed down from above, so a
+    filter on the result (say, keeping the failures) does not re-parse either.
     """
     tmp = ["_ev_text", "_ev_variant", "_ev_keys", "_ev_ts", "_ev_reason"]
+    parsed = F.struct(F.try_parse_json("_ev_text").alias("_ev_variant"), F.json_object_keys("_ev_text").alias("_ev_keys"))
     staged = (
         df.select("*", F.col(raw).cast("string").alias("_ev_text"))
-        .select("*", F.try_parse_json("_ev_text").alias("_ev_variant"), F.json_object_keys("_ev_text").alias("_ev_keys"))
+        .select("*", F.inline(F.array(parsed)))
         .select("*", _timestamp_ms(F.col("_ev_variant")).alias("_ev_ts"))
     )
     staged = staged.select(
