@@ -148,3 +148,28 @@ def test_encode_decode_round_trip_and_render(spark):
     )
     shown = spark.createDataFrame([("start", "web", 1618982400123, "i-1")], df.schema)
     assert "2021-04-21 05:20:00.123" in shown.select(render_event(*[F.col(c) for c in EVENT_COLUMNS])).first()[0]
+
+
+def test_read_lines_numbers_lines_across_splits(spark, scratch):
+    import os
+
+    from tidemark.sources.csv_lines import read_lines
+
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    # Made-up log lines; the second file is long enough to be read in several splits.
+    with open(os.path.join(folder, "a.csv"), "w") as out:
+        out.write("1,2,3,pv,10\n9,9,9,buy,11\n")
+    with open(os.path.join(folder, "b.csv"), "w") as out:
+        out.writelines(f"{i},{i},1,pv,{i}\n" for i in range(1, 401))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 2
+        rows = read_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(os.path.basename(r["file_name"]), []).append((r["line_no"], r["value"]))
+    assert sorted(by_file["a.csv"]) == [(1, "1,2,3,pv,10"), (2, "9,9,9,buy,11")]
+    assert sorted(by_file["b.csv"]) == [(i, f"{i},{i},1,pv,{i}") for i in range(1, 401)]
