@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import rank_label
-from tidemark.session import checkpoint_root
+from tidemark.session import materialize as write_once
 
 
 def top_n(
@@ -76,11 +76,10 @@ def full_rank(
     Ranks are zero-based and gap-free; ``key_col`` must be numeric and unique
     within a group. The input is read three times (range bounds, piece sizes,
     local ranks), so unless it is a plain scan it is worth ``materialize``-ing:
-    it is then computed once and checkpointed to the shared checkpoint folder.
+    it is then computed once and written below the shared checkpoint folder.
     """
     if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint()
+        df = write_once(df, "full_rank")
     cut = range_pieces(df, key_col, pieces, "_kp")
     piece = [*group_cols, count_col, "_kp"]
     sizes = cut.groupBy(*piece).agg(F.count(F.lit(1)).alias("_piece_rows"))

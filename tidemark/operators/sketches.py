@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.session import materialize
+
 
 def counters_for(eps: float) -> int:
     """Counters per summary for an error below ``eps`` times the group's rows."""
@@ -88,12 +90,28 @@ def frequent_items(df: DataFrame, group_cols: Sequence[str], item_col: str, eps:
     in_schema = staged.select(*groups, item_col).schema
     out_schema = StructType([*in_schema.fields, StructField("count", LongType()), StructField("rows", LongType())])
     summaries = staged.select(*groups, item_col).mapInPandas(_task_summaries(groups, item_col, k), out_schema)
-    rows = summaries.groupBy(*groups).agg(F.sum("rows").alias("group_rows"))
-    counts = summaries.where(F.col("count") > 0).groupBy(*groups, item_col).agg(F.sum("count").alias("_sum"))
-    ranked = counts.withColumn("_pos", F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("_sum"))))
-    cut = ranked.where(F.col("_pos") == k + 1).select(*groups, F.col("_sum").alias("_cut"))
+    # Three branches read the summaries (group sizes, the cut, the estimates).
+    # They are small - at most k counters per group and task - so they are
+    # written once below the checkpoint root rather than recomputed, Python
+    # step included, for each branch.
+    summaries = materialize(summaries, "frequent_items")
+    # One aggregation merges the counters and the group sizes (the size markers
+    # have a null item).
+    merged = summaries.groupBy(*groups, item_col).agg(
+        F.sum("count").alias("_sum"), F.sum("rows").alias("_rows")
+    )
+    rows = merged.where(F.col(item_col).isNull()).select(*groups, F.col("_rows").alias("group_rows"))
+    counts = merged.where(F.col("_sum") > 0).select(*groups, item_col, "_sum")
+    # The merged summary of a group has at most k counters per task, so ranking
+    # it to find the (k+1)-th largest sum is bounded by k times the task count.
+    by_sum = Window.partitionBy(*groups).orderBy(F.desc("_sum"))
+    cut = (
+        counts.withColumn("_pos", F.row_number().over(by_sum))
+        .where(F.col("_pos") == k + 1)
+        .select(*groups, F.col("_sum").alias("_cut"))
+    )
     est = (
-        ranked.join(cut, groups, "left")
+        counts.join(cut, groups, "left")
         .withColumn("est_count", (F.col("_sum") - F.coalesce(F.col("_cut"), F.lit(0))).cast("bigint"))
         .where("est_count > 0")
         .select(*groups, item_col, "est_count")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.events import allow_repeated_keys
 
@@ -48,3 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written as a table below the checkpoint root and read back.
+
+    For an intermediate that several branches of a plan read: each branch then
+    scans the table instead of recomputing ``df`` (a plain ``checkpoint`` would
+    compute it twice, once to count and once to write). Reading it back also
+    cuts the lineage, so a lost executor never forces the work to be redone.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
