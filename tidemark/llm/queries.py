@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.token_counts import count_tokens
 
 
@@ -25,3 +26,8 @@ def _tokenizer(name: str) -> str:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, marking those of over 512 tokens."""
     return count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), limit=512)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate documents that each document belongs to."""
+    return near_duplicate_groups(_table(spark, folder, "documents"), words=4, distance=4)
