@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.packing import pack_documents
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.token_counts import count_tokens
 
@@ -31,3 +32,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicate documents that each document belongs to."""
     return near_duplicate_groups(_table(spark, folder, "documents"), words=4, distance=4)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of at most 4096 tokens."""
+    packed = pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
