@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.decontamination import benchmark_overlap
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.token_counts import count_tokens
@@ -38,3 +39,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 4096 tokens."""
     packed = pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The words and benchmark items that each document shares in runs of 13 words."""
+    found = benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=13)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
