@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import benchmark_overlap
+from tidemark.llm.language import held_out, identify_languages, learn_languages
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.token_counts import count_tokens
@@ -48,3 +49,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four in five of those with a known one."""
+    documents = _table(spark, folder, "documents")
+    trees = learn_languages(documents.where(~held_out(F.col("doc_id"))))
+    found = identify_languages(documents, trees)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
