@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.decontamination import benchmark_overlap
 from tidemark.llm.language import held_out, identify_languages, learn_languages
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.secret_scan import scan_secrets
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.token_counts import count_tokens
 
@@ -57,3 +58,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     trees = learn_languages(documents.where(~held_out(F.col("doc_id"))))
     found = identify_languages(documents, trees)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: counts by pattern, and where all of them lie."""
+    found = scan_secrets(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    patterns = F.filter("spans", lambda s: s.kind != "random")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
