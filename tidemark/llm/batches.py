@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -65,3 +66,18 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return picked.mapInArrow(run, out)
+
+
+def text_result(text: Column, function: Callable[[list[bytes | None]], Columns], fields: str) -> Column:
+    """What ``function`` (as in ``map_texts``) returns for each text, as a struct column.
+
+    For steps that keep, drop or change rows in place, with all their columns.
+    """
+
+    @F.pandas_udf(T.StructType.fromDDL(fields))
+    def run(texts: pd.Series) -> pd.DataFrame:
+        encoded = pa.array(texts, pa.string(), from_pandas=True).cast(pa.binary())
+        parts = [pd.DataFrame(function(encoded.slice(a, b - a).to_pylist())) for a, b in byte_slices(encoded)]
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(function([]))
+
+    return run(text)

@@ -28,16 +28,26 @@ DEPTH = 4
 #: Labelled documents that each language is learned from, at most.
 SAMPLE = 1500
 UNDETERMINED = "und"
+#: Text that is walked at once.
+PART_BYTES = 1 << 20
 
 _PAD = b"\n" * (DEPTH - 1)
 _LETTER = regex.compile(r"\p{L}")
 
 
-def _padded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in one array, each after padding that stands for its missing context, with their bounds."""
-    data = np.frombuffer(b"".join([part for text in texts for part in (_PAD, text)]), np.uint8)
-    ends = np.cumsum([len(text) + len(_PAD) for text in texts])
-    return data, ends - [len(text) for text in texts], ends
+def _parts(texts: list[bytes]) -> Iterator[list[tuple[int, bytes, bytes]]]:
+    """The texts as (text number, three bytes before, bytes) in lists of bounded size; long texts are cut."""
+    out, size = [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, len(text), PART_BYTES):
+            part = text[at : at + PART_BYTES]
+            if size + len(part) > PART_BYTES and out:
+                yield out
+                out, size = [], 0
+            out.append((i, text[at - len(_PAD) : at] if at else _PAD, part))
+            size += len(part)
+    if out:
+        yield out
 
 
 def _low(length: int) -> int:
@@ -113,7 +123,15 @@ class ContextTrees:
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """The bits that each text takes in each language."""
-        data, starts, ends = _padded(texts)
+        out = np.zeros((len(texts), len(self.languages)))
+        for parts in _parts(texts):
+            np.add.at(out, [i for i, _, _ in parts], self._part_lengths([(before, part) for _, before, part in parts]))
+        return out
+
+    def _part_lengths(self, parts: list[tuple[bytes, bytes]]) -> np.ndarray:
+        data = np.frombuffer(b"".join([piece for part in parts for piece in part]), np.uint8)
+        ends = np.cumsum([len(_PAD) + len(part) for _, part in parts])
+        starts = ends - [len(part) for _, part in parts]
         bits, begins = self._bits
         context = np.zeros(len(data), np.int32)
         place = np.zeros(len(data), np.int32)
@@ -124,7 +142,7 @@ class ContextTrees:
             at = np.flatnonzero(run == 0)
             escaped.append((at, context[at]))
             context = np.concatenate([[np.int32(0)], run[:-1]])
-        out = np.empty((len(texts), len(self.languages)))
+        out = np.empty((len(parts), len(self.languages)))
         for column in range(len(self.languages)):
             cost = bits[column][place]
             for escapes, (at, left) in zip(self.escapes, escaped):
