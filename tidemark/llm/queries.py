@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.decontamination import benchmark_overlap
 from tidemark.llm.language import held_out, identify_languages, learn_languages
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.quality_model import learn_quality, score_quality
+from tidemark.llm.quality_rules import apply_rules, learn_rules
 from tidemark.llm.secret_scan import scan_secrets
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.token_counts import count_tokens
@@ -70,3 +72,20 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, with the counts behind the fixed limits."""
+    documents = _table(spark, folder, "documents")
+    found = apply_rules(documents, learn_rules(documents, _table(spark, folder, "labels")))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four in five documents."""
+    documents, key = _table(spark, folder, "documents"), F.col("doc_id")
+    model = learn_quality(documents, _table(spark, folder, "labels").where(~held_out(key)))
+    found = score_quality(documents, model)
+    return found.select("doc_id", held_out(key).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

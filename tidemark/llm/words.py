@@ -1,8 +1,4 @@
-"""The words of many texts as flat arrays, with hashes of any run of words.
-
-A word is a run of ASCII letters and digits and of characters beyond ASCII,
-with A-Z in lower case.
-"""
+"""The words of many texts as flat arrays, with hashes of any run of words."""
 
 from __future__ import annotations
 
@@ -15,16 +11,12 @@ _VALUES = np.random.default_rng(1).integers(1, 1 << 64, 256, dtype=np.uint64)
 SPACE = 0x20
 
 
-def _letters() -> bytes:
-    table = bytearray([SPACE] * 128 + list(range(128, 256)))
-    for c in b"abcdefghijklmnopqrstuvwxyz0123456789":
-        table[c] = c
-    for c in b"ABCDEFGHIJKLMNOPQRSTUVWXYZ":
-        table[c] = c + 32
-    return bytes(table)
-
-
-_TABLE = _letters()
+_LETTERS = b"abcdefghijklmnopqrstuvwxyz"
+_KEPT = b"0123456789" + _LETTERS + bytes(range(128, 256))
+#: Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z in lower case.
+FOLDED = bytes(low if (low := c + 32 if 65 <= c <= 90 else c) in _KEPT else SPACE for c in range(256))
+#: Words are what stands between ASCII white space, unchanged.
+SPACED = bytes(SPACE if c in b" \t\n\v\f\r" else c for c in range(256))
 
 
 @lru_cache(maxsize=2)
@@ -41,11 +33,12 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """``plain`` holds all words, each with one space after it; word i spans ``starts[i]:ends[i]``.
 
-    The words of text t are ``first[t]:first[t + 1]``.
+    The words of text t are ``first[t]:first[t + 1]``. ``table`` turns every byte
+    into one of a word or a space.
     """
 
-    def __init__(self, texts: list[bytes | None]):
-        joined = b"".join([part for text in texts for part in (text or b"", b"\n")]).translate(_TABLE)
+    def __init__(self, texts: list[bytes | None], table: bytes = FOLDED):
+        joined = b"".join([part for text in texts for part in (text or b"", b"\n")]).translate(table)
         raw = np.frombuffer(joined, np.uint8)
         word = raw != SPACE
         kept = word.copy()
