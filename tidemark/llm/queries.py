@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.chat import chat_examples, read_text, read_turns
 from tidemark.llm.decontamination import benchmark_overlap
 from tidemark.llm.language import held_out, identify_languages, learn_languages
 from tidemark.llm.packing import pack_documents
@@ -89,3 +90,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_quality(documents, _table(spark, folder, "labels").where(~held_out(key)))
     found = score_quality(documents, model)
     return found.select("doc_id", held_out(key).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What each conversation's examples hold when they are read back: all turns, and what is trainable."""
+    examples = chat_examples(conversations)
+    reply = read_text(F.substring("formatted", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
+    whole = examples.groupBy("conv_id").agg(
+        F.max_by("formatted", "position").alias("formatted"),
+        F.sort_array(F.collect_list(F.struct("position", reply.alias("reply")))).alias("replies"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    turns = read_turns(F.col("formatted"))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    trained = F.array_join(F.transform("replies", lambda r: r["reply"]), "")
+    return whole.select("conv_id", turns.alias("turns"), trained.alias("trained"), "formatted_chars").select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars",
+    )
