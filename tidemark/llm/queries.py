@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.chat import chat_examples, read_text, read_turns
 from tidemark.llm.decontamination import benchmark_overlap
 from tidemark.llm.language import held_out, identify_languages, learn_languages
+from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality_model import learn_quality, score_quality
 from tidemark.llm.quality_rules import apply_rules, learn_rules
@@ -108,3 +109,17 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence phrases of every document: how many, where the first and last stand, and all labels."""
+    found = scan_licenses(_table(spark, folder, "documents"))
+    base = F.filter("phrases", lambda p: p["base"])
+    places = F.transform(base, lambda p: p["word"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    label = lambda phrases: F.transform(phrases, lambda p: p["label"])
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), joined(label(base)).alias("base_labels"),
+        joined(F.concat(label(F.col("phrases")), "licenses")).alias("labels"), F.col("restriction").alias("score"),
+    )
