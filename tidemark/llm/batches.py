@@ -10,19 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Bytes that Spark sends to a Python worker at once; its default of 64 MB is held several times over.
+BATCH_BYTES = 4 << 20
 
 Columns = dict[str, object]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Arrow batches be bounded by bytes, as texts may be long; applies to the session's later queries."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a binary array, each holding about ``limit`` bytes or one longer value."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
@@ -43,12 +49,14 @@ def map_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     keep: tuple[str, ...] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """One output row per input row: the key, the ``keep`` columns and what ``function`` returns.
 
     ``function`` takes the UTF-8 bytes of some texts (``None`` for null) and
     returns the columns named in ``fields`` (a DDL string) with as many values.
     """
+    use_small_batches(df.sparkSession)
     picked = df.select(F.col(id_column), *[F.col(c) for c in keep], F.col(text_column).cast("binary").alias("text"))
     made = T.StructType.fromDDL(fields)
     out = T.StructType(picked.schema.fields[:-1] + made.fields)
@@ -58,12 +66,13 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(n_kept)
-            for start, stop in byte_slices(texts):
+            for start, stop in byte_slices(texts, slice_bytes):
                 part = batch.slice(start, stop - start)
                 got = function(part.column(n_kept).to_pylist())
                 arrays = [part.column(i).cast(arrow.field(i).type) for i in range(n_kept)]
                 arrays += [pa.array(got[f.name], type=arrow.field(f.name).type) for f in made.fields]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return picked.mapInArrow(run, out)
 
@@ -74,10 +83,15 @@ def text_result(text: Column, function: Callable[[list[bytes | None]], Columns],
     For steps that keep, drop or change rows in place, with all their columns.
     """
 
-    @F.pandas_udf(T.StructType.fromDDL(fields))
-    def run(texts: pd.Series) -> pd.DataFrame:
-        encoded = pa.array(texts, pa.string(), from_pandas=True).cast(pa.binary())
-        parts = [pd.DataFrame(function(encoded.slice(a, b - a).to_pylist())) for a, b in byte_slices(encoded)]
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(function([]))
+    use_small_batches(SparkSession.active())
+    made = T.StructType.fromDDL(fields)
+    arrow = to_arrow_schema(made)
+
+    @F.arrow_udf(made)
+    def run(texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.binary())
+        parts = [function(texts.slice(a, b - a).to_pylist()) for a, b in byte_slices(texts)]
+        columns = [pa.chunked_array([pa.array(part[f.name], f.type) for part in parts], f.type) for f in arrow]
+        return pa.StructArray.from_arrays([column.combine_chunks() for column in columns], fields=list(arrow))
 
     return run(text)

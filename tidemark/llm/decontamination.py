@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidemark.llm.batches import byte_slices
+from tidemark.llm.batches import byte_slices, use_small_batches
 from tidemark.llm.words import Words
 
 #: Words of benchmark text that workers hold at once.
 BLOCK_WORDS = 500_000
 #: Words in a shingle; windows of fewer words are one shingle.
 SHINGLE = 3
-SLICE_BYTES = 1 << 20
 
 
 class _Lookup:
@@ -123,7 +122,7 @@ def _corpus_counts(df: DataFrame, block: WindowBlock, text_column: str) -> dict[
         wanted = {n: _Lookup(np.unique(hashes)) for n, (_, _, hashes) in block.shingles.items()}
         totals = {n: np.zeros(len(x.sorted), np.int64) for n, x in wanted.items()}
         for batch in batches:
-            for a, b in byte_slices(batch.column(0), SLICE_BYTES):
+            for a, b in byte_slices(batch.column(0)):
                 words = Words(batch.column(0).slice(a, b - a).to_pylist())
                 for n, lookup in wanted.items():
                     hashes = words.hashes(n)
@@ -154,6 +153,7 @@ def benchmark_overlap(
     words and hit nothing, and neither does an empty benchmark. Repeated
     documents are judged each; other columns are ignored.
     """
+    use_small_batches(df.sparkSession)
     blocks = list(_blocks(benchmark, window, item_column, "text"))
     marked = df.select(
         id_column, F.col(text_column).cast("binary").alias("text"), F.lit(None).cast("binary").alias("hits"),
@@ -178,7 +178,7 @@ def _marker(block: WindowBlock, schema: pa.Schema):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in byte_slices(batch.column(1), SLICE_BYTES):
+            for a, b in byte_slices(batch.column(1)):
                 part = batch.slice(a, b - a)
                 words = Words(part.column(1).to_pylist())
                 before = part.column(2).to_pylist()

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_texts
+from tidemark.llm.batches import map_texts, use_small_batches
 
 #: Bytes in a context and the byte it predicts.
 DEPTH = 4
@@ -167,6 +167,7 @@ def learn_languages(
     df: DataFrame, sample: int = SAMPLE, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang"
 ) -> ContextTrees:
     """Context trees from at most ``sample`` whole documents of each language, chosen by a hash of the key."""
+    use_small_batches(df.sparkSession)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     labelled = df.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang")).where("lang is not null")
     chosen = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).select("id").distinct()

@@ -30,13 +30,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tidemark.llm.batches import byte_slices
+from tidemark.llm.batches import BATCH_BYTES, byte_slices, use_small_batches
 from tidemark.session import materialize
 
-#: Text encoded at once. More of it has fewer distinct words for its size.
-SLICE_BYTES = 16 << 20
-#: Words and word stems remembered by one worker before it starts afresh.
-REMEMBERED = 400_000
+#: Words, and the runs of letters or marks in them, that one worker remembers.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_RUNS = 600_000
 #: Pieces packed by one task. More of them pack no tighter.
 GROUP = 40_000
 
@@ -59,6 +58,7 @@ class WordIds(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._runs: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         letters = [chr(c) for c in range(0xC0, 0x100)]
         self._spelled = str.maketrans({c: level.pre_tokenize_str(c)[0][0] for c in letters})
@@ -66,10 +66,13 @@ class WordIds(dict):
     def _run(self, run: str) -> bytes:
         ids = self._runs.get(run)
         if ids is None:
-            if len(self._runs) >= REMEMBERED:
-                self._runs.clear()
-            spelled = run if run.isascii() else run.translate(self._spelled)
-            ids = self._runs[run] = array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes()
+            if len(self._runs) >= REMEMBERED_RUNS // 2:
+                self._runs, self._older = {}, self._runs
+            ids = self._older.get(run)
+            if ids is None:
+                spelled = run if run.isascii() else run.translate(self._spelled)
+                ids = array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes()
+            self._runs[run] = ids
         return ids
 
     def __missing__(self, word: bytes) -> bytes:
@@ -82,7 +85,7 @@ class WordIds(dict):
             ids = (self._run(letters.lower()) if letters else b"") + (self._run(marks) if marks else b"")
         else:
             ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = ids
         return ids
@@ -95,13 +98,15 @@ class WordIds(dict):
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         known = [self[w] for w in words.dictionary.cast(pa.binary()).to_pylist()]
-        ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.array([len(k) // 4 for k in known], np.int64)
+        ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.array([len(k) // 4 for k in known], np.int32)
         at = words.indices.to_numpy()
-        lengths = sizes[at] if len(at) else np.zeros(0, np.int64)
+        lengths = sizes[at] if len(at) else np.zeros(0, np.int32)
         ends = np.concatenate([[0], np.cumsum(lengths)])
         # Every word's ids are copied from where the distinct word has them.
         shifts = (np.cumsum(sizes) - sizes)[at] - ends[:-1] if len(at) else lengths
-        all_ids = ids[np.repeat(shifts, lengths) + np.arange(ends[-1])]
+        places = np.repeat(shifts, lengths)
+        places += np.arange(ends[-1])
+        all_ids = ids[places]
         bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
         return [all_ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
@@ -120,6 +125,7 @@ def encoded_pieces(
     Columns: the key, ``row`` (unique to the input row), ``piece``, ``start``,
     ``length``, ``ids_crc32`` and ``ids`` (little-endian unsigned 32-bit numbers).
     """
+    use_small_batches(df.sparkSession)
     picked = df.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
     made = T.StructType.fromDDL("row long, piece int, start long, length long, ids_crc32 long, ids binary")
     out = T.StructType([picked.schema.fields[0], *made.fields])
@@ -129,7 +135,7 @@ def encoded_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, row = _word_ids(tokenizer), TaskContext.get().partitionId() << 33
         for batch in batches:
-            for a, b in byte_slices(batch.column(1), SLICE_BYTES):
+            for a, b in byte_slices(batch.column(1), BATCH_BYTES):
                 source, rows = [], []
                 for i, found in enumerate(words.encode(batch.column(1).slice(a, b - a))):
                     ids = np.concatenate([found, end]).tobytes()
@@ -140,6 +146,7 @@ def encoded_pieces(
                     row += 1
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(arrow)[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(source)).cast(arrow.field(0).type), *columns], schema=arrow)
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return picked.mapInArrow(run, out)
 

@@ -15,12 +15,11 @@ import base64
 import re
 from functools import lru_cache
 
-import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_texts
+from tidemark.llm.batches import map_texts, text_result
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -106,8 +105,7 @@ def redact(text: str, vocabulary: str, mask: str = "[secret]") -> str:
 def redact_secrets(df: DataFrame, vocabulary: str, text_column: str = "text") -> DataFrame:
     """``df`` with the secrets in its texts masked; all rows and all other columns stay as they are."""
 
-    @F.pandas_udf("string")
-    def masked(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: redact(text, vocabulary), na_action="ignore")
+    def masked(texts: list[bytes | None]) -> dict[str, object]:
+        return {"text": [t if t is None else redact(t.decode("utf-8", "replace"), vocabulary) for t in texts]}
 
-    return df.withColumn(text_column, masked(text_column))
+    return df.withColumn(text_column, text_result(F.col(text_column), masked, "text string")["text"])

@@ -19,7 +19,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tidemark.llm.batches import map_texts
+from tidemark.llm.batches import BATCH_BYTES, map_texts
 
 #: Characters of text that are cut into pieces at once; longer texts are taken in parts.
 PART_CHARS = 1 << 20
@@ -106,4 +106,5 @@ def count_tokens(
             "over_limit": [n > limit for n in counts],
         }
 
-    return map_texts(df, lengths, "n_bytes long, n_tokens long, over_limit boolean", id_column, text_column)
+    fields = "n_bytes long, n_tokens long, over_limit boolean"
+    return map_texts(df, lengths, fields, id_column, text_column, slice_bytes=BATCH_BYTES)
