@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import format_millis
 from tidemark.schemas import SEC_EVENT_WIRE_NAMES
 
 # Column names of the typed event, in wire order.
@@ -31,6 +32,20 @@ def _field_type(variant: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, f"$.{key}", "variant"))
 
 
+def _parsed(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, as a variant; null for anything else.
+
+    The parser stops after the first value, so text behind it would pass. The
+    value is therefore parsed as the first element of an array whose second is a
+    hash of the text: more values, or an early end of the array, put something
+    else in the second place.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    closed = F.try_variant_get(both, "$[1]", "bigint") == mark
+    return F.when(closed, F.variant_get(both, "$[0]", "variant"))
+
+
 def decode_event(raw: Column) -> Column:
     """Decode message bytes into ``struct<reason, event_type, image_name, event_ms, instance_id>``.
 
@@ -42,7 +57,7 @@ def decode_event(raw: Column) -> Column:
     the same struct and evaluates each step once per message.
     """
     text = raw.cast("string")
-    variant = F.try_parse_json(text)
+    variant = _parsed(text)
     ts_ms = _timestamp_ms(variant)
     return _event(variant, ts_ms, _reason(raw, text, variant, F.json_object_keys(text), ts_ms))
 
@@ -58,7 +73,7 @@ def decode_events(df: DataFrame, raw: str, out: str) -> DataFrame:
     filter on the result (say, keeping the failures) does not re-parse either.
     """
     tmp = ["_ev_text", "_ev_variant", "_ev_keys", "_ev_ts", "_ev_reason"]
-    parsed = F.struct(F.try_parse_json("_ev_text").alias("_ev_variant"), F.json_object_keys("_ev_text").alias("_ev_keys"))
+    parsed = F.struct(_parsed(F.col("_ev_text")).alias("_ev_variant"), F.json_object_keys("_ev_text").alias("_ev_keys"))
     staged = (
         df.select("*", F.col(raw).cast("string").alias("_ev_text"))
         .select("*", F.inline(F.array(parsed)))
@@ -74,14 +89,15 @@ def decode_events(df: DataFrame, raw: str, out: str) -> DataFrame:
 def _timestamp_ms(variant: Column) -> Column:
     """Missing or null: 0; a number or a decimal string: its integer part; else null (a failure)."""
     ts_type = _field_type(variant, "timestamp")
-    ts_string = F.variant_get(variant, "$.timestamp", "string")
-    ts_decimal = F.try_variant_get(variant, "$.timestamp", "decimal(38,9)")
-    ts_number = (
-        F.when(ts_type.isNull() | (ts_type == "VOID"), F.lit(0).cast("decimal(38,9)"))
-        .when(ts_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | ts_type.startswith("DECIMAL"), ts_decimal)
-        .when((ts_type == "STRING") & ts_string.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), ts_decimal)
+    ts_text = F.variant_get(variant, "$.timestamp", "string")
+    # Cut at the point before the cast: a decimal type would round what it cannot hold.
+    whole = F.regexp_extract(ts_text, r"^-?[0-9]+", 0).try_cast("bigint")
+    return (
+        F.when(ts_type.isNull() | (ts_type == "VOID"), F.lit(0).cast("bigint"))
+        .when(ts_type.isin("DOUBLE", "FLOAT"), F.try_variant_get(variant, "$.timestamp", "double").try_cast("bigint"))
+        .when(ts_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | ts_type.startswith("DECIMAL"), whole)
+        .when((ts_type == "STRING") & ts_text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), whole)
     )
-    return ts_number.try_cast("bigint")
 
 
 def _reason(raw: Column, text: Column, variant: Column, keys: Column, ts_ms: Column) -> Column:
@@ -140,6 +156,6 @@ RENDER_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def render_event(event_type: Column, image_name: Column, event_ms: Column, instance_id: Column) -> Column:
-    """The multi-line display text of an event, times in the session time zone."""
-    shown_time = F.date_format(F.timestamp_millis(event_ms), RENDER_TIME_PATTERN)
+    """The multi-line display text of an event, times in the session time zone (null if no date can hold them)."""
+    shown_time = format_millis(event_ms, RENDER_TIME_PATTERN)
     return F.format_string(RENDER_TEMPLATE, event_type, image_name, shown_time, instance_id)

@@ -2,7 +2,8 @@
 
 Windows are half-open ``[start, end)`` and aligned to the epoch, as event-time
 windows are in stream processors. All arithmetic stays on 64-bit integers, so
-no timestamp or time-zone conversion is involved.
+no timestamp or time-zone conversion is involved. A time so far out that its
+window's end does not fit 64 bits has no window: the end is null.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ _UNITS_MS = {
 }
 
 HOUR_MS = 3_600_000
+_MAX_LONG = 2**63 - 1
+#: Epoch seconds of the years 1 to 9999, which every date format and file path can hold.
+_DATE_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def duration_ms(value: int | str) -> int:
@@ -46,12 +50,12 @@ def duration_ms(value: int | str) -> int:
 
 def floor_to(ms: Column, step_ms: int) -> Column:
     """The largest multiple of ``step_ms`` not above ``ms`` (correct for negative times too)."""
-    return ms - F.pmod(ms, F.lit(step_ms))
+    return F.try_subtract(ms, F.pmod(ms, F.lit(step_ms)))
 
 
 def tumbling_end(ms: Column, size_ms: int) -> Column:
     """Exclusive end of the epoch-aligned window of ``size_ms`` containing ``ms``."""
-    return floor_to(ms, size_ms) + F.lit(size_ms)
+    return F.try_add(floor_to(ms, size_ms), F.lit(size_ms))
 
 
 def sliding_ends(ms: Column, size_ms: int, slide_ms: int) -> Column:
@@ -67,15 +71,28 @@ def sliding_ends(ms: Column, size_ms: int, slide_ms: int) -> Column:
         last_start + F.lit(size_ms),
         F.lit(slide_ms).cast("bigint"),
     )
-    if size_ms % slide_ms == 0:
-        return ends
-    return F.filter(ends, lambda end: end > ms)
+    if size_ms % slide_ms:
+        ends = F.filter(ends, lambda end: end > ms)
+    reachable = _MAX_LONG - size_ms - slide_ms
+    return F.when(ms.between(-reachable, reachable), ends)
+
+
+def seconds_to_ms(seconds: Column) -> Column:
+    """Epoch seconds as epoch milliseconds; null where those do not fit 64 bits."""
+    return F.try_multiply(seconds, F.lit(1000).cast("bigint"))
+
+
+def utc_date(seconds: Column) -> Column:
+    """The date of epoch seconds in the session time zone; null outside the years 1 to 9999."""
+    return F.when(seconds.between(*_DATE_SECONDS), F.to_date(F.timestamp_seconds(seconds)))
 
 
 def format_millis(ms: Column, pattern: str) -> Column:
     """Render epoch milliseconds with a datetime pattern in the session time zone.
 
     Years past 9999 are written as plain digits, without the sign Spark's
-    formatter puts in front of them.
+    formatter puts in front of them. Times beyond the timestamp type give null.
     """
-    return F.regexp_replace(F.date_format(F.timestamp_millis(ms), pattern), r"^\+", "")
+    limit = _MAX_LONG // 1000
+    shown = F.when(ms.between(-limit, limit), F.timestamp_millis(ms))
+    return F.regexp_replace(F.date_format(shown, pattern), r"^\+", "")

@@ -30,10 +30,11 @@ def tumbling_counts(
     count_col: str = "count",
     end_col: str = "window_end",
 ) -> DataFrame:
-    """Rows per key and epoch-aligned tumbling window; one row per non-empty group."""
+    """Rows per key and epoch-aligned tumbling window; one row per non-empty group; rows without a window count nowhere."""
     size_ms = duration_ms(size)
     return (
         df.select(*keys, tumbling_end(_col(time_ms), size_ms).alias(end_col))
+        .where(F.col(end_col).isNotNull())
         .groupBy(*keys, end_col)
         .agg(F.count(F.lit(1)).alias(count_col))
     )
