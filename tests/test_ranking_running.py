@@ -34,7 +34,7 @@ def python_ranks(rows):
 def test_full_rank_is_exact_with_ties_and_a_big_group(spark):
     rows = ranking_rows()
     df = spark.createDataFrame(rows, "g int, key long, c long")
-    got = {(r["g"], r["key"]): r["rank"] for r in full_rank(df, ["g"], "c", "key", pieces=8).collect()}
+    got = {(r["g"], r["key"]): r["rank"] for r in full_rank(df, ["g"], "c", "key", piece_rows=40).collect()}
     assert got == python_ranks(rows)
 
 
@@ -71,7 +71,7 @@ def test_running_aggregates_match_brute_force(spark):
     rows += [(f"g{k}", o, rnd.randint(0, 9)) for k in range(5) for o in rnd.sample(range(100), 5)]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i long, g string, o long, v long")
     for how, include in (("count", True), ("sum", True), ("max", True), ("max", False)):
-        got = running_aggregate(df, ["g"], ["o"], "out", how=how, value_col="v", include_current=include, pieces=6)
+        got = running_aggregate(df, ["g"], ["o"], "out", how=how, value_col="v", include_current=include, piece_rows=40)
         measured = {r["i"]: r["out"] for r in got.collect()}
         if how == "sum":
             expect = brute_running([(g, o, v or 0) for g, o, v in rows], how, include)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import broadcast_if_small
-
 from tidemark.sources.topics import RECORD_KEY
 
 
@@ -51,32 +49,34 @@ def partition_ranges(records: DataFrame) -> DataFrame:
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per committed (group, topic, partition): log end, lag (never negative) and pending distinct records.
 
-    The commit table has one row per group and partition, far smaller than the
-    log, so it is broadcast when its size allows; each record meets only the
-    commits of its partition.
+    The committed offsets of a partition cut it into intervals. Every record is
+    counted once, in its interval, and a group's pending records are those of
+    the intervals from its own commit on, however many groups read the topic.
     """
-    offsets = records.select("topic", "partition", "offset").dropDuplicates()
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
-    pending = (
-        offsets.join(
-            broadcast_if_small(commits.select("group_id", "topic", "partition", "committed_offset")), ["topic", "partition"]
-        )
-        .where(F.col("offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("pending"))
+    place = ["topic", "partition"]
+    commits = commits.select("group_id", *place, "committed_offset")
+    bounds = commits.groupBy(*place).agg(F.sort_array(F.collect_set("committed_offset")).alias("bounds"))
+    intervals = (
+        records.select(*place, "offset")
+        .distinct()
+        .join(bounds, place, "left")
+        # The number of commits at or below the offset.
+        .withColumn("interval", F.size(F.filter("bounds", lambda b: b <= F.col("offset"))))
+        .groupBy(*place, "interval")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last"))
+    )
+    logs = intervals.groupBy(*place).agg(
+        (F.max("last") + 1).alias("log_end_offset"), F.collect_list(F.struct("interval", "n")).alias("counts")
     )
+    own = F.array_position("bounds", F.col("committed_offset"))
+    from_own = F.filter("counts", lambda c: c["interval"] >= own)
+    pending = F.aggregate(from_own, F.lit(0).cast("bigint"), lambda total, c: total + c["n"])
     lag = F.when(F.col("log_end_offset").isNotNull(), F.greatest(F.col("log_end_offset") - F.col("committed_offset"), F.lit(0)))
     return (
-        commits.select("group_id", "topic", "partition", "committed_offset")
-        .join(ends, ["topic", "partition"], "left")
-        .join(pending, ["group_id", "topic", "partition"], "left")
+        commits.join(bounds, place)
+        .join(logs, place, "left")
         .select(
-            "group_id",
-            "topic",
-            "partition",
-            "committed_offset",
-            "log_end_offset",
-            lag.alias("lag"),
-            F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending"),
+            "group_id", *place, "committed_offset", "log_end_offset", lag.alias("lag"),
+            F.coalesce(pending, F.lit(0)).cast("bigint").alias("pending"),
         )
     )

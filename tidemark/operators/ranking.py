@@ -20,7 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import rank_label
-from tidemark.session import materialize as write_once
+from tidemark.session import materialize
+
+#: Rows that one task ranks or sums, about.
+PIECE_ROWS = 2_000_000
 
 
 def top_n(
@@ -40,6 +43,11 @@ def top_n(
     )
 
 
+def piece_count(df: DataFrame, piece_rows: int) -> int:
+    """How many pieces of about ``piece_rows`` rows ``df`` makes; cheap for a table or a cached frame."""
+    return max(1, -(-df.count() // piece_rows))
+
+
 def range_pieces(df: DataFrame, column: str, pieces: int, out: str, rel_error: float | None = None) -> DataFrame:
     """Add ``out``: the index of the approximate-quantile range that ``column`` falls in.
 
@@ -68,19 +76,17 @@ def full_rank(
     count_col: str,
     key_col: str,
     rank_col: str = "rank",
-    pieces: int = 64,
-    materialize: bool = True,
+    piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
     """Rank every row of each group by ``count_col`` descending, then ``key_col`` ascending.
 
     Ranks are zero-based and gap-free; ``key_col`` must be numeric and unique
-    within a group. The input is read three times (range bounds, piece sizes,
-    local ranks), so unless it is a plain scan it is worth ``materialize``-ing:
-    it is then computed once and written below the shared checkpoint folder.
+    within a group. The input is read several times (row count, range bounds,
+    piece sizes, local ranks), so it is computed once and written below the
+    shared checkpoint folder. Key ranges hold about ``piece_rows`` rows.
     """
-    if materialize:
-        df = write_once(df, "full_rank")
-    cut = range_pieces(df, key_col, pieces, "_kp")
+    df = materialize(df, "full_rank")
+    cut = range_pieces(df, key_col, piece_count(df, piece_rows), "_kp")
     piece = [*group_cols, count_col, "_kp"]
     sizes = cut.groupBy(*piece).agg(F.count(F.lit(1)).alias("_piece_rows"))
     before = Window.partitionBy(*group_cols).orderBy(F.desc(count_col), F.asc("_kp")).rowsBetween(

@@ -46,8 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one run of ``name``."""
-    return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder below the checkpoint root for one run of ``name``.
+
+    It is deleted when the application ends; results that must outlive it are
+    written elsewhere.
+    """
+    run = uuid.uuid4().hex[:12]
+    parent = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/tidemark/{run}")
+    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(parent)
+    files.deleteOnExit(parent)
+    return f"{parent.toString()}/{name}-{run}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -59,5 +68,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     cuts the lineage, so a lost executor never forces the work to be redone.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import apply_conventions
 
+#: Rows that one batch of a replayed table holds, about.
+ROWS_PER_BATCH = 5_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` as a DataFrame (filters and projections push into the scan)."""
@@ -46,6 +50,24 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(path)
 
 
+def ordered_stream(df: DataFrame, order_col: str, landing: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """``df`` as a stream that arrives in the order of ``order_col``, about ``rows_per_batch`` rows in a batch.
+
+    The rows are cut into ranges of ``order_col``, so rows with equal values stay
+    together, and each range lands as one file in the new folder ``landing``, in
+    order. A file stream takes files by their time, so its batches keep that order.
+    """
+    pieces = max(1, -(-df.count() // rows_per_batch))
+    cuts = df.approxQuantile(order_col, [i / pieces for i in range(1, pieces)], 0.2 / pieces) if pieces > 1 else []
+    edges = [None, *sorted({int(cut) for cut in cuts}), None]
+    value = F.col(order_col)
+    for low, high in zip(edges, edges[1:]):
+        piece = df if low is None else df.where(value > low)
+        piece = piece if high is None else piece.where(value <= high)
+        piece.coalesce(1).write.mode("append").parquet(landing)
+    return folder_stream(df.sparkSession, landing, df.schema, files_per_batch=1)
+
+
 def folder_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files landing in folder ``path`` as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import utf8_text
-from tidemark.operators.joins import broadcast_if_small
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -32,12 +31,13 @@ def kafka_options(
 
     ``starting`` is ``"earliest"``, ``"latest"`` or per-partition offsets
     ``{topic: {partition: offset}}`` (as from :func:`committed_starting_offsets`).
-    New partitions are picked up by the source on every micro-batch.
+    New partitions are picked up by the source on every micro-batch. Records that
+    the broker has dropped before they were read stop the stream.
     """
     chosen = [x is not None for x in (topic, topics, pattern)]
     if sum(chosen) != 1:
         raise ValueError("give exactly one of topic, topics or pattern")
-    opts = {"kafka.bootstrap.servers": bootstrap_servers, "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": bootstrap_servers}
     if topic is not None:
         opts["subscribe"] = topic
     elif topics is not None:
@@ -96,18 +96,19 @@ def from_committed(records: DataFrame, commits: DataFrame, group_id: str, topic:
     )
     return (
         of_topic(records, topic)
-        .join(broadcast_if_small(group_commits.dropDuplicates(["partition"])), "partition", "left")
+        .join(group_commits.dropDuplicates(["partition"]), "partition", "left")
         .where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from")))
         .drop("_from")
     )
 
 
-def committed_starting_offsets(commits: DataFrame, group_id: str, topic: str) -> dict[str, dict[str, int]]:
+def committed_starting_offsets(
+    commits: DataFrame, group_id: str, topic: str, partitions: Iterable[int]
+) -> dict[str, dict[str, int]]:
     """Kafka ``startingOffsets`` from a group's commits: ``-2`` (earliest) where a partition has none.
 
-    The source resolves partitions it is not told about to the earliest offset,
-    so only committed partitions are listed. The table has one row per
-    partition, so this is bounded by the topic's partition count.
+    The source wants every partition of the topic listed, so the caller names
+    them. The result is bounded by their number.
     """
     rows = (
         commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
@@ -115,4 +116,5 @@ def committed_starting_offsets(commits: DataFrame, group_id: str, topic: str) ->
         .dropDuplicates(["partition"])
         .collect()
     )
-    return {topic: {str(r["partition"]): int(r["committed_offset"]) for r in rows}}
+    committed = {r["partition"]: int(r["committed_offset"]) for r in rows}
+    return {topic: {str(p): committed.get(p, -2) for p in sorted({*partitions, *committed})}}

@@ -22,6 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+#: A failed batch is run again from the version before it, so two are enough.
+KEPT_VERSIONS = 2
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -37,12 +40,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 class BatchFolders:
     """Outputs and state versions of one streaming job, below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[int]] = {}  # state versions of this run
 
     @property
     def checkpoint(self) -> str:
@@ -62,7 +72,12 @@ class BatchFolders:
         return self.spark.read.option("basePath", path).parquet(path)
 
     def write_state(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Write the version that the next batch starts from, and drop those that no replay can need."""
         df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/v={batch_id}")
+        versions = self._written.setdefault(name, [])
+        versions.append(batch_id)
+        while len(versions) > KEPT_VERSIONS:
+            delete_path(self.spark, f"{self.root}/state/{name}/v={versions.pop(0)}")
 
     def read_state(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
         """The state that batch ``batch_id`` starts from: the version its predecessor wrote."""

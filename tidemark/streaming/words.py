@@ -12,7 +12,8 @@ Two jobs:
   the totals carried from earlier batches, so no task holds a hot word.
 
 Both give the same final result however the feed is cut into micro-batches and
-across stops and restarts from their checkpoints.
+across stops and restarts from their checkpoints; running totals need the lines
+in the order of their ids.
 
 Run from a socket feed: ``python -m tidemark.streaming.words HOST PORT OUTPUT``.
 """
@@ -27,7 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.functions.tokens import space_tokens
 from tidemark.operators.running import running_aggregate
-from tidemark.sources.tables import table_stream
+from tidemark.sources.tables import ROWS_PER_BATCH, ordered_stream, read_table, table_stream
 from tidemark.streaming.batches import BatchFolders, run_available, run_continuously
 
 WORD_COUNT = StructType([StructField("word", StringType()), StructField("count", LongType())])
@@ -94,7 +95,7 @@ class RunningWordCountStream:
         try:
             carried = f.read_state("totals", batch_id, TOTALS)
             running = running_aggregate(
-                tokens, ["word"], ["line_id", "position"], "total", how="count", base=carried
+                tokens, ["word"], ["line_id", "position"], "total", how="count", base=carried, computed=True
             ).select("line_id", "position", "word", "total")
             f.write_output(running, "running", batch_id)
             batch_counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("base"))
@@ -120,9 +121,11 @@ def run_word_totals_stream(spark: SparkSession, folder: str, root: str, files_pe
     return job
 
 
-def run_running_word_count_stream(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None):
+def run_running_word_count_stream(spark: SparkSession, folder: str, root: str, rows_per_batch: int = ROWS_PER_BATCH):
+    """Run the job over the ``text_lines`` table replayed in line order."""
     job = RunningWordCountStream(spark, root)
-    job.run(table_stream(spark, folder, "text_lines", files_per_batch).select("line_id", "value"))
+    lines = read_table(spark, folder, "text_lines").select("line_id", "value")
+    job.run(ordered_stream(lines, "line_id", f"{job.folders.root}/landing", rows_per_batch))
     return job
 
 
