@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reports import ITEM_LINE, WINDOW_END_PATTERN, frame, ranked_lines
-from tidemark.functions.times import format_millis
+from tidemark.functions.times import format_millis, seconds_to_ms
 from tidemark.operators.ranking import full_rank, top_n
 from tidemark.operators.sketches import frequent_items
 from tidemark.operators.windows import explode_sliding, sliding_counts, tumbling_counts
@@ -32,7 +32,7 @@ def behavior_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def views(log: DataFrame) -> DataFrame:
     """View rows with their event time in epoch milliseconds as ``event_ms``."""
-    return log.where(F.col("behavior") == F.lit(VIEW)).withColumn("event_ms", F.col("ts_sec") * 1000)
+    return log.where(F.col("behavior") == F.lit(VIEW)).withColumn("event_ms", seconds_to_ms(F.col("ts_sec")))
 
 
 def item_window_counts(log: DataFrame, size: str = HOUR, slide: str = SLIDE) -> DataFrame:
@@ -98,7 +98,7 @@ def hot_items_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def behavior_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Actions per clock hour and raw behaviour value; dirty values and null are groups of their own."""
-    log = behavior_log(spark, folder).withColumn("event_ms", F.col("ts_sec") * 1000)
+    log = behavior_log(spark, folder).withColumn("event_ms", seconds_to_ms(F.col("ts_sec")))
     return tumbling_counts(log, ["behavior"], "event_ms", HOUR, "action_count").select(
         "window_end", "behavior", "action_count"
     )
@@ -130,7 +130,7 @@ def hot_users(spark: SparkSession, folder: str) -> DataFrame:
 def hot_items_by_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """The 3 items most often viewed, carted, favourited and bought, per clock hour."""
     acts = behavior_log(spark, folder).where(F.col("behavior").isin(ACTIONS))
-    acts = acts.withColumn("event_ms", F.col("ts_sec") * 1000)
+    acts = acts.withColumn("event_ms", seconds_to_ms(F.col("ts_sec")))
     counts = tumbling_counts(acts, ["behavior", "item_id"], "event_ms", HOUR, "action_count")
     ranked = top_n(counts, ["window_end", "behavior"], [F.desc("action_count"), F.asc("item_id")], TOP)
     return ranked.select("window_end", "behavior", "rank", "item_id", "action_count")

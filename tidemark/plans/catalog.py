@@ -140,7 +140,7 @@ def year_ranking_upsert(spark: SparkSession, folder: str, load_id: int = UPSERT_
     target = read_table(spark, folder, "year_rank_target").select("rank_label", "release_year", "num", "batch_id")
     target.write.partitionBy("batch_id").parquet(path)
     ranked = rank_years(count_years(catalog(spark, folder))).select("rank_label", "release_year", "num")
-    replace_load(ranked.withColumn("batch_id", F.lit(load_id).cast("bigint")), path, "batch_id")
+    replace_load(ranked, path, "batch_id", load_id)
     return spark.read.parquet(path).select("rank_label", "release_year", "num", F.col("batch_id").cast("bigint"))
 
 

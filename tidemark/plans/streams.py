@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans import catalog, topics, words
 from tidemark.session import scratch_path, use_utc
 from tidemark.streaming.catalog import run_year_ranking_stream
-from tidemark.streaming.topics import EventDecodeStream, LineWindowStream, TopicArchive, TopicTail, captured_records
+from tidemark.streaming.topics import EventDecodeStream, LineWindowStream, TopicArchive, TopicTail, captured_records, ordered_records
 from tidemark.streaming.views import run_hot_items_stream
 from tidemark.streaming.words import run_running_word_count_stream, run_word_totals_stream
 
@@ -80,7 +80,7 @@ def event_decode_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_line_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of timestamped lines, closed by the partitions' punctuated watermarks, late lines dropped."""
     job = LineWindowStream(spark, scratch_path(spark, "stream_line_windows"), [topics.TICK_TOPIC])
-    job.run(captured_records(spark, folder))
+    job.run(ordered_records(spark, folder, f"{job.folders.root}/landing"))
     return job.hours().select("window_end", "line_count")
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.events import EVENT_COLUMNS, decode_events, render_event
 from tidemark.functions.text import split_commas, utf8_text
-from tidemark.functions.times import HOUR_MS, tumbling_end
+from tidemark.functions.times import HOUR_MS
 from tidemark.operators import offsets
 from tidemark.operators.watermarks import extracted_time, late_lines, leading_time, with_watermarks
+from tidemark.operators.windows import tumbling_counts
 from tidemark.plans.catalog import count_years, rank_years
 from tidemark.session import scratch_path, use_utc
 from tidemark.sources import topics as src
@@ -59,8 +60,8 @@ def event_decode(spark: SparkSession, folder: str) -> DataFrame:
 def event_type_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded security events per clock hour of event time and event type."""
     decoded = decoded_events(src.of_topic(messages(spark, folder), SEC_EVENTS_TOPIC)).where("valid")
-    return decoded.groupBy(tumbling_end(F.col("event_ms"), HOUR_MS).alias("window_end"), "event_type").agg(
-        F.count(F.lit(1)).alias("event_count")
+    return tumbling_counts(decoded, ["event_type"], "event_ms", HOUR_MS, "event_count").select(
+        "window_end", "event_type", "event_count"
     )
 
 
@@ -131,9 +132,7 @@ def line_watermarks(spark: SparkSession, folder: str) -> DataFrame:
 def line_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Timestamped lines per clock hour of their own time; lines without a usable time are left out."""
     lines = tick_lines(src.of_topic(messages(spark, folder), TICK_TOPIC)).where(F.col("event_ms").isNotNull())
-    return lines.groupBy(tumbling_end(F.col("event_ms"), HOUR_MS).alias("window_end")).agg(
-        F.count(F.lit(1)).alias("line_count")
-    )
+    return tumbling_counts(lines, [], "event_ms", HOUR_MS, "line_count").select("window_end", "line_count")
 
 
 def late_line_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,13 +143,6 @@ def late_line_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def event_decode_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded, rendered events of the sec_events topic (the batch form of the decoding job)."""
-    use_utc(spark)
-    return rendered_events(decoded_events(src.of_topic(messages(spark, folder), SEC_EVENTS_TOPIC)))
-
-
-
 def _utf8(col: str) -> str:
     """DuckDB text of UTF-8 bytes, each maximal invalid subsequence as U+FFFD.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,33 +44,31 @@ def create_table_at(spark: SparkSession, table: str, path: str, content: DataFra
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
-def replace_load(df: DataFrame, path: str, load_col: str) -> None:
-    """Replace the rows of the loads present in ``df`` in a Parquet folder partitioned by ``load_col``.
+def replace_load(df: DataFrame, path: str, load_col: str, load_id: int) -> None:
+    """Replace the rows of one load in a Parquet folder partitioned by ``load_col``.
 
-    Only the partitions of those loads are rewritten (dynamic partition
-    overwrite); rows of every other load, and rows without a load id, stay as
-    they are. Running it again with the same rows leaves the same content.
+    Only that load's partition is overwritten; rows of every other load, and
+    rows without a load id, stay as they are. Running it again with the same
+    rows leaves the same content, and an empty load clears its old rows.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(load_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.drop(load_col).write.mode("overwrite").parquet(f"{path}/{load_col}={load_id}")
 
 
-def replace_files(df: DataFrame, path: str, file_col: str = "file_name", partition_by: Sequence[str] = ()) -> None:
-    """Write rows of some input files so a rerun over the same files replaces their rows.
+def replace_files(df: DataFrame, files: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows of some input ``files`` so that they take the place of all earlier rows of those files.
 
-    The folder is partitioned by ``partition_by`` then by a digest of the source
-    file, and written with dynamic partition overwrite.
+    ``files`` names every file that was read (``file_name``), also those that
+    give no rows. Rows carry the id of this load, and once they are written the
+    load is entered for each file; :func:`current_files` reads the latest load of
+    every file. A load that breaks off is never entered, so it changes nothing.
     """
-    spark = df.sparkSession
-    keyed = df.withColumn("source_file", F.sha2(F.col(file_col), 256).substr(1, 16))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        keyed.write.mode("overwrite").partitionBy(*partition_by, "source_file").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows = df.withColumn("load_id", F.lit(load))
+    rows.write.mode("append").partitionBy(*partition_by).parquet(f"{path}/rows")
+    files.select("file_name").distinct().withColumn("load_id", F.lit(load)).write.mode("append").parquet(f"{path}/loads")
+
+
+def current_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`replace_files` wrote below ``path``, each file as of its latest load."""
+    latest = spark.read.parquet(f"{path}/loads").groupBy("file_name").agg(F.max("load_id").alias("load_id"))
+    return spark.read.parquet(f"{path}/rows").join(latest, ["file_name", "load_id"], "left_semi").drop("load_id")
