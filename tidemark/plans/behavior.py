@@ -16,8 +16,10 @@ from tidemark.functions.times import format_millis, seconds_to_ms
 from tidemark.operators.ranking import full_rank, top_n
 from tidemark.operators.sketches import frequent_items
 from tidemark.operators.windows import explode_sliding, sliding_counts, tumbling_counts
-from tidemark.session import scratch_path, use_utc
+from tidemark.session import materialize, scratch_path, use_utc
+from tidemark.sinks.tables import current_rows, replace_keys
 from tidemark.sources.tables import read_table, spread
+from tidemark.streaming.views import window_counts, with_arrival_watermark
 
 VIEW = "pv"
 ACTIONS = ["pv", "cart", "fav", "buy"]
@@ -164,7 +166,82 @@ def behavior_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target).select("user_id", "item_id", "category_id", "behavior", "ts_sec", "log_offset")
 
 
+def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users viewed each item, and how many of them then carted, favourited or bought it.
+
+    A follow-up counts if any of its rows is no earlier than the user's first
+    view, which the latest one tells, so one row per item and user is enough.
+    """
+    seconds = lambda action: F.when(F.col("behavior") == action, F.col("ts_sec"))
+    pairs = behavior_log(spark, folder).where(F.col("behavior").isin(ACTIONS)).groupBy("item_id", "user_id").agg(
+        F.min(seconds(VIEW)).alias("first_view"), *[F.max(seconds(action)).alias(action) for action in ACTIONS[1:]]
+    )
+    followed = lambda action: F.count_if(F.col(action) >= F.col("first_view"))
+    return pairs.where("first_view is not null").groupBy("item_id").agg(
+        F.count("*").alias("viewers"), followed("cart").alias("carted"), followed("fav").alias("favourited"),
+        followed("buy").alias("bought"),
+    )
+
+
+def hot_items_corrections(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The leaderboard places that late views change, and the counts with all views.
+
+    The published leaderboard leaves a view out of the windows that had ended at
+    the largest event time before it; the final one counts every view.
+    """
+    log = log.select("item_id", "behavior", "ts_sec", "log_offset")
+    marked = with_arrival_watermark(log, None).where(F.col("behavior") == VIEW)
+    published = window_counts(marked).groupBy("item_id", "window_end").agg(F.sum("view_count").alias("view_count"))
+    final = materialize(sliding_counts(views(log), ["item_id"], "event_ms", HOUR, SLIDE, "view_count"), "final_counts")
+    before = top_items(published).toDF("window_end", "rank", "published_item_id", "published_count")
+    changed = ~(
+        F.col("published_item_id").eqNullSafe(F.col("item_id")) & F.col("published_count").eqNullSafe(F.col("view_count"))
+    )
+    places = top_items(final).join(before, ["window_end", "rank"], "left").where(changed)
+    columns = ["window_end", "rank", "published_item_id", "published_count", "item_id", "view_count"]
+    return places.select(*columns), final
+
+
+def hot_items_correction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrections of the streaming hot items, written so that a rerun replaces those of the same windows."""
+    corrections, counts = hot_items_corrections(behavior_log(spark, folder))
+    path = scratch_path(spark, "hot_items_corrections")
+    replace_keys(corrections, counts, path, "window_end")
+    return current_rows(spark, path, "window_end").select(*corrections.columns)
+
+
 # DuckDB statements of what the queries above return.
+ITEM_CONVERSION_SQL = """
+WITH first AS (SELECT item_id, user_id, min(ts_sec) AS t FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL)
+SELECT f.item_id, count(DISTINCT f.user_id) AS viewers,
+       count(DISTINCT CASE WHEN b.behavior = 'cart' THEN f.user_id END) AS carted,
+       count(DISTINCT CASE WHEN b.behavior = 'fav' THEN f.user_id END) AS favourited,
+       count(DISTINCT CASE WHEN b.behavior = 'buy' THEN f.user_id END) AS bought
+FROM first f LEFT JOIN user_behavior b ON b.item_id = f.item_id AND b.user_id = f.user_id AND b.ts_sec >= f.t
+GROUP BY 1
+"""
+
+HOT_ITEMS_CORRECTION_JOB_SQL = """
+WITH arrivals AS (
+  SELECT behavior, item_id, ts_sec * 1000 AS event_ms,
+         max(ts_sec * 1000) OVER (ORDER BY log_offset RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+  FROM user_behavior
+), placed AS (
+  SELECT item_id, w, (floor(event_ms / 300000)::BIGINT + j) * 300000 AS window_end
+  FROM arrivals, range(1, 13) r(j) WHERE behavior = 'pv'
+), final AS (
+  SELECT window_end, item_id, count(*) AS view_count,
+         row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, item_id) - 1 AS rank FROM placed GROUP BY 1, 2
+), published AS (
+  SELECT window_end, item_id AS published_item_id, count(*) AS published_count,
+         row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, item_id) - 1 AS rank
+  FROM placed WHERE w IS NULL OR window_end > w GROUP BY 1, 2
+)
+SELECT window_end, rank, published_item_id, published_count, item_id, view_count
+FROM final LEFT JOIN published USING (window_end, rank)
+WHERE rank < 3 AND (published_item_id IS DISTINCT FROM item_id OR published_count IS DISTINCT FROM view_count)
+"""
+
 _VIEWS_SQL = "SELECT *, ts_sec * 1000 AS event_ms FROM user_behavior WHERE behavior = 'pv'"
 
 PAGE_VIEWS_SQL = f"SELECT user_id, item_id, category_id, event_ms, log_offset FROM ({_VIEWS_SQL})"

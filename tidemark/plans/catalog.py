@@ -7,7 +7,7 @@ so the whole catalogue is a single one-hour window ending at 1970-01-01 01:00.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.reports import YEAR_LINE, frame, ranked_lines
@@ -114,6 +114,31 @@ def catalog_latest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target).select(*CATALOG_FIELDS)
 
 
+def catalog_versions(rows: DataFrame) -> DataFrame:
+    """Every version of each game, with the loads from which and until which it was current.
+
+    A version is one set of details over a longest run of neighbouring loads of
+    its id. ``valid_to`` is the id's next load after the run, null while current.
+    """
+    details = [c for c in CATALOG_FIELDS if c not in ("id", "etl_time")]
+    of_id = Window.partitionBy("id").orderBy("etl_time")
+    loads = rows.select("id", "etl_time").distinct().select(
+        "id", "etl_time", F.row_number().over(of_id).alias("load"), F.lead("etl_time").over(of_id).alias("next_load")
+    )
+    held = rows.select("id", *details, "etl_time").distinct().join(loads, ["id", "etl_time"])
+    run = F.col("load") - F.row_number().over(Window.partitionBy("id", *details).orderBy("load"))
+    return held.withColumn("run", run).groupBy("id", *details, "run").agg(
+        F.min("etl_time").alias("valid_from"), F.max_by("next_load", "load").alias("valid_to")
+    ).drop("run")
+
+
+def catalog_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole catalogue history, written as a table; the same loads always give the same history."""
+    path = scratch_path(spark, "catalog_history")
+    catalog_versions(catalog(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _target_copy(spark: SparkSession, folder: str, name: str, partition_by=()) -> tuple[str, str]:
     """A scratch copy of the ranking table that a run may write into: (table name, path)."""
     path = scratch_path(spark, name)
@@ -178,6 +203,21 @@ def jdbc_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # DuckDB statements of what the queries above return.
+CATALOG_HISTORY_JOB_SQL = """
+WITH loads AS (
+  SELECT id, etl_time, row_number() OVER w AS load, lead(etl_time) OVER w AS next_load
+  FROM (SELECT DISTINCT id, etl_time FROM game_catalog) WINDOW w AS (PARTITION BY id ORDER BY etl_time)
+), held AS (
+  SELECT r.*, l.load, l.next_load,
+         l.load - row_number() OVER (PARTITION BY id, name, price, comment, link, release_date, os ORDER BY l.load) AS run
+  FROM (SELECT DISTINCT id, name, price, comment, link, release_date, os, etl_time FROM game_catalog) r
+  JOIN loads l USING (id, etl_time)
+)
+SELECT id, name, price, comment, link, release_date, os, min(etl_time) AS valid_from,
+       CASE WHEN count(*) = count(next_load) THEN max(next_load) END AS valid_to
+FROM held GROUP BY id, name, price, comment, link, release_date, os, run
+"""
+
 _KEPT_SQL = """
 SELECT *, substr(release_date, 1, 4) AS release_year FROM game_catalog
 WHERE release_date IS NOT NULL AND release_date <> 'unknown' AND length(release_date) >= 4

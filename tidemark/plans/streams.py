@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import catalog, topics, words
 from tidemark.session import scratch_path, use_utc
+from tidemark.functions.times import HOUR_MS
 from tidemark.streaming.catalog import run_year_ranking_stream
+from tidemark.streaming.events import EventCountStream, EventLeaderStream
 from tidemark.streaming.topics import EventDecodeStream, LineWindowStream, TopicArchive, TopicTail, captured_records, ordered_records
 from tidemark.streaming.views import run_hot_items_stream
 from tidemark.streaming.words import run_running_word_count_stream, run_word_totals_stream
 
+AGENT_TOPIC = "agent_events"
+
 
 def stream_sliding_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-item view counts of sliding hour windows, late views dropped by the arrival watermark."""
@@ -77,6 +81,21 @@ def event_decode_job(spark: SparkSession, folder: str) -> DataFrame:
     return job.events()
 
 
+def stream_event_type_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Security events per clock hour and type, kept current over the agents' topic until each hour closes."""
+    job = EventCountStream(spark, scratch_path(spark, "event_type_counts"), [AGENT_TOPIC], "event_type", HOUR_MS, HOUR_MS)
+    job.run(ordered_records(spark, folder, f"{job.folders.root}/landing", table="agent_messages"))
+    return job.counts().select("window_end", "event_type", "event_count")
+
+
+def stream_hot_instances(spark: SparkSession, folder: str) -> DataFrame:
+    """The 3 noisiest instances of every sliding hour of the agents' topic, each window ranked once when it closes."""
+    root = scratch_path(spark, "hot_instances")
+    job = EventLeaderStream(spark, root, [AGENT_TOPIC], "instance_id", HOUR_MS, HOUR_MS // 12, 3)
+    job.run(ordered_records(spark, folder, f"{job.folders.root}/landing", table="agent_messages"))
+    return job.leaders().select("window_end", "rank", "instance_id", "event_count")
+
+
 def stream_line_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of timestamped lines, closed by the partitions' punctuated watermarks, late lines dropped."""
     job = LineWindowStream(spark, scratch_path(spark, "stream_line_windows"), [topics.TICK_TOPIC])

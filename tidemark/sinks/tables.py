@@ -54,21 +54,22 @@ def replace_load(df: DataFrame, path: str, load_col: str, load_id: int) -> None:
     df.drop(load_col).write.mode("overwrite").parquet(f"{path}/{load_col}={load_id}")
 
 
-def replace_files(df: DataFrame, files: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows of some input ``files`` so that they take the place of all earlier rows of those files.
-
-    ``files`` names every file that was read (``file_name``), also those that
-    give no rows. Rows carry the id of this load, and once they are written the
-    load is entered for each file; :func:`current_files` reads the latest load of
-    every file. A load that breaks off is never entered, so it changes nothing.
+def replace_keys(df: DataFrame, keys: DataFrame, path: str, key: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` so that it takes the place of all earlier rows with the same ``keys``.
+
+    ``keys`` holds every value of column ``key`` that this load covers (such as
+    the files it read), also those that give no rows. Rows carry the id of the
+    load, and once they are written the load is entered for each key;
+    :func:`current_rows` reads the latest load of every key. A load that breaks
+    off is never entered, so it changes nothing.
     """
     load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     rows = df.withColumn("load_id", F.lit(load))
     rows.write.mode("append").partitionBy(*partition_by).parquet(f"{path}/rows")
-    files.select("file_name").distinct().withColumn("load_id", F.lit(load)).write.mode("append").parquet(f"{path}/loads")
+    keys.select(key).distinct().withColumn("load_id", F.lit(load)).write.mode("append").parquet(f"{path}/loads")
 
 
-def current_files(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that :func:`replace_files` wrote below ``path``, each file as of its latest load."""
-    latest = spark.read.parquet(f"{path}/loads").groupBy("file_name").agg(F.max("load_id").alias("load_id"))
-    return spark.read.parquet(f"{path}/rows").join(latest, ["file_name", "load_id"], "left_semi").drop("load_id")
+def current_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The rows that :func:`replace_keys` wrote below ``path``, each key as of its latest load."""
+    latest = spark.read.parquet(f"{path}/loads").groupBy(key).agg(F.max("load_id").alias("load_id"))
+    return spark.read.parquet(f"{path}/rows").join(latest, [key, "load_id"], "left_semi").drop("load_id")
