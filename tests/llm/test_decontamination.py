@@ -49,3 +49,10 @@ def test_empty_benchmark(spark, documents):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     rows = benchmark_overlap(documents(["a b", None]), benchmark).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_hit, r["items"], r.contaminated) for r in rows] == [(2, 0, [], False), (0, 0, [], False)]
+
+
+def test_exactly_the_share_is_contaminated(spark, documents):
+    passage = " ".join(f"w{i}" for i in range(7))
+    texts = [" ".join([passage] + ["x"] * more) for more in (132, 133, 134)]
+    found = benchmark_overlap(documents(texts), spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert [row.contaminated for row in found.orderBy("doc_id").collect()] == [True, True, False]

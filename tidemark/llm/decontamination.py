@@ -167,9 +167,10 @@ def benchmark_overlap(
         made = T.StructType.fromDDL("text binary, hits binary, items array<string>, n_words long, n_hit long")
         out = T.StructType([key, *(f for f in made.fields if not last or f.name not in ("text", "hits"))])
         marked = marked.select(marked.columns[0], "text", "hits", "items").mapInArrow(_marker(block, to_arrow_schema(out)), out)
+    # A quotient that equals the share is rounded to the same number, unlike a product.
     return marked.select(
         id_column, "n_words", "n_hit", F.array_sort("items").alias("items"),
-        ((F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share) * F.col("n_words"))).alias("contaminated"),
+        ((F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= share)).alias("contaminated"),
     )
 
 

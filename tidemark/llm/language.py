@@ -18,14 +18,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_texts, use_small_batches
 
 #: Bytes in a context and the byte it predicts.
 DEPTH = 4
-#: Labelled documents that each language is learned from, at most.
+#: Labelled documents that each language is learned from, about.
 SAMPLE = 1500
 UNDETERMINED = "und"
 #: Text that is walked at once.
@@ -166,13 +166,16 @@ class ContextTrees:
 def learn_languages(
     df: DataFrame, sample: int = SAMPLE, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang"
 ) -> ContextTrees:
-    """Context trees from at most ``sample`` whole documents of each language, chosen by a hash of the key."""
+    """Context trees from about ``sample`` whole documents of each language, or all if fewer, chosen by a hash of the key."""
     use_small_batches(df.sparkSession)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     labelled = df.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang")).where("lang is not null")
-    chosen = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).select("id").distinct()
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
+    share = F.least(F.lit(1.0), F.lit(sample) / F.col("documents"))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)
+    # One row per language.
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(drawn).select("id").distinct()
     texts = df.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).cast("binary").alias("text"))
-    # At most ``sample`` keys for each language: small enough for every worker.
+    # About ``sample`` keys for each language: small enough for every worker.
     texts = texts.where("lang is not null and text is not null").join(F.broadcast(chosen), "id", "left_semi").select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
