@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import Counter
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import folder_stream
 from tidemark.streaming.catalog import YearRankingStream
+from tidemark.streaming.events import EventCountStream, EventLeaderStream
 from tidemark.streaming.topics import LineWindowStream, TopicArchive, TopicTail
 from tidemark.streaming.views import HotItemsStream
 from tidemark.streaming.words import RunningWordCountStream, WordTotalsStream
@@ -259,3 +261,78 @@ def test_line_windows_stream(spark, scratch):
                 expect[end] += 1
             marks[r["partition"]] = t if w is None else max(w, t)
     assert {r["window_end"]: r["line_count"] for r in job.hours().collect()} == dict(expect)
+
+
+def test_records_that_arrive_late_are_delivered_once(spark, scratch):
+    """Later offsets land first, copies come again, and the job restarts between every two files."""
+    rnd = random.Random(6)
+    records = [{"topic": t, "partition": p, "offset": o, "key": None, "value": f"{t}{p}{o}".encode(), "timestamp": None}
+               for t in "ab" for p in (0, 1) for o in range(100, 130)]
+    shuffled = rnd.sample(records, len(records)) + rnd.sample(records, 30)
+    chunks = chunked(shuffled, [15] * 9)
+    for i, chunk in enumerate(chunks):
+        land_files(f"{scratch}/feed", [chunk], RECORD_SCHEMA, start=i)
+        job = TopicArchive(spark, f"{scratch}/job")
+        job.run(folder_stream(spark, f"{scratch}/feed", spark_schema(spark, RECORD_SCHEMA), 1))
+    got = sorted((r["topic"], r["partition"], r["offset"]) for r in job.records().collect())
+    assert got == [(r["topic"], r["partition"], r["offset"]) for r in records]
+
+
+def test_long_streams_keep_two_state_versions(spark, scratch):
+    lines = [{"line_id": i, "value": "a b a"} for i in range(10)]
+    land_files(f"{scratch}/feed", [[line] for line in lines], LINE_SCHEMA)
+    job = RunningWordCountStream(spark, f"{scratch}/job")
+    job.run(folder_stream(spark, f"{scratch}/feed", spark_schema(spark, LINE_SCHEMA), files_per_batch=1))
+    assert sorted(os.listdir(f"{scratch}/job/state/totals")) == ["v=8", "v=9"]
+    assert {r["total"] for r in job.running().where("word = 'a'").collect()} == set(range(1, 21))
+
+
+def made_up_events(seed):
+    """Security events of two partitions with delayed, undated and broken messages."""
+    rnd = random.Random(seed)
+    rows, hour = [], 3_600_000
+    for offset in range(120):
+        for p in (0, 1):
+            ms = 470_000 * hour + offset * 200_000 - rnd.choice([0, 0, 0, 2 * hour, 9 * hour])
+            value = rnd.choice([{"timestamp": ms}, {"timestamp": str(ms)}, {"timestamp": ms, "eventType": "a"}, {}, None])
+            if value is not None:
+                value = json.dumps(value | {"instanceId": rnd.choice(["i-1", "i-2", "i-3", "i-4", None])}).encode()
+            rows.append({"topic": "agents", "partition": p, "offset": offset, "key": None,
+                         "value": rnd.choice([value] * 9 + [b"{broken"]), "timestamp": None})
+    return rows
+
+
+def brute_event_counts(rows, key, size, slide):
+    counts, marks = Counter(), {}
+    for row in rows:
+        try:
+            event = json.loads(row["value"] or "")
+        except ValueError:
+            continue
+        ms, mark = int(event.get("timestamp", 0)), marks.get(row["partition"])
+        for end in range(ms - ms % slide + slide, ms - ms % slide + size + 1, slide):
+            if mark is None or end > mark:
+                counts[end, event.get(key)] += 1
+        marks[row["partition"]] = ms if mark is None else max(mark, ms)
+    return counts
+
+
+def test_event_windows_do_not_depend_on_batches(spark, scratch):
+    rows, hour = made_up_events(3), 3_600_000
+    schema = spark_schema(spark, RECORD_SCHEMA)
+    typed = brute_event_counts(rows, "eventType", hour, hour)
+    ids = Counter({k: n for k, n in brute_event_counts(rows, "instanceId", hour, hour // 2).items() if k[1]})
+    leaders = set()
+    for end in {end for end, _ in ids}:
+        ranked = sorted((-n, name) for (e, name), n in ids.items() if e == end)[:2]
+        leaders |= {(end, rank, name, -n) for rank, (n, name) in enumerate(ranked)}
+    for name, sizes in (("cut", [31, 50, 9]), ("whole", [])):
+        land_files(f"{scratch}/{name}", chunked(rows, sizes), RECORD_SCHEMA)
+        feed = folder_stream(spark, f"{scratch}/{name}", schema, 1)
+        counts = EventCountStream(spark, f"{scratch}/{name}-counts", ["agents"], "event_type", hour, hour)
+        counts.run(feed)
+        assert {(r["window_end"], r["event_type"]): r["event_count"] for r in counts.counts().collect()} == dict(typed)
+        top = EventLeaderStream(spark, f"{scratch}/{name}-top", ["agents"], "instance_id", hour, hour // 2, 2)
+        top.run(feed)
+        found = [tuple(r) for r in top.leaders().select("window_end", "rank", "instance_id", "event_count").collect()]
+        assert len(found) == len(leaders) and set(found) == leaders

@@ -1,7 +1,17 @@
-"""Reading tables: spreading thin scans, replaying in order."""
+"""Tables read and written: replays in order, reloads, offsets, whole jobs; all rows are made up."""
 
 from __future__ import annotations
 
+import pytest
+
+from tidemark import jobs
+from tidemark.operators.offsets import consumer_lag, partition_ranges
+from tidemark.plans.ingest import ingest_behavior, rank_release_years, report_hot_items
+from tidemark.plans.topics import consume_group
+from tidemark.sinks.tables import current_rows, replace_load
+from tidemark.sources.tables import ordered_stream
+from tidemark.sources.topics import committed_starting_offsets, kafka_options
+
 
 def test_spread_deals_out_thin_scans_only(spark):
     from tidemark.sources.tables import spread
@@ -13,3 +23,99 @@ def test_spread_deals_out_thin_scans_only(spark):
     assert spread_thin.rdd.getNumPartitions() == cores
     assert sorted(r.id for r in spread_thin.collect()) == list(range(1000))
     assert spread(wide) is wide
+
+
+def test_replays_keep_the_order_and_copies_together(spark, scratch):
+    rows = spark.createDataFrame([(i % 50, str(i)) for i in range(100)], "at long, text string").repartition(4)
+    batches = []
+    query = ordered_stream(rows, "at", f"{scratch}/landing", rows_per_batch=20).writeStream.foreachBatch(
+        lambda batch, _: batches.append(sorted(row.at for row in batch.collect()))
+    )
+    query.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert len(batches) > 2 and sum(batches, []) == sorted(2 * list(range(50)))
+    assert all(a[-1] < b[0] for a, b in zip(batches, batches[1:]))
+
+
+def lines(spark, files):
+    rows = [(name, i, value) for name, values in files.items() for i, value in enumerate(values, 1)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, value string")
+
+
+def test_reloaded_files_replace_all_their_rows(spark, scratch):
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    ingest_behavior(lines(spark, {"a": ["1,1,1,pv,86400", "bad"], "b": ["2,2,2,pv,5"]}), table, quarantine)
+    far = f"3,3,3,pv,{2**63 - 1}"
+    ingest_behavior(lines(spark, {"a": ["7,7,7,pv,0", far]}), table, quarantine)
+    found = current_rows(spark, table, "file_name").select("file_name", "user_id", "event_date").collect()
+    assert sorted((r.file_name, r.user_id, str(r.event_date)) for r in found) == [
+        ("a", 3, "None"), ("a", 7, "1970-01-01"), ("b", 2, "1970-01-01"),
+    ]
+    assert current_rows(spark, quarantine, "file_name").count() == 0
+
+
+def test_an_empty_load_clears_its_old_rows(spark, scratch):
+    rows = spark.createDataFrame([("x", 1), ("y", 2), ("z", None)], "name string, load long")
+    rows.write.partitionBy("load").parquet(f"{scratch}/t")
+    replace_load(rows.limit(0), f"{scratch}/t", "load", 1)
+    assert sorted(row.name for row in spark.read.parquet(f"{scratch}/t").select("name").collect()) == ["y", "z"]
+
+
+def records(spark, offsets):
+    return spark.createDataFrame(
+        [(topic, p, o, None if o % 7 == 0 else b"v", None) for topic, p, found in offsets for o in found],
+        "topic string, partition int, offset long, value binary, timestamp timestamp",
+    )
+
+
+def commits(spark, rows):
+    return spark.createDataFrame(rows, "group_id string, topic string, partition int, committed_offset long")
+
+
+def test_lag_of_several_groups_on_one_partition(spark):
+    log = records(spark, [("t", 0, [5, 6, 6, 7, 9]), ("t", 1, [0])])
+    groups = [("a", "t", 0, 0), ("b", "t", 0, 6), ("c", "t", 0, 8), ("d", "t", 0, 12), ("e", "t", 0, 6), ("a", "gone", 0, 3)]
+    found = {(r.group_id, r.topic): (r.log_end_offset, r.lag, r.pending) for r in consumer_lag(log, commits(spark, groups)).collect()}
+    assert found == {
+        ("a", "t"): (10, 10, 4), ("b", "t"): (10, 4, 3), ("c", "t"): (10, 2, 1), ("d", "t"): (10, 0, 0),
+        ("e", "t"): (10, 4, 3), ("a", "gone"): (None, None, 0),
+    }
+    ranges = {r.partition: (r.first_offset, r.last_offset, r.records, r.redelivered, r.tombstones, r.missing)
+              for r in partition_ranges(log).collect()}
+    assert ranges == {0: (5, 9, 4, 1, 1, 1), 1: (0, 0, 1, 0, 1, 0)}
+
+
+def test_a_group_reads_on_from_its_commits(spark, scratch):
+    log = records(spark, [("t1", 0, [3, 4, 4, 5]), ("t2", 0, [0, 1]), ("x", 0, [0])])
+    first = consume_group(log, commits(spark, [("g", "t1", 0, 4), ("g", "t3", 1, 9), ("h", "t2", 0, 1)]), "g", "t[0-9]", f"{scratch}/1")
+    assert sorted(tuple(r) for r in first.collect() if r.start_offset is not None) == [("t1", 0, 4, 2, 6), ("t3", 1, 9, 0, 9)]
+    assert [tuple(r) for r in first.collect() if r.start_offset is None] == [("t2", 0, None, 2, 2)]
+    positions = commits(spark, [("g", r.topic, r.partition, r.committed_offset) for r in first.collect()])
+    again = consume_group(log, positions, "g", "t[0-9]", f"{scratch}/2").collect()
+    assert {r.delivered for r in again} == {0} and spark.read.parquet(f"{scratch}/2/records").count() == 0
+    assert committed_starting_offsets(positions, "g", "t1", [0, 1]) == {"t1": {"0": 6, "1": -2}}
+
+
+def test_hot_items_job_keeps_bad_lines_apart(spark, scratch):
+    log = lines(spark, {"a": ["1,5,1,pv,0", "1,5,1,pv,1", "1,6,1,pv,2", "1,6,1,buy,2", "header", f"1,7,1,pv,{2**62}"]})
+    reports = report_hot_items(log, f"{scratch}/out", "10 minutes", "5 minutes", 1).collect()
+    assert sorted(r.window_end for r in reports) == [300_000, 600_000]
+    assert all("商品ID=5  浏览量=2" in r.report and "商品ID=6" not in r.report for r in reports)
+    assert [r.line_no for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [5]
+    assert spark.read.text(f"{scratch}/out/text").count() > 0
+
+
+def test_year_ranking_job_appends_what_the_table_takes(spark, scratch):
+    dump = lines(spark, {"a": ["1,n,p,c,l,2019-01-01,win,t", "2,n,p,c,l,2019,win,t", "3,n,p,c,l,\U0001f3ae123,win,t", "short"]})
+    appended = []
+    view = rank_release_years(dump, f"{scratch}/out", lambda ranked: appended.extend(tuple(r) for r in ranked.collect()))
+    assert [tuple(r) for r in view.orderBy("No").collect()] == [("No0", "2019", 2), ("No1", "\U0001f3ae123", 1)]
+    assert appended == [("No0", "2019", 2)]
+    assert spark.read.parquet(f"{scratch}/out/refused").count() == spark.read.parquet(f"{scratch}/out/quarantine").count() == 1
+
+
+def test_job_arguments():
+    args = jobs.arguments().parse_args(["hot-items", "in", "out", "--top", "5"])
+    assert (args.input, args.output, args.size, args.slide, args.top) == ("in", "out", "60 minutes", "5 minutes", 5)
+    with pytest.raises(SystemExit):
+        jobs.arguments().parse_args(["year-ranking", "in", "out"])
+    assert "failOnDataLoss" not in kafka_options("broker:9092", topic="t")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.events import EVENT_COLUMNS, decode_event, decode_events, encode_event, render_event
 from tidemark.functions.text import strict_int, strict_long, usable_release_date, utf8_text, year_prefix
+from tidemark.functions.times import seconds_to_ms, utc_date
 from tidemark.functions.tokens import space_tokens
+from tidemark.operators.windows import sliding_counts, tumbling_counts
 from tidemark.sources import csv_lines
 
 
@@ -118,10 +120,19 @@ def test_event_decoding_rules(spark):
         b'{"eventType":{"a":1}}',
         b'{"timestamp":"soon"}',
         b'{"eventType":5}',
+        b'{"eventType":"a"} junk',
+        b'{"eventType":"a"}{"eventType":"b"}',
+        b'{"eventType":"a"}}',
+        b'{"eventType":"a"},1',
+        b'{"timestamp":5.9999999999}',
+        b'{"timestamp":"5.99999999999999999999"}',
+        b'{"timestamp":9223372036854775807}',
+        b'{"timestamp":9223372036854775808}',
     ]
     got = decode_all(spark, messages)
     ok = {i for i, d in got.items() if d["reason"] is None}
-    assert ok == {0, 1, 2, 3, 4, 5}
+    assert ok == {0, 1, 2, 3, 4, 5, 18, 19, 20}
+    assert [got[i]["event_ms"] for i in (18, 19, 20)] == [5, 5, 2**63 - 1]
     assert got[0]["event_ms"] == 1500000000123 and got[0]["instance_id"] == "i-1"
     assert got[1]["event_ms"] == 0 and got[1]["event_type"] == "x" and got[1]["image_name"] is None
     assert got[2]["event_ms"] == 42 and got[3]["event_ms"] == -5 and got[4]["event_ms"] == 0
@@ -173,3 +184,16 @@ def test_read_lines_numbers_lines_across_splits(spark, scratch):
         by_file.setdefault(os.path.basename(r["file_name"]), []).append((r["line_no"], r["value"]))
     assert sorted(by_file["a.csv"]) == [(1, "1,2,3,pv,10"), (2, "9,9,9,buy,11")]
     assert sorted(by_file["b.csv"]) == [(i, f"{i},{i},1,pv,{i}") for i in range(1, 401)]
+
+
+def test_far_times_leave_other_rows_alone(spark):
+    far = spark.createDataFrame([(2**63 - 1,), (-(2**63),), (253_402_300_800_000,), (0,)], "ms long")
+    shown = far.select(render_event(F.lit("a"), F.lit("b"), F.col("ms"), F.lit("c")).alias("t")).collect()
+    assert [row.t.split('"')[11] for row in shown] == ["null", "null", "10000-01-01 00:00:00.000", "1970-01-01 00:00:00.000"]
+    assert [r.window_end for r in tumbling_counts(far, [], "ms", "1 hour").orderBy("window_end").collect()][-2:] == [
+        3_600_000, 253_402_304_400_000,
+    ]
+    assert sliding_counts(far, [], "ms", "1 hour", "30 minutes").count() == 4
+    seconds = spark.createDataFrame([(2**63 - 1,), (1_500_000_000_000_000,), (86_400,)], "s long")
+    found = seconds.select(seconds_to_ms(F.col("s")).alias("ms"), utc_date(F.col("s")).cast("string").alias("day")).collect()
+    assert [tuple(row) for row in found] == [(None, None), (1_500_000_000_000_000_000, None), (86_400_000, "1970-01-02")]
