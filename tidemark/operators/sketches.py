@@ -21,6 +21,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidemark.session import materialize
 
 
+#: Buckets in which a group's counters are ranked before they are ranked together.
+BUCKETS = 16
+
+
 def counters_for(eps: float) -> int:
     """Counters per summary for an error below ``eps`` times the group's rows."""
     return int(math.ceil(1.0 / eps))
@@ -102,11 +106,15 @@ def frequent_items(df: DataFrame, group_cols: Sequence[str], item_col: str, eps:
     )
     rows = merged.where(F.col(item_col).isNull()).select(*groups, F.col("_rows").alias("group_rows"))
     counts = merged.where(F.col("_sum") > 0).select(*groups, item_col, "_sum")
-    # The merged summary of a group has at most k counters per task, so ranking
-    # it to find the (k+1)-th largest sum is bounded by k times the task count.
+    # The (k+1)-th largest sum of a group is among the k+1 largest of each of its
+    # buckets, so no task ranks all the counters that many tasks have summarised.
+    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(F.desc("_sum"))
     by_sum = Window.partitionBy(*groups).orderBy(F.desc("_sum"))
     cut = (
-        counts.withColumn("_pos", F.row_number().over(by_sum))
+        counts.withColumn("_bucket", F.pmod(F.xxhash64(item_col), F.lit(BUCKETS)))
+        .withColumn("_pos", F.row_number().over(in_bucket))
+        .where(F.col("_pos") <= k + 1)
+        .withColumn("_pos", F.row_number().over(by_sum))
         .where(F.col("_pos") == k + 1)
         .select(*groups, F.col("_sum").alias("_cut"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reports import ITEM_LINE, WINDOW_END_PATTERN, frame, ranked_lines
-from tidemark.functions.times import format_millis, seconds_to_ms
+from tidemark.functions.times import duration_ms, floor_to, format_millis, seconds_to_ms
 from tidemark.operators.ranking import full_rank, top_n
 from tidemark.operators.sketches import frequent_items
 from tidemark.operators.windows import explode_sliding, sliding_counts, tumbling_counts
@@ -141,16 +141,18 @@ def hot_items_by_behavior(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_items(spark: SparkSession, folder: str, eps: float = 0.001) -> DataFrame:
     """Approximate top 3 items of every sliding hour window, in bounded memory per window.
 
-    Each view is placed in its 12 windows and a Misra-Gries summary of at most
-    ``ceil(1/eps)`` counters per window is kept per task and merged, so an
-    estimate is never above the true count and at most ``eps * N`` below it
-    (``N`` = the window's views). The three largest estimates are reported, so
+    Each task keeps a Misra-Gries summary of at most ``ceil(1/eps)`` counters per
+    5-minute slot, and a window sums its 12 slots. The errors add up as the views
+    do, so an estimate is never above the true count and at most ``eps * N``
+    below it (``N`` = the window's views). The three largest estimates are reported, so
     an item more than ``2 * eps * N`` ahead of the true third place is never
     missed and no reported item trails it by more than that.
     """
-    placed = explode_sliding(views(spread(behavior_log(spark, folder))), "event_ms", HOUR, SLIDE)
-    sketch = frequent_items(placed, ["window_end"], "item_id", eps)
-    top = top_n(sketch, ["window_end"], [F.desc("est_count"), F.asc("item_id")], TOP)
+    viewed = views(spread(behavior_log(spark, folder))).where("event_ms is not null")
+    slots = viewed.select("item_id", floor_to(F.col("event_ms"), duration_ms(SLIDE)).alias("slot"))
+    summaries = explode_sliding(frequent_items(slots, ["slot"], "item_id", eps), "slot", HOUR, SLIDE)
+    sums = summaries.groupBy("window_end", "item_id").agg(F.sum("est_count").alias("est_count"))
+    top = top_n(sums, ["window_end"], [F.desc("est_count"), F.asc("item_id")], TOP)
     return top.select("window_end", "item_id", "est_count")
 
 
