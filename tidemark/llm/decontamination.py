@@ -201,7 +201,10 @@ def _marker(block: WindowBlock, schema: pa.Schema):
                     "n_hit": sums[words.first[1:]] - sums[words.first[:-1]],
                 }
                 arrays = [part.column(0).cast(schema.field(0).type)]
-                arrays += [pa.array(columns[name], schema.field(name).type) if name != "text" else columns[name] for name in schema.names[1:]]
+                arrays += [
+                    columns[name] if name == "text" else pa.array(columns[name], schema.field(name).type)
+                    for name in schema.names[1:]
+                ]
                 yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     return run

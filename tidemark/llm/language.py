@@ -174,7 +174,9 @@ def learn_languages(
     drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)
     # One row per language.
     chosen = labelled.join(F.broadcast(sizes), "lang").where(drawn).select("id").distinct()
-    texts = df.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).cast("binary").alias("text"))
+    texts = df.select(
+        F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).cast("binary").alias("text")
+    )
     # About ``sample`` keys for each language: small enough for every worker.
     texts = texts.where("lang is not null and text is not null").join(F.broadcast(chosen), "id", "left_semi").select("lang", "text")
 

@@ -145,7 +145,8 @@ def encoded_pieces(
                         rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
                     row += 1
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(arrow)[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(source)).cast(arrow.field(0).type), *columns], schema=arrow)
+                keys = batch.column(0).take(pa.array(source)).cast(arrow.field(0).type)
+                yield pa.RecordBatch.from_arrays([keys, *columns], schema=arrow)
         pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return picked.mapInArrow(run, out)

@@ -74,7 +74,8 @@ def _with_possible_neighbours(prints: DataFrame, distance: int) -> DataFrame:
         kept = [p for block in blocks if block is not left_out for p in block]
         mask = _signed(sum(1 << p for p in kept))
         keys += [(mask, flip) for flip in _flips(kept, -(-(2 * distance // 3) // 2))]
-    pairs = F.array(*[F.struct(F.lit(mask).cast("long").alias("mask"), F.lit(flip).cast("long").alias("flip")) for mask, flip in keys])
+    number = lambda value, name: F.lit(value).cast("long").alias(name)
+    pairs = F.array(*[F.struct(number(mask, "mask"), number(flip, "flip")) for mask, flip in keys])
     variants = prints.select("print", F.explode(pairs).alias("by")).select(
         "print", F.col("print").bitwiseAND(F.col("by.mask")).bitwiseXOR(F.col("by.flip")).alias("variant")
     )
