@@ -16,7 +16,7 @@ from tidemark.streaming.catalog import YearRankingStream
 from tidemark.streaming.events import EventCountStream, EventLeaderStream
 from tidemark.streaming.topics import LineWindowStream, TopicArchive, TopicTail
 from tidemark.streaming.views import HotItemsStream
-from tidemark.streaming.words import RunningWordCountStream, WordTotalsStream
+from tidemark.streaming.words import RunningWordCountStream, WordTotalsStream, numbered_by_arrival
 
 BEHAVIOR_SCHEMA = pa.schema(
     [("user_id", pa.int64()), ("item_id", pa.int64()), ("category_id", pa.int32()), ("behavior", pa.string()),
@@ -166,6 +166,14 @@ def test_running_word_count_stream(spark, scratch):
     assert job.printed().count() == len(expect)
 
 
+def test_socket_lines_are_numbered_by_arrival(spark):
+    lines = [f"line {i}" for i in range(11)]
+    dealt = spark.sparkContext.parallelize([lines[p::3] for p in range(3)], 3).flatMap(lambda part: [(v,) for v in part])
+    found = [numbered_by_arrival(dealt.toDF("value string"), batch).orderBy("line_id").collect() for batch in (0, 1)]
+    assert [r["value"] for r in found[0] + found[1]] == 2 * lines
+    assert found[0][-1]["line_id"] < found[1][0]["line_id"]
+
+
 def test_word_totals_stream(spark, scratch):
     lines = made_up_lines()
     land_files(f"{scratch}/feed", chunked(lines, [10, 50]), LINE_SCHEMA)

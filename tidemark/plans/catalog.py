@@ -14,9 +14,9 @@ from tidemark.functions.reports import YEAR_LINE, frame, ranked_lines
 from tidemark.functions.text import usable_release_date, year_prefix
 from tidemark.operators.ranking import labelled, small_rank
 from tidemark.schemas import CATALOG_FIELDS, RANKED_YEAR_VIEW_COLUMNS
-from tidemark.session import scratch_path
+from tidemark.session import path_exists, scratch_path
 from tidemark.sinks import jdbc as jdbc_sink
-from tidemark.sinks.tables import append_by_position, create_table_at, replace_load
+from tidemark.sinks.tables import append_by_position, create_table_at, current_rows, replace_keys, replace_load
 from tidemark.sources.csv_lines import catalog_checked, catalog_rows, rejects
 from tidemark.sources.tables import read_table
 
@@ -105,13 +105,27 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: str = "id", versi
     return latest_rows(current.unionByName(incoming), key, version_col)
 
 
+def merge_into_catalog(incoming: DataFrame, path: str) -> None:
+    """Merge loaded rows into the current catalogue at ``path``, which the first load creates.
+
+    Only ids that the load holds are written again; :func:`current_rows` reads the table.
+    """
+    spark, ids = incoming.sparkSession, incoming.select("id").distinct()
+    current = spark.createDataFrame([], incoming.schema)
+    if path_exists(spark, path):
+        current = current_rows(spark, path, "id").join(ids, "id", "left_semi").select(*incoming.columns)
+    replace_keys(merge_latest(current, incoming), ids, path, "id")
+
+
 def catalog_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The current catalogue: each game id keeps the row of its latest load, written as a table."""
+    """The current catalogue: earlier loads, then those of the newest day merged into them."""
     rows = catalog(spark, folder).select(*CATALOG_FIELDS)
-    empty = spark.createDataFrame([], rows.schema)
     target = scratch_path(spark, "catalog_current")
-    merge_latest(empty, rows).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select(*CATALOG_FIELDS)
+    newest = rows.agg(F.max(F.substring("etl_time", 1, 10))).first()[0]
+    is_new = F.substring("etl_time", 1, 10) == newest
+    merge_into_catalog(rows.where(~is_new), target)
+    merge_into_catalog(rows.where(is_new), target)
+    return current_rows(spark, target, "id").select(*CATALOG_FIELDS)
 
 
 def catalog_versions(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,14 @@ from tidemark.session import scratch_path, use_utc
 from tidemark.functions.times import HOUR_MS
 from tidemark.streaming.catalog import run_year_ranking_stream
 from tidemark.streaming.events import EventCountStream, EventLeaderStream
-from tidemark.streaming.topics import EventDecodeStream, LineWindowStream, TopicArchive, TopicTail, captured_records, ordered_records
+from tidemark.streaming.topics import (
+    EventDecodeStream,
+    LineWindowStream,
+    TopicArchive,
+    TopicTail,
+    captured_records,
+    ordered_records,
+)
 from tidemark.streaming.views import run_hot_items_stream
 from tidemark.streaming.words import run_running_word_count_stream, run_word_totals_stream
 

@@ -22,6 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tidemark.session import path_exists
+
 #: A failed batch is run again from the version before it, so two are enough.
 KEPT_VERSIONS = 2
 
@@ -32,14 +34,6 @@ def _with_int(schema: StructType, name: str) -> StructType:
     return StructType([*schema.fields, StructField(name, IntegerType())])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run has written."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -47,6 +47,19 @@ def update_text(updates: DataFrame, total_col: str) -> DataFrame:
     return updates.select(F.format_string("(%s,%d)", F.col("word"), F.col(total_col)).alias("value"))
 
 
+def numbered_by_arrival(lines: DataFrame, batch_id: int) -> DataFrame:
+    """``lines`` of one batch of a socket feed with a ``line_id`` that follows their arrival.
+
+    The socket source deals lines out to its partitions in turn, so a line's
+    place in its partition and the partition's number tell when it came.
+    """
+    partitions = lines.rdd.getNumPartitions()
+    # The lower 33 bits count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    arrival = place * partitions + F.spark_partition_id()
+    return lines.withColumn("line_id", F.lit(batch_id).cast("bigint") * (1 << 44) + arrival)
+
+
 class WordTotalsStream:
     """Word totals kept in Spark's state store, changed totals written after every batch."""
 
@@ -87,10 +100,7 @@ class RunningWordCountStream:
     def handle(self, lines: DataFrame, batch_id: int) -> None:
         f = self.folders
         if "line_id" not in lines.columns:
-            # A socket feed has no line ids: number lines by batch and arrival.
-            lines = lines.withColumn(
-                "line_id", F.lit(batch_id).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id()
-            )
+            lines = numbered_by_arrival(lines, batch_id)
         tokens = line_tokens(lines, ("line_id",)).persist()
         try:
             carried = f.read_state("totals", batch_id, TOTALS)
