@@ -44,10 +44,13 @@ OPERATORS = {
 def test_every_row_has_a_result(documents, tokenizer, name):
     docs = documents(TEXTS)
     docs = docs.union(docs)  # every row twice
+    docs = docs.union(docs.sparkSession.createDataFrame([(None, "no key", None, None, None)], docs.schema))
     for column in ("n_tokens", "score", "print", "length", "hits", "spans", "label", "id"):
         docs = docs.withColumn(column, F.lit("clashes with the operator's own names"))
     rows = OPERATORS[name](docs, tokenizer).collect()
-    assert sorted(row["doc_id"] for row in rows) == sorted(2 * list(range(len(TEXTS))))
+    keys = [row["doc_id"] for row in rows]
+    assert keys.count(None) == 1
+    assert sorted(key for key in keys if key is not None) == sorted(2 * list(range(len(TEXTS))))
 
 
 @pytest.mark.parametrize("name", OPERATORS)

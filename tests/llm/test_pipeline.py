@@ -29,19 +29,21 @@ def test_each_stage_takes_effect(spark, documents, folder):
     passage = prose(100, 40)
     texts = [prose(1), prose(2), prose(1), None, "123 456", prose(3, 200) + " " + passage, prose(4) + " password: hunter2hunter2"]
     docs = documents(texts).withColumn("length", F.lit("an extra column"))
-    path = folder(docs.union(docs.limit(2)), [(1, passage)])
+    unnamed = spark.createDataFrame([(None, prose(7), None, None, None, "an extra column")], docs.schema)
+    path = folder(docs.union(docs.limit(2)).union(unnamed), [(1, passage)])
     docs, kept = spark.read.parquet(f"{path}/documents.parquet"), {}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, path)
         assert docs.columns == columns
-        kept[name] = sorted(row.doc_id for row in docs.select("doc_id").collect())
+        kept[name] = sorted(row.doc_id for row in docs.where("doc_id is not null").collect())
+        assert docs.where("doc_id is null").count() == 1
     assert kept == {
         "language": [0, 0, 1, 1, 2, 5, 6], "near_duplicates": [0, 1, 5, 6], "decontamination": [0, 1, 6], "secrets": [0, 1, 6],
     }
     last = docs.where("doc_id = 6").first()
     assert last.text == prose(4) + " [secret]" and last.n_chars == len(last.text)
-    packed = corpus_pipeline.run(spark, path).collect()
+    packed = corpus_pipeline.run(spark, path).where("doc_id is not null").collect()
     assert sorted(row.doc_id for row in packed) == [0, 1, 6] and len({row.sequence_id for row in packed}) == 1
 
 

@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "links",
     )
     before = _digest(links)
-    while True:
+    while before[0]:  # else there is nothing to join
         both = links.union(links.select("other", "node"))
         lowest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
         hung = both.join(lowest, "node").where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))

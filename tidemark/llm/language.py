@@ -204,5 +204,5 @@ def identify_languages(df: DataFrame, trees: ContextTrees, id_column: str = "doc
 
 
 def held_out(key: Column) -> Column:
-    """Whether a document is kept from training: one in five, by the CRC-32 of its key."""
-    return F.crc32(key.cast("string").cast("binary")) % 5 == 0
+    """Whether a document is kept from training: one in five, by the CRC-32 of its key. A null key is not."""
+    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -103,7 +103,8 @@ def near_duplicate_groups(
     Rows whose fingerprints differ in at most ``distance`` bits are linked, and
     ``component_id`` is the smallest key that links lead to. Texts are compared
     in lower case (A-Z) by shingles of ``words`` words. Null, empty and blank
-    texts all have fingerprint zero, so they form one group. Repeated rows come
+    texts all have fingerprint zero, so they form one group. Rows without a key
+    take part, but name a group only if nothing else is in it. Repeated rows come
     back as often as they are given, other columns are ignored, and an empty
     table gives an empty result.
     """
