@@ -32,19 +32,19 @@ AGENT_TOPIC = "agent_events"
 
 def stream_sliding_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-item view counts of sliding hour windows, late views dropped by the arrival watermark."""
-    job = run_hot_items_stream(spark, folder, scratch_path(spark, "stream_sliding_item_counts"))
+    job = run_hot_items_stream(spark, folder, scratch_path(spark, "stream_sliding_item_counts"), ("counts",))
     return job.counts().select("item_id", "window_end", "view_count")
 
 
 def stream_hot_items(spark: SparkSession, folder: str) -> DataFrame:
     """Top 3 items of every sliding hour window, each window ranked once when it closes."""
-    job = run_hot_items_stream(spark, folder, scratch_path(spark, "stream_hot_items"))
+    job = run_hot_items_stream(spark, folder, scratch_path(spark, "stream_hot_items"), ("top",))
     return job.top().select("window_end", "rank", "item_id", "view_count")
 
 
 def late_view_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Side output of the streaming hot items: views that missed some of their windows."""
-    job = run_hot_items_stream(spark, folder, scratch_path(spark, "late_view_rows"))
+    job = run_hot_items_stream(spark, folder, scratch_path(spark, "late_view_rows"), ("late",))
     return job.late().select("log_offset", "item_id", "event_ms", "watermark_ms", "missed_windows")
 
 
