@@ -157,8 +157,8 @@ def approx_hot_items(spark: SparkSession, folder: str, eps: float = 0.001) -> Da
 
 
 def deduplicate_log(log: DataFrame) -> DataFrame:
-    """One row per log_offset: copies of a logged action collapse, all else is kept as is."""
-    return log.dropDuplicates(["log_offset"])
+    """One row per logged action. Copies are equal in every column, so hashing is enough and nothing is sorted."""
+    return log.distinct()
 
 
 def behavior_dedup(spark: SparkSession, folder: str) -> DataFrame:
