@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tidemark.llm import packing
-from tidemark.llm.packing import WordIds, best_two_fit, pack_documents
+from tidemark.llm.packing import TextIds, best_two_fit, pack_documents
 
 
 @settings(max_examples=200, deadline=None)
@@ -39,10 +39,9 @@ def test_few_sequences_are_needed():
 def test_ids_equal_the_library(tokenizer, monkeypatch):
     import pyarrow as pa
 
-    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
-    monkeypatch.setattr(packing, "REMEMBERED_RUNS", 4)
+    monkeypatch.setattr(packing, "REMEMBERED", 4)
     path = tokenizer("word_bpe_49k.json")
-    words, library = WordIds(path), Tokenizer.from_file(path)
+    words, library = TextIds(path), Tokenizer.from_file(path)
 
     @settings(max_examples=150, deadline=None)
     @given(st.lists(st.text(st.sampled_from("abAB1'sé́ÀßİΣ.!_ \n\t\x1c\x85 <|>endoftx"), max_size=30), max_size=4))

@@ -13,7 +13,6 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -33,28 +32,26 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tidemark.llm.batches import BATCH_BYTES, byte_slices, use_small_batches
 from tidemark.session import materialize
 
-#: Words, and the runs of letters or marks in them, that one worker remembers.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_RUNS = 600_000
+#: Runs of letters or marks that one worker remembers; the older half goes first.
+REMEMBERED = 500_000
 #: Pieces packed by one task. More of them pack no tighter.
 GROUP = 40_000
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: Letters, then marks other than an apostrophe: two runs that the tokenizer always separates.
-_PLAIN = re.compile(f"([{_LATIN}]*)([!-&(-/:-@\\[-`{{-~]*)")
+#: All ASCII marks but the apostrophe, which can begin a token with letters.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-class WordIds(dict):
-    """The ids of white-space separated words, as little-endian 32-bit numbers.
+class TextIds:
+    """The token ids of texts, from a tokenizer that drops white space and ignores case.
 
-    The tokenizer lower-cases texts, drops white space and never merges across
-    it, so the ids of a text are those of its words in a row. Plain words are
-    encoded as letters and marks, which recur far more often than their
-    combinations; any other word goes through the whole tokenizer.
+    Such a tokenizer never merges across white space, so the ids of a text are
+    those of its words in a row. It also always separates letters from the marks
+    behind them. Words of that form are encoded as two runs, which recur far more
+    often than whole words do; any other word goes through the whole tokenizer.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._runs: dict[str, bytes] = {}
@@ -64,40 +61,41 @@ class WordIds(dict):
         self._spelled = str.maketrans({c: level.pre_tokenize_str(c)[0][0] for c in letters})
 
     def _run(self, run: str) -> bytes:
+        """The ids of lower-case Latin letters, of marks, or of nothing."""
         ids = self._runs.get(run)
         if ids is None:
-            if len(self._runs) >= REMEMBERED_RUNS // 2:
+            if len(self._runs) >= REMEMBERED // 2:
                 self._runs, self._older = {}, self._runs
             ids = self._older.get(run)
             if ids is None:
                 spelled = run if run.isascii() else run.translate(self._spelled)
-                ids = array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes()
+                ids = array("I", [t.id for t in self._model.tokenize(spelled)] if run else []).tobytes()
             self._runs[run] = ids
         return ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        if not word:
-            return b""
-        text = word.decode("utf-8", "replace")
-        plain = _PLAIN.fullmatch(text)
-        if plain:
-            letters, marks = plain.groups()
-            ids = (self._run(letters.lower()) if letters else b"") + (self._run(marks) if marks else b"")
-        else:
-            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+    def _words(self, words: pa.StringArray) -> list[bytes]:
+        """The ids of each word, as little-endian 32-bit numbers."""
+        letters = pc.utf8_rtrim(words, _MARKS)
+        plain = pc.match_substring_regex(letters, f"^[{_LATIN}]*$")
+        found = list(map(self._run, pc.utf8_lower(pc.if_else(plain, letters, "")).to_pylist()))
+        marked = pc.and_(plain, pc.not_equal(pc.binary_length(words), pc.binary_length(letters)))
+        at = pc.indices_nonzero(marked)
+        for i, word, length in zip(at.to_pylist(), words.take(at).to_pylist(), pc.utf8_length(letters.take(at)).to_pylist()):
+            found[i] += self._run(word[length:])
+        at = pc.indices_nonzero(pc.invert(plain))
+        others = self._tokenizer.encode_batch_fast(words.take(at).to_pylist(), add_special_tokens=False)
+        for i, encoded in zip(at.to_pylist(), others):
+            found[i] = array("I", encoded.ids).tobytes()
+        return found
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
-        """The ids of each text; each distinct word of the batch is looked up once."""
+        """The ids of each text; each distinct word of the batch is encoded once."""
         texts = pc.fill_null(texts, "")
         if not pc.any(pc.match_substring(texts, "|>")).as_py():  # else special tokens, told by their case
             texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        known = [self[w] for w in words.dictionary.cast(pa.binary()).to_pylist()]
+        known = self._words(words.dictionary)
         ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.array([len(k) // 4 for k in known], np.int32)
         at = words.indices.to_numpy()
         lengths = sizes[at] if len(at) else np.zeros(0, np.int32)
@@ -112,9 +110,9 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=4)
-def _word_ids(path: str) -> WordIds:
+def _text_ids(path: str) -> TextIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-    return WordIds(path)
+    return TextIds(path)
 
 
 def encoded_pieces(
@@ -133,11 +131,11 @@ def encoded_pieces(
     end = np.array([end_id], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, row = _word_ids(tokenizer), TaskContext.get().partitionId() << 33
+        encoder, row = _text_ids(tokenizer), TaskContext.get().partitionId() << 33
         for batch in batches:
             for a, b in byte_slices(batch.column(1), BATCH_BYTES):
                 source, rows = [], []
-                for i, found in enumerate(words.encode(batch.column(1).slice(a, b - a))):
+                for i, found in enumerate(encoder.encode(batch.column(1).slice(a, b - a))):
                     ids = np.concatenate([found, end]).tobytes()
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]
