@@ -5,8 +5,10 @@ name, a cloud access key, a long run of hexadecimal digits. Other keys follow no
 pattern, but they are random, and a tokenizer's vocabulary, which was built from
 natural text, has few long tokens for random characters: such a string takes a
 token for every one or two characters, while words, paths and names take far
-fewer. Digests and identifiers are random without being secret, so strings with
-the shape of one are left out of this test.
+fewer. A key is often glued to words, as in a path or an assignment, and these
+would hide it, so a string is also searched for random stretches between its
+joints. Digests and identifiers are random without being secret, so whatever has
+the shape of one is left out of this test, wherever it stands.
 """
 
 from __future__ import annotations
@@ -32,10 +34,23 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: Strings long enough to be a key, with at least one digit and one letter.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
-#: UUIDs and hexadecimal digests of any case, whole or after the name of their algorithm.
+#: UUIDs and digests between joints: hexadecimal ones, and those in base64 after the name of their algorithm.
 _KNOWN = re.compile(
-    r"(?:[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}|(?:(?:md5|sha\d*)[-_=]?)?[0-9a-fA-F]+)", re.ASCII | re.IGNORECASE
+    r"""(?<![A-Za-z0-9])(?:
+        [0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}(?![A-Za-z0-9])
+        | (?:md5[-_=:/][A-Za-z0-9+/_-]{22}(?:==)?
+            | sha-?1[-_=:/][A-Za-z0-9+/_-]{27}=?
+            | sha-?224[-_=:/][A-Za-z0-9+/_-]{38}(?:==)?
+            | sha-?256[-_=:/][A-Za-z0-9+/_-]{43}=?
+            | sha-?384[-_=:/][A-Za-z0-9+/_-]{64}
+            | sha-?512[-_=:/][A-Za-z0-9+/_-]{86}(?:==)?
+        )(?![A-Za-z0-9+/_=-])
+        | (?:[0-9a-f]{20,}|(?:md5|sha-?\d*)[-_=:/]?[0-9a-f]{12,})(?![A-Za-z0-9])
+    )""",
+    re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
+#: What stands between the joints of a candidate.
+_PART = re.compile(r"[A-Za-z0-9]+")
 #: A random string has fewer characters per token than this.
 RATIO = 2.0
 
@@ -60,15 +75,59 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _best_runs(scores: list[float]) -> list[tuple[int, int]]:
+    """All maximal scoring runs of ``scores`` as (first, end), in linear time (Ruzzo and Tompa)."""
+    runs: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, first, end, last run with a lower sum before
+    total = 0
+    for i, score in enumerate(scores):
+        before, total = total, total + score
+        if score <= 0:
+            continue
+        first, at = i, len(runs) - 1
+        while True:
+            while at >= 0 and runs[at][0] >= before:
+                at = runs[at][4]
+            if at < 0 or runs[at][1] >= total:
+                break
+            before, _, first, _, lower = runs[at]
+            del runs[at:]
+            at = lower
+        runs.append((before, total, first, i + 1, at))
+    return [(first, end) for _, _, first, end, _ in runs]
+
+
+def _random_parts(string: str, encoding: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Where ``string`` is random: all of it, or else its random stretches between joints."""
+    if len(string) < RATIO * len(encoding.encode_ordinary(string)):
+        return [(0, len(string))]
+    parts = list(_PART.finditer(string))
+    runs = _best_runs([RATIO * len(encoding.encode_ordinary(part[0])) - len(part[0]) for part in parts])
+    # One character joins a stretch to its neighbours; any further ones are its own.
+    starts = [0, *(part.end() + 1 for part in parts)]
+    ends = [*(part.start() - 1 for part in parts[1:]), len(string)]
+    places = [(starts[first], ends[end - 1]) for first, end in runs]
+    return [(a, b) for a, b in places if _CANDIDATE.match(string[a:b])]
+
+
+def _blank(found: re.Match) -> str:
+    return " " * len(found[0])
+
+
 def random_spans(text: str, vocabulary: str, known: list[Span]) -> list[Span]:
     """Strings that take too many tokens for their length, outside the spans already ``known``."""
-    found = []
-    for m in _CANDIDATE.finditer(text):
-        if _KNOWN.fullmatch(m[0]) or any(start < m.end() and m.start() < end for start, _, end in known):
-            continue
-        if len(m[0]) < RATIO * len(_encoding(vocabulary).encode_ordinary(m[0])):
-            found.append((m.start(), 3, m.end()))
-    return found
+    if not _CANDIDATE.search(text):
+        return []
+    kept, at = [], 0
+    for start, _, end in known:
+        if end > at:
+            kept += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    rest = _KNOWN.sub(_blank, "".join([*kept, text[at:]]))
+    return [
+        (m.start() + a, 3, m.start() + b)
+        for m in _CANDIDATE.finditer(rest)
+        for a, b in _random_parts(m[0], _encoding(vocabulary))
+    ]
 
 
 def secret_spans(text: str, vocabulary: str) -> list[Span]:
