@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import text_result
@@ -29,6 +29,12 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _identity() -> Column:
+    """What tells documents apart: the key or, without one, the text. Those with a key come first."""
+    digest = F.when(F.col("doc_id").isNull(), F.md5(F.coalesce("text", F.lit(""))))
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without any letter, which no language can be told from."""
     trees = learn_languages(docs)
@@ -41,21 +47,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest key.
 
-    Rows without a key cannot be told apart, so they all stay.
+    One without a key stays only if no other in its group has one.
     """
-    groups = near_duplicate_groups(docs, words=4, distance=4)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.union(docs.where("doc_id is null"))
+    named = docs.withColumn("_identity", _identity())
+    groups = near_duplicate_groups(named, words=4, distance=4, id_column="_identity")
+    first = groups.where("_identity = component_id").select("_identity")
+    return named.join(first, "_identity", "left_semi").dropDuplicates(["_identity"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in the ``benchmark`` table."""
+    """Drop documents of which a twentieth or more stands in the ``benchmark`` table, with or without a key."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    found = benchmark_overlap(docs, benchmark, window=13, share=0.05)
+    named = docs.withColumn("_identity", _identity())
+    found = benchmark_overlap(named, benchmark, window=13, share=0.05, id_column="_identity")
     # Written first, so that Spark knows the size of the list when it plans the join.
-    contaminated = materialize(found.where("contaminated").select("doc_id"), "contaminated")
-    return docs.join(contaminated, "doc_id", "left_anti")
+    contaminated = materialize(found.where("contaminated").select("_identity"), "contaminated")
+    return named.join(contaminated, "_identity", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,5 +47,20 @@ def test_each_stage_takes_effect(spark, documents, folder):
     assert sorted(row.doc_id for row in packed) == [0, 1, 6] and len({row.sequence_id for row in packed}) == 1
 
 
+def kept_texts(stage, spark, rows, path):
+    docs = spark.createDataFrame([(key, text, "en", "made-up", len(text)) for key, text in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    return {(row.doc_id, row.text): row["count"] for row in stage(spark, docs, path).groupBy("doc_id", "text").count().collect()}
+
+
+def test_documents_without_a_key_are_dropped_too(spark, documents, folder):
+    passage = prose(100, 40)
+    path = folder(documents([]), [(1, passage)])
+    rows = [(None, prose(1)), (None, prose(1)), (None, prose(2)), (3, prose(2))]
+    assert kept_texts(corpus_pipeline.drop_near_duplicates, spark, rows, path) == {(None, prose(1)): 1, (3, prose(2)): 1}
+    rows = [(None, passage), (None, prose(1))]
+    assert kept_texts(corpus_pipeline.drop_contaminated, spark, rows, path) == {(None, prose(1)): 1}
+
+
 def test_empty_tables(spark, documents, folder):
     assert corpus_pipeline.run(spark, folder(documents([]), [])).collect() == []
