@@ -30,9 +30,8 @@ def _tokenizer(name: str) -> str:
 
 
 def _identity() -> Column:
-    """What tells documents apart: the key or, without one, the text. Those with a key come first."""
-    digest = F.when(F.col("doc_id").isNull(), F.md5(F.coalesce("text", F.lit(""))))
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
+    """What tells documents apart: the key and the text, as keys may be missing or used twice. Those with a key come first."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,5 +62,15 @@ def test_documents_without_a_key_are_dropped_too(spark, documents, folder):
     assert kept_texts(corpus_pipeline.drop_contaminated, spark, rows, path) == {(None, prose(1)): 1}
 
 
+def test_documents_that_share_a_key_are_judged_each(spark, documents, folder):
+    passage = prose(100, 40)
+    path = folder(documents([]), [(1, passage)])
+    rows = [(1, prose(1)), (1, prose(2)), (2, prose(2)), (1, passage)]
+    kept = {(1, prose(1)): 1, (1, prose(2)): 1, (1, passage): 1}
+    assert kept_texts(corpus_pipeline.drop_near_duplicates, spark, rows, path) == kept
+    kept = {(1, prose(1)): 1, (1, prose(2)): 1, (2, prose(2)): 1}
+    assert kept_texts(corpus_pipeline.drop_contaminated, spark, rows, path) == kept
+
+
 def test_empty_tables(spark, documents, folder):
     assert corpus_pipeline.run(spark, folder(documents([]), [])).collect() == []
