@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import text_result
 from tidemark.llm.decontamination import benchmark_overlap
-from tidemark.llm.language import UNDETERMINED, learn_languages
+from tidemark.llm.language import UNDETERMINED, learn_languages, letters
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.secret_scan import redact_secrets
 from tidemark.llm.simhash import near_duplicate_groups
@@ -37,8 +37,8 @@ def _identity() -> Column:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without any letter, which no language can be told from."""
     trees = learn_languages(docs)
-    if not trees.languages:  # no document says its language, so none can be judged
-        return docs
+    if not trees.languages:  # no document says its language, so only letters can be told
+        return docs.where(text_result(F.col("text"), letters, "lettered boolean")["lettered"])
     found = text_result(F.col("text"), trees.predict, "lang_pred string, score double")
     return docs.where(found["lang_pred"] != UNDETERMINED)
 

@@ -72,5 +72,10 @@ def test_documents_that_share_a_key_are_judged_each(spark, documents, folder):
     assert kept_texts(corpus_pipeline.drop_contaminated, spark, rows, path) == kept
 
 
+def test_texts_without_letters_go_even_if_no_language_is_known(spark, documents):
+    docs = documents([None, "", "123 456", "\u00e9 1", prose(1)], lang=None)
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [3, 4]
+
+
 def test_empty_tables(spark, documents, folder):
     assert corpus_pipeline.run(spark, folder(documents([]), [])).collect() == []

@@ -35,6 +35,11 @@ _PAD = b"\n" * (DEPTH - 1)
 _LETTER = regex.compile(r"\p{L}")
 
 
+def letters(texts: list[bytes | None]) -> dict[str, object]:
+    """Whether each text has any letter."""
+    return {"lettered": [bool(text and _LETTER.search(text.decode("utf-8", "replace"))) for text in texts]}
+
+
 def _parts(texts: list[bytes]) -> Iterator[list[tuple[int, bytes, bytes]]]:
     """The texts as (text number, three bytes before, bytes) in lists of bounded size; long texts are cut."""
     out, size = [], 0
@@ -153,7 +158,7 @@ class ContextTrees:
 
     def predict(self, texts: list[bytes | None]) -> dict[str, object]:
         found, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        lettered = [i for i, text in enumerate(texts) if text and _LETTER.search(text.decode("utf-8", "replace"))]
+        lettered = [i for i, any_letter in enumerate(letters(texts)["lettered"]) if any_letter]
         if lettered and self.languages:
             lengths = self.code_lengths([texts[i] for i in lettered])
             fewest = lengths.min(axis=1, keepdims=True)
