@@ -36,6 +36,23 @@ def test_replays_keep_the_order_and_copies_together(spark, scratch):
     assert all(a[-1] < b[0] for a, b in zip(batches, batches[1:]))
 
 
+def replayed(rows, scratch, rows_per_batch):
+    """The values of column ``at`` in every batch of a replay."""
+    batches = []
+    query = ordered_stream(rows, "at", f"{scratch}/landing", rows_per_batch).writeStream.foreachBatch(
+        lambda batch, _: batches.append([row.at for row in batch.collect()])
+    )
+    query.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return batches
+
+
+def test_replays_bring_rows_without_an_order_first(spark, scratch):
+    rows = spark.createDataFrame([(None if i % 10 == 0 else i,) for i in range(100)], "at long").repartition(4)
+    batches = replayed(rows, scratch, 20)
+    assert len(batches) > 2 and batches[0].count(None) == 10
+    assert sorted(at for batch in batches for at in batch if at is not None) == [i for i in range(100) if i % 10]
+
+
 def lines(spark, files):
     rows = [(name, i, value) for name, values in files.items() for i, value in enumerate(values, 1)]
     return spark.createDataFrame(rows, "file_name string, line_no long, value string")

@@ -54,8 +54,8 @@ def ordered_stream(df: DataFrame, order_col: str, landing: str, rows_per_batch:
     """``df`` as a stream that arrives in the order of ``order_col``, about ``rows_per_batch`` rows in a batch.
 
     The rows are cut into ranges of ``order_col``, so rows with equal values stay
-    together, and each range lands as one file in the new folder ``landing``, in
-    order. A file stream takes files by their time, so its batches keep that order.
+    together and rows without one come first, and each range lands as one file in
+    the new folder ``landing``, in order. A file stream takes files by their time, so its batches keep that order.
     """
     pieces = max(1, -(-df.count() // rows_per_batch))
     cuts = df.approxQuantile(order_col, [i / pieces for i in range(1, pieces)], 0.2 / pieces) if pieces > 1 else []
@@ -63,7 +63,8 @@ def ordered_stream(df: DataFrame, order_col: str, landing: str, rows_per_batch:
     value = F.col(order_col)
     for low, high in zip(edges, edges[1:]):
         piece = df if low is None else df.where(value > low)
-        piece = piece if high is None else piece.where(value <= high)
+        if high is not None:
+            piece = piece.where(value <= high if low is not None else (value <= high) | value.isNull())
         piece.coalesce(1).write.mode("append").parquet(landing)
     return folder_stream(df.sparkSession, landing, df.schema, files_per_batch=1)
 
