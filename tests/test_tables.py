@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from tidemark import jobs
@@ -9,6 +11,7 @@ from tidemark.operators.offsets import consumer_lag, partition_ranges
 from tidemark.plans.ingest import ingest_behavior, rank_release_years, report_hot_items
 from tidemark.plans.topics import consume_group
 from tidemark.sinks.tables import current_rows, replace_load
+from tidemark.sources import tables
 from tidemark.sources.tables import ordered_stream
 from tidemark.sources.topics import committed_starting_offsets, kafka_options
 
@@ -53,6 +56,27 @@ def test_replays_bring_rows_without_an_order_first(spark, scratch):
     assert sorted(at for batch in batches for at in batch if at is not None) == [i for i in range(100) if i % 10]
 
 
+def test_replays_write_all_ranges_at_once(spark, scratch):
+    rows, jobs_run = spark.range(1000).withColumnRenamed("id", "at"), []
+    for rows_per_batch in (500, 50):
+        spark.sparkContext.setJobGroup(f"replay {rows_per_batch}", "")
+        ordered_stream(rows, "at", f"{scratch}/{rows_per_batch}", rows_per_batch)
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay {rows_per_batch}")))
+    assert jobs_run[0] == jobs_run[1] > 0
+
+
+def test_replays_keep_the_order_where_files_cannot_be_dated(spark, scratch, monkeypatch):
+    dated = tables._date_in_order
+
+    def refused(spark, folder):
+        dated(spark, folder)
+        return sorted(glob.glob(f"{folder}/part-*"))
+
+    monkeypatch.setattr(tables, "_date_in_order", refused)
+    batches = replayed(spark.range(100).withColumnRenamed("id", "at"), scratch, 20)
+    assert len(batches) > 2 and [at for batch in batches for at in sorted(batch)] == list(range(100))
+
+
 def lines(spark, files):
     rows = [(name, i, value) for name, values in files.items() for i, value in enumerate(values, 1)]
     return spark.createDataFrame(rows, "file_name string, line_no long, value string")

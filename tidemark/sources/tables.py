@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.session import apply_conventions
 
@@ -54,19 +55,34 @@ def ordered_stream(df: DataFrame, order_col: str, landing: str, rows_per_batch:
     """``df`` as a stream that arrives in the order of ``order_col``, about ``rows_per_batch`` rows in a batch.
 
     The rows are cut into ranges of ``order_col``, so rows with equal values stay
-    together and rows without one come first, and each range lands as one file in
-    the new folder ``landing``, in order. A file stream takes files by their time, so its batches keep that order.
+    together and rows without one come first. All ranges are written at once, each
+    as one file in the new folder ``landing``. A file stream takes files by their
+    time, so they are given times in order, and its batches keep that order.
     """
     pieces = max(1, -(-df.count() // rows_per_batch))
-    cuts = df.approxQuantile(order_col, [i / pieces for i in range(1, pieces)], 0.2 / pieces) if pieces > 1 else []
-    edges = [None, *sorted({int(cut) for cut in cuts}), None]
-    value = F.col(order_col)
-    for low, high in zip(edges, edges[1:]):
-        piece = df if low is None else df.where(value > low)
-        if high is not None:
-            piece = piece.where(value <= high if low is not None else (value <= high) | value.isNull())
-        piece.coalesce(1).write.mode("append").parquet(landing)
-    return folder_stream(df.sparkSession, landing, df.schema, files_per_batch=1)
+    ranges = df.repartitionByRange(pieces, order_col) if pieces > 1 else df.coalesce(1)
+    ranges.write.parquet(landing)
+    spark = df.sparkSession
+    files = _date_in_order(spark, landing)
+    if files:  # a store that keeps its own times: the ranges are copied one after another
+        landing = f"{landing}-in-order"
+        for file in files:
+            spark.read.schema(df.schema).parquet(file).coalesce(1).write.mode("append").parquet(landing)
+    return folder_stream(spark, landing, df.schema, files_per_batch=1)
+
+
+def _date_in_order(spark: SparkSession, folder: str) -> list[str]:
+    """Give the part files in ``folder`` times in the order of their numbers; returns them all if the store refuses."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [status.getPath() for status in store.listStatus(path) if status.getPath().getName().startswith("part-")]
+    parts.sort(key=lambda part: int(part.getName().split("-")[1]))
+    first = int(time.time()) * 1000
+    times = [first + 1000 * i for i in range(len(parts))]
+    for part, at in zip(parts, times):
+        store.setTimes(part, at, -1)
+    kept = [store.getFileStatus(part).getModificationTime() for part in parts] == times
+    return [] if kept or len(parts) < 2 else [part.toString() for part in parts]
 
 
 def folder_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
