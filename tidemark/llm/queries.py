@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.alignment import align_tokenizers
 from tidemark.llm.chat import chat_examples, read_text, read_turns
 from tidemark.llm.decontamination import benchmark_overlap
 from tidemark.llm.language import held_out, identify_languages, learn_languages
 from tidemark.llm.licenses import scan_licenses
+from tidemark.llm.neighbours import index_vectors, nearest_neighbours
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality_model import learn_quality, score_quality
 from tidemark.llm.quality_rules import apply_rules, learn_rules
@@ -123,3 +125,15 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(places).alias("last_word"), joined(label(base)).alias("base_labels"),
         joined(F.concat(label(F.col("phrases")), "licenses")).alias("labels"), F.col("restriction").alias("score"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual their links are."""
+    documents = _table(spark, folder, "documents")
+    return align_tokenizers(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all vectors for every twentieth one."""
+    index = index_vectors(_table(spark, folder, "embeddings"))
+    return nearest_neighbours(index, index.where("id % 20 = 0"), k=20)
