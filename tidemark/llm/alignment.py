@@ -43,13 +43,16 @@ from tidemark.session import materialize
 
 #: Bytes of text whose pairs are counted in one row.
 CHUNK_BYTES = 2 << 20
+#: Bytes of text that the tokenizers see at once, as they keep much more than the ids meanwhile.
+ENCODED_BYTES = 1 << 18
 #: Longer texts are encoded in parts of about so many characters.
-PART_CHARS = 1 << 20
+PART_CHARS = 1 << 18
 #: Windows remembered by one worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
-#: A space after another character: tokens of neither kind reach across it.
-_BOUNDARY = re.compile(r"(?<=\S) ")
+#: A space between other characters: tokens of neither kind reach across it.
+_BOUNDARY = re.compile(r"(?<=\S) (?=[\s\S])")
+_NONE = np.zeros(0, np.uint32)
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -90,6 +93,7 @@ class Aligner:
         self._bytes_b = [self._piece(i) for i in range(self._second.get_piece_size())]
         self._sizes = [np.array([len(b) for b in side]) for side in (self._bytes_a, self._bytes_b)]
         self._spaced = [np.array([b[:1] == b" " for b in side]) for side in (self._bytes_a, self._bytes_b)]
+        self._lengths = [sizes.tolist() for sizes in self._sizes]
         self.forget()
 
     def _piece(self, i: int) -> bytes:
@@ -99,47 +103,63 @@ class Aligner:
     def forget(self) -> None:
         self._numbers: dict[tuple[bytes, bytes], int] = {}
         #: By window: its groups as text, their number, its number of links, its pairs and how often each is linked.
-        self.windows: list[tuple[str, int, int, list[int], list[int]]] = []
+        self.windows: list[tuple[str, int, int, tuple[int, ...], tuple[int, ...]]] = []
 
-    def encode(self, texts: list[bytes | None]) -> list[tuple[list[int], list[int]]]:
+    def encode(self, texts: list[bytes | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The token ids of both sides; none for texts that are null, empty or not given back by both."""
         split = [spaced_parts(t.decode("utf-8", "replace")) if t else [] for t in texts]
-        flat = list(chain.from_iterable(split))
-        first = iter(self._first.encode_batch_fast(flat, add_special_tokens=False))
-        second = iter(self._second.encode([part[1:] for part in flat], num_threads=1))
+        ids = self._encode_parts(list(chain.from_iterable(split)))
         out = []
         for text, parts in zip(texts, split):
-            a = list(chain.from_iterable(next(first).ids for _ in parts))
-            b = list(chain.from_iterable(next(second) for _ in parts))
-            whole = b" " + (text or b"")
-            same = all(b"".join(map(side.__getitem__, ids)) == whole for side, ids in ((self._bytes_a, a), (self._bytes_b, b)))
-            out.append((a, b) if parts and same else ([], []))
+            sides = list(zip(*(next(ids) for _ in parts))) or [(), ()]
+            whole, found = b" " + (text or b""), []
+            for side, known in zip(sides, (self._bytes_a, self._bytes_b)):
+                joined = np.concatenate([np.array(part, np.uint32) for part in side]) if side else np.zeros(0, np.uint32)
+                found.append(joined if b"".join(map(known.__getitem__, chain.from_iterable(side))) == whole else None)
+            out.append(tuple(found) if found[0] is not None and found[1] is not None else (_NONE, _NONE))
         return out
 
+    def _encode_parts(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        start = size = 0
+        for stop, part in enumerate(parts, 1):
+            size += len(part)
+            if size >= ENCODED_BYTES or stop == len(parts):
+                now = parts[start:stop]
+                first = self._first.encode_batch_fast(now, add_special_tokens=False)
+                yield from zip([e.ids for e in first], self._second.encode([part[1:] for part in now], num_threads=1))
+                start, size = stop, 0
+
     def _learn(self, key: tuple[bytes, bytes]) -> int:
         """Find the groups of a new window and remember them under its number."""
-        ids = [np.frombuffer(side, np.uint32) for side in key]
-        ends = [np.cumsum(sizes[side]) for sizes, side in zip(self._sizes, ids)]
-        _, last_a, last_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        groups, links, start_a, start_b = [], Counter(), 0, 0
-        a, b = ids[0].tolist(), ids[1].tolist()
-        for stop_a, stop_b in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-            own_a, own_b = a[start_a:stop_a], b[start_b:stop_b]
-            groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
-            times_b = Counter(own_b)
-            for x, n in Counter(own_a).items():
-                for y, m in times_b.items():
-                    links[x << 32 | y] += n * m
-            start_a, start_b = stop_a, stop_b
-        self.windows.append((";".join(groups), len(groups), sum(links.values()), [*links], [*links.values()]))
+        a, b = (np.frombuffer(side, np.uint32).tolist() for side in key)
+        size_a, size_b = self._lengths
+        groups, links = [], {}
+        start_a = start_b = stop_b = end_a = end_b = 0
+        for stop_a, token in enumerate(a, 1):
+            end_a += size_a[token]
+            while end_b < end_a:
+                end_b += size_b[b[stop_b]]
+                stop_b += 1
+            if end_a == end_b:
+                if stop_a - start_a == 1 == stop_b - start_b:  # nearly always
+                    pair = token << 32 | b[start_b]
+                    links[pair] = links.get(pair, 0) + 1
+                    groups.append(f"{token}|{b[start_b]}")
+                else:
+                    own_a, own_b = a[start_a:stop_a], b[start_b:stop_b]
+                    groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
+                    for pair, n in _linked(own_a, own_b):
+                        links[pair] = links.get(pair, 0) + n
+                start_a, start_b = stop_a, stop_b
+        self.windows.append((";".join(groups), len(groups), sum(links.values()), tuple(links), tuple(links.values())))
         number = self._numbers[key] = len(self.windows) - 1
         return number
 
-    def windows_of(self, encoded: list[tuple[list[int], list[int]]]) -> tuple[list[int], np.ndarray]:
+    def windows_of(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[int], np.ndarray]:
         """The numbers of the windows of all texts in order, and where each text's windows end."""
         if len(self.windows) > REMEMBERED:
             self.forget()
-        ids = [np.fromiter(chain.from_iterable(text[side] for text in encoded), np.uint32) for side in (0, 1)]
+        ids = [np.concatenate([_NONE, *(text[side] for text in encoded)]) for side in (0, 1)]
         if not len(ids[0]):
             return [], np.zeros(len(encoded), np.int64)
         ends = [np.cumsum(sizes[side]) for sizes, side in zip(self._sizes, ids)]
@@ -159,6 +179,14 @@ class Aligner:
         return numbers, np.searchsorted(cuts[0], text_ends)
 
 
+def _linked(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
+    """The pairs of a group's ids, each with the number of its occurrences."""
+    if len(a) * len(b) <= 16:
+        return ((x << 32 | y, 1) for x in a for y in b)
+    times_b = Counter(b)
+    return ((x << 32 | y, n * m) for x, n in Counter(a).items() for y, m in times_b.items())
+
+
 @lru_cache(maxsize=2)
 def _aligner(byte_level: str, pieces: str) -> Aligner:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks

@@ -23,6 +23,7 @@ from tidemark.llm.quality_rules import apply_rules, learn_rules
 from tidemark.llm.secret_scan import scan_secrets
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.token_counts import count_tokens
+from tidemark.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -135,5 +136,5 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all vectors for every twentieth one."""
-    index = index_vectors(_table(spark, folder, "embeddings"))
+    index = materialize(index_vectors(_table(spark, folder, "embeddings")), "vector_index")
     return nearest_neighbours(index, index.where("id % 20 = 0"), k=20)
