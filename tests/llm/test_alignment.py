@@ -8,7 +8,7 @@ from collections import defaultdict
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, decoders
+from tokenizers import Tokenizer
 
 from tidemark.llm import alignment
 from tidemark.llm.alignment import Aligner, align_tokenizers, spaced_parts
@@ -21,11 +21,18 @@ TEXTS = [
 ]
 
 
+def alphabet():
+    """The bytes behind a byte-level vocabulary's characters: printable Latin-1 as it is, then the rest from U+0100."""
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
 def plain(texts, path_a, path_b):
     """The contracted counts, from all tokens of all texts."""
     a_model, b_model = Tokenizer.from_file(path_a), sentencepiece.SentencePieceProcessor(model_file=path_b)
     a_model.encode_special_tokens = True
-    to_bytes = {c: b for c, b in alignment.byte_level_alphabet().items()}
+    to_bytes = alphabet()
     found, holders = [], defaultdict(set)
     for i, text in enumerate(texts):
         whole = (" " + (text or "")).encode()
@@ -65,26 +72,18 @@ def plain(texts, path_a, path_b):
     return rows
 
 
-def test_equals_a_walk_over_all_tokens(documents, tokenizer, monkeypatch):
+def test_equals_a_walk_over_all_tokens(documents, tokenizer):
     paths = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
-    rows = align_tokenizers(documents(TEXTS).repartition(3), *paths).orderBy("doc_id").collect()
+    rows = align_tokenizers(documents(TEXTS).repartition(3), tokenizer("byte_bpe_50k.tiktoken"), paths[1]).orderBy("doc_id").collect()
     assert [row.doc_id for row in rows] == list(range(len(TEXTS)))
     assert [tuple(row)[1:] for row in rows] == plain(TEXTS, *paths)
     assert rows[0].groups_sha256 == "" and rows[7].n_a == 0 and rows[3].n_links > 0
 
 
-def test_alphabet_decodes_as_the_library_does():
-    alphabet = alignment.byte_level_alphabet()
-    assert sorted(alphabet.values()) == list(range(256))
-    word = "é 漢".encode()
-    letters = {b: c for c, b in alphabet.items()}
-    assert decoders.ByteLevel().decode(["".join(letters[b] for b in word)]) == "é 漢"
-
-
 def test_any_text_in_parts(tokenizer, monkeypatch):
     """Cutting before spaces and forgetting windows change nothing."""
     paths = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
-    aligner = Aligner(*paths)
+    aligner = Aligner(tokenizer("byte_bpe_50k.tiktoken"), paths[1])
     monkeypatch.setattr(alignment, "REMEMBERED", 5)
 
     @settings(max_examples=100, deadline=None)
@@ -92,11 +91,11 @@ def test_any_text_in_parts(tokenizer, monkeypatch):
     def check(texts):
         monkeypatch.setattr(alignment, "spaced_parts", lambda t: spaced_parts(t, 5))
         encoded = aligner.encode([t.encode() for t in texts])
-        numbers, ends = aligner.windows_of(encoded)
+        windows, order, ends = aligner.windows_of(encoded)
         starts = [0, *ends.tolist()]
         expected = plain(texts, *paths)
         for (a, b), start, stop, row in zip(encoded, starts, starts[1:], expected):
-            listed = ";".join(aligner.windows[i][0] for i in numbers[start:stop])
+            listed = ";".join(windows[i][0] for i in order[start:stop])
             assert (len(a), len(b)) == row[:2]
             assert (hashlib.sha256(listed.encode()).hexdigest() if listed else "") == row[-1]
 
@@ -104,7 +103,7 @@ def test_any_text_in_parts(tokenizer, monkeypatch):
 
 
 def test_empty_table_and_other_columns(spark, documents, tokenizer):
-    paths = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    paths = tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model")
     assert align_tokenizers(documents([]), *paths).count() == 0
     odd = spark.createDataFrame([("k", "some text", 1, 2), (None, "some text", 3, 4), ("k", "some text", 5, 6)], "name string, body string, pair long, chunk long")
     rows = align_tokenizers(odd, *paths, id_column="name", text_column="body").collect()

@@ -20,14 +20,14 @@ the links of each document.
 
 from __future__ import annotations
 
-import os
+import gc
 import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,23 +36,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import Tokenizer
 
 from tidemark.llm.batches import byte_slices, use_small_batches
+from tidemark.llm.secret_scan import load_ranks
 from tidemark.session import materialize
 
 #: Bytes of text whose pairs are counted in one row.
 CHUNK_BYTES = 2 << 20
-#: Bytes of text that the tokenizers see at once, as they keep much more than the ids meanwhile.
-ENCODED_BYTES = 1 << 18
+#: Characters that the piece model sees at once, as it keeps much more than the ids meanwhile.
+ENCODED_CHARS = 1 << 18
 #: Longer texts are encoded in parts of about so many characters.
 PART_CHARS = 1 << 18
-#: Windows remembered by one worker before it starts afresh.
-REMEMBERED = 150_000
+#: Windows that a worker remembers of those it met last, and as many of those before.
+REMEMBERED = 100_000
 
 #: A space between other characters: tokens of neither kind reach across it.
 _BOUNDARY = re.compile(r"(?<=\S) (?=[\s\S])")
 _NONE = np.zeros(0, np.uint32)
+#: A window's groups as text, their number, its number of links, its pairs, and how often each is linked if not once.
+Groups = tuple[str, int, int, list[int], list[int] | None]
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -68,115 +70,108 @@ def spaced_parts(text: str, size: int = PART_CHARS) -> list[str]:
     return [*out, text[start:]]
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
-
-    Printable Latin-1 characters stand for their own byte; the other bytes follow in order from U+0100.
-    """
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in set(own)]
-    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class Aligner:
     """Encodes texts with both tokenizers and finds the groups that their tokens form."""
 
-    def __init__(self, byte_level: str, pieces: str) -> None:
-        self._first = Tokenizer.from_file(byte_level)
-        self._first.encode_special_tokens = True
+    def __init__(self, ranks: str, pieces: str) -> None:
+        self._first = load_ranks(ranks)
         self._second = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        alphabet = byte_level_alphabet()
-        entries = self._first.get_vocab()
-        self._bytes_a = [b""] * (max(entries.values()) + 1)
-        for entry, i in entries.items():
-            self._bytes_a[i] = bytes(alphabet[c] for c in entry) if set(entry) <= alphabet.keys() else entry.encode()
+        self._bytes_a = [self._first.decode_single_token_bytes(i) for i in range(self._first.n_vocab)]
         self._bytes_b = [self._piece(i) for i in range(self._second.get_piece_size())]
         self._sizes = [np.array([len(b) for b in side]) for side in (self._bytes_a, self._bytes_b)]
         self._spaced = [np.array([b[:1] == b" " for b in side]) for side in (self._bytes_a, self._bytes_b)]
-        self._lengths = [sizes.tolist() for sizes in self._sizes]
-        self.forget()
+        self._late: dict[tuple[bytes, bytes], Groups] = {}
+        self._early: dict[tuple[bytes, bytes], Groups] = {}
 
     def _piece(self, i: int) -> bytes:
         piece = self._second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def forget(self) -> None:
-        self._numbers: dict[tuple[bytes, bytes], int] = {}
-        #: By window: its groups as text, their number, its number of links, its pairs and how often each is linked.
-        self.windows: list[tuple[str, int, int, tuple[int, ...], tuple[int, ...]]] = []
-
     def encode(self, texts: list[bytes | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The token ids of both sides; none for texts that are null, empty or not given back by both."""
         split = [spaced_parts(t.decode("utf-8", "replace")) if t else [] for t in texts]
-        ids = self._encode_parts(list(chain.from_iterable(split)))
+        second = self._encode_pieces([part[1:] for part in chain.from_iterable(split)])
         out = []
         for text, parts in zip(texts, split):
-            sides = list(zip(*(next(ids) for _ in parts))) or [(), ()]
-            whole, found = b" " + (text or b""), []
-            for side, known in zip(sides, (self._bytes_a, self._bytes_b)):
-                joined = np.concatenate([np.array(part, np.uint32) for part in side]) if side else np.zeros(0, np.uint32)
-                found.append(joined if b"".join(map(known.__getitem__, chain.from_iterable(side))) == whole else None)
-            out.append(tuple(found) if found[0] is not None and found[1] is not None else (_NONE, _NONE))
+            a = np.concatenate([_NONE, *(self._first.encode_to_numpy(part, disallowed_special=()) for part in parts)])
+            b = np.concatenate([_NONE, *(next(second) for _ in parts)])
+            whole = b" " + (text or b"")
+            # The first side gives back any text; one that was no valid UTF-8 differs by now on both sides.
+            same = b"".join(map(self._bytes_b.__getitem__, b.tolist())) == whole
+            out.append((a, b) if same and self._sizes[0][a].sum() == len(whole) else (_NONE, _NONE))
         return out
 
-    def _encode_parts(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+    def _encode_pieces(self, parts: list[str]) -> Iterator[np.ndarray]:
         start = size = 0
         for stop, part in enumerate(parts, 1):
             size += len(part)
-            if size >= ENCODED_BYTES or stop == len(parts):
-                now = parts[start:stop]
-                first = self._first.encode_batch_fast(now, add_special_tokens=False)
-                yield from zip([e.ids for e in first], self._second.encode([part[1:] for part in now], num_threads=1))
+            if size >= ENCODED_CHARS or stop == len(parts):
+                for ids in self._second.encode(parts[start:stop], num_threads=1):
+                    yield np.array(ids, np.uint32)
                 start, size = stop, 0
 
-    def _learn(self, key: tuple[bytes, bytes]) -> int:
-        """Find the groups of a new window and remember them under its number."""
-        a, b = (np.frombuffer(side, np.uint32).tolist() for side in key)
-        size_a, size_b = self._lengths
-        groups, links = [], {}
-        start_a = start_b = stop_b = end_a = end_b = 0
-        for stop_a, token in enumerate(a, 1):
-            end_a += size_a[token]
-            while end_b < end_a:
-                end_b += size_b[b[stop_b]]
-                stop_b += 1
-            if end_a == end_b:
-                if stop_a - start_a == 1 == stop_b - start_b:  # nearly always
-                    pair = token << 32 | b[start_b]
-                    links[pair] = links.get(pair, 0) + 1
-                    groups.append(f"{token}|{b[start_b]}")
-                else:
-                    own_a, own_b = a[start_a:stop_a], b[start_b:stop_b]
-                    groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
-                    for pair, n in _linked(own_a, own_b):
-                        links[pair] = links.get(pair, 0) + n
-                start_a, start_b = stop_a, stop_b
-        self.windows.append((";".join(groups), len(groups), sum(links.values()), tuple(links), tuple(links.values())))
-        number = self._numbers[key] = len(self.windows) - 1
-        return number
-
-    def windows_of(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[int], np.ndarray]:
-        """The numbers of the windows of all texts in order, and where each text's windows end."""
-        if len(self.windows) > REMEMBERED:
-            self.forget()
+    def windows_of(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[Groups], np.ndarray, np.ndarray]:
+        """The different windows of some texts, which of them follow each other, and where each text's end."""
         ids = [np.concatenate([_NONE, *(text[side] for text in encoded)]) for side in (0, 1)]
         if not len(ids[0]):
-            return [], np.zeros(len(encoded), np.int64)
-        ends = [np.cumsum(sizes[side]) for sizes, side in zip(self._sizes, ids)]
+            return [], np.zeros(0, np.int64), np.zeros(len(encoded), np.int64)
         # Both sides of a text start with a space, so texts are cut from each other as words are.
         marked = [np.flatnonzero(spaced[side]) for spaced, side in zip(self._spaced, ids)]
-        starts = [(end - sizes[side])[at] for end, sizes, side, at in zip(ends, self._sizes, ids, marked)]
+        sizes = [sizes[side] for sizes, side in zip(self._sizes, ids)]
+        starts = [(np.cumsum(size) - size)[at] for size, at in zip(sizes, marked)]
         _, at_a, at_b = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        cuts = [(4 * np.append(at[found], len(side))).tolist() for at, found, side in zip(marked, (at_a, at_b), ids)]
-        raw_a, raw_b = ids[0].tobytes(), ids[1].tobytes()
-        known, learn = self._numbers.get, self._learn
-        numbers = []
-        for a, next_a, b, next_b in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
-            key = raw_a[a:next_a], raw_b[b:next_b]
-            number = known(key)
-            numbers.append(learn(key) if number is None else number)
-        text_ends = 4 * np.cumsum([len(a) for a, _ in encoded])
-        return numbers, np.searchsorted(cuts[0], text_ends)
+        cuts = [np.append(at[found], len(side)) for at, found, side in zip(marked, (at_a, at_b), ids)]
+        sides = []
+        for side, cut in zip(ids, cuts):
+            places = (side.itemsize * cut).tolist()
+            sides.append(map(side.tobytes().__getitem__, map(slice, places, places[1:])))
+        numbers = _Numbers()
+        order = np.fromiter(map(numbers.__getitem__, zip(*sides)), np.int64, len(cuts[0]) - 1)
+        text_ends = np.searchsorted(cuts[0], np.cumsum([len(a) for a, _ in encoded]))
+        return self._groups(list(numbers), order, cuts, ids, sizes), order, text_ends
+
+    def _groups(self, keys: list[tuple[bytes, bytes]], order: np.ndarray, cuts: list, ids: list, sizes: list) -> list[Groups]:
+        """The groups of the windows that ``keys`` stand for, from memory if they came lately."""
+        if len(self._late) > REMEMBERED:
+            self._early, self._late = self._late, {}
+        late, early = self._late, self._early
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(order), prepend=-1))  # where each window comes first
+        places = [side[at].tolist() for side in cuts for at in (first, first + 1)]
+        a, b, ends_a, ends_b = (column.tolist() for column in (*ids, *map(np.cumsum, sizes)))
+        found = []
+        for key, a0, a1, b0, b1 in zip(keys, *places):
+            groups = late.get(key) or early.get(key) or align(a[a0:a1], b[b0:b1], ends_a[a0:a1], ends_b[b0:b1])
+            late[key] = groups
+            found.append(groups)
+        return found
+
+
+def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Groups:
+    """The groups that two runs of tokens with the given ends form; both end at the same place."""
+    if ends_a == ends_b:  # one token on either side, again and again
+        pairs = list(zip(a, b))
+        return ";".join([f"{x}|{y}" for x, y in pairs]), len(a), len(a), [x << 32 | y for x, y in pairs], None
+    groups, links = [], Counter()
+    start_a = start_b = stop_b = 0
+    for stop_a, end in enumerate(ends_a, 1):
+        while ends_b[stop_b] < end:
+            stop_b += 1
+        if ends_b[stop_b] == end:
+            stop_b += 1
+            own_a, own_b = a[start_a:stop_a], b[start_b:stop_b]
+            groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
+            for pair, n in _linked(own_a, own_b):
+                links[pair] += n
+            start_a, start_b = stop_a, stop_b
+    return ";".join(groups), len(groups), links.total(), list(links), list(links.values())
+
+
+class _Numbers(dict):
+    """Numbers keys in the order in which they are first looked up."""
+
+    def __missing__(self, key: tuple[bytes, bytes]) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 def _linked(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
@@ -188,9 +183,8 @@ def _linked(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
 
 
 @lru_cache(maxsize=2)
-def _aligner(byte_level: str, pieces: str) -> Aligner:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-    return Aligner(byte_level, pieces)
+def _aligner(ranks: str, pieces: str) -> Aligner:
+    return Aligner(ranks, pieces)
 
 
 def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -201,17 +195,15 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def count_chunk(aligner: Aligner, texts: list[bytes | None]) -> dict[str, object]:
     """What one row tells of some texts: their groups, and their linked pairs with how often each text has them."""
     encoded = aligner.encode(texts)
-    numbers, ends = aligner.windows_of(encoded)
-    used, place = np.unique(np.array(numbers, np.int64), return_inverse=True)
-    windows = [aligner.windows[i] for i in used.tolist()]
+    windows, place, ends = aligner.windows_of(encoded)
     n_groups = _sums(np.array([w[1] for w in windows], np.int64)[place], ends)
     n_links = _sums(np.array([w[2] for w in windows], np.int64)[place], ends)
-    starts = [0, *ends.tolist()]
-    listed = [";".join([aligner.windows[i][0] for i in numbers[a:b]]) for a, b in zip(starts, starts[1:])]
+    written, starts = list(map([w[0] for w in windows].__getitem__, place.tolist())), [0, *ends.tolist()]
+    listed = (";".join(written[a:b]) for a, b in zip(starts, starts[1:]))
 
     # All pairs of all windows in order of the texts, then one entry for each text and pair.
     codes = np.fromiter(chain.from_iterable(w[3] for w in windows), np.int64)
-    times = np.fromiter(chain.from_iterable(w[4] for w in windows), np.int64)
+    times = np.fromiter(chain.from_iterable(w[4] or repeat(1, len(w[3])) for w in windows), np.int64)
     per_window = np.array([len(w[3]) for w in windows], np.int64)
     lengths = per_window[place]
     first = (np.cumsum(per_window) - per_window)[place]
@@ -234,12 +226,12 @@ def count_chunk(aligner: Aligner, texts: list[bytes | None]) -> dict[str, object
 
 
 def align_tokenizers(
-    df: DataFrame, byte_level: str, pieces: str, id_column: str = "doc_id", text_column: str = "text"
+    df: DataFrame, ranks: str, pieces: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """How the tokens of two tokenizers go together in each text, and how usual these links are in the corpus.
 
-    ``byte_level`` and ``pieces`` are the paths of a byte-level BPE file and of
-    a piece model that puts a space before a text, readable on every worker.
+    ``ranks`` and ``pieces`` are the paths of a byte-level BPE's rank file and
+    of a piece model that puts a space before a text, readable on every worker.
     One row for each input row: the key; ``n_a`` and ``n_b`` tokens; ``n_groups``;
     ``n_links``, the linked occurrences; ``n_best``, those of them whose pair is
     linked in as many documents as any pair of its first token; ``count_sum``,
@@ -259,10 +251,12 @@ def align_tokenizers(
     arrow = to_arrow_schema(chunk)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(byte_level, pieces)
+        aligner = _aligner(ranks, pieces)
+        gc.disable()  # windows are very many small objects, and none of them refers back to another
         for keys, texts in _regrouped(batches):
             row = {"chunk": uuid.uuid4().hex, "keys": keys, **count_chunk(aligner, texts)}
             yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in arrow], schema=arrow)
+        gc.enable()
 
     chunks = materialize(picked.mapInArrow(count, chunk), "aligned")
     held = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "held"))

@@ -131,7 +131,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How a byte-level and a piece tokenizer cut every document, and how usual their links are."""
     documents = _table(spark, folder, "documents")
-    return align_tokenizers(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return align_tokenizers(documents, _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model"))
 
 
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:

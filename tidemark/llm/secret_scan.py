@@ -61,7 +61,7 @@ Span = tuple[int, int, int]
 
 
 @lru_cache(maxsize=2)
-def _encoding(path: str) -> tiktoken.Encoding:
+def load_ranks(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -126,7 +126,7 @@ def random_spans(text: str, vocabulary: str, known: list[Span]) -> list[Span]:
     return [
         (m.start() + a, 3, m.start() + b)
         for m in _CANDIDATE.finditer(rest)
-        for a, b in _random_parts(m[0], _encoding(vocabulary))
+        for a, b in _random_parts(m[0], load_ranks(vocabulary))
     ]
 
 
