@@ -81,10 +81,10 @@ def test_equals_a_walk_over_all_tokens(documents, tokenizer):
 
 
 def test_any_text_in_parts(tokenizer, monkeypatch):
-    """Cutting before spaces and forgetting windows change nothing."""
+    """Cutting before spaces and listing pairs once change nothing."""
     paths = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
     aligner = Aligner(tokenizer("byte_bpe_50k.tiktoken"), paths[1])
-    monkeypatch.setattr(alignment, "REMEMBERED", 5)
+    monkeypatch.setattr(alignment, "LISTED_LINKS", 2)
 
     @settings(max_examples=100, deadline=None)
     @given(st.lists(st.text(st.sampled_from("ab1'sé.! \n\t▁<0x41>漢"), max_size=40), min_size=1, max_size=4))
@@ -95,8 +95,9 @@ def test_any_text_in_parts(tokenizer, monkeypatch):
         starts = [0, *ends.tolist()]
         expected = plain(texts, *paths)
         for (a, b), start, stop, row in zip(encoded, starts, starts[1:], expected):
-            listed = ";".join(windows[i][0] for i in order[start:stop])
+            listed = ";".join(windows.texts[i] for i in order[start:stop])
             assert (len(a), len(b)) == row[:2]
+            assert (windows.n_groups[order[start:stop]].sum(), windows.n_links[order[start:stop]].sum()) == row[2:4]
             assert (hashlib.sha256(listed.encode()).hexdigest() if listed else "") == row[-1]
 
     check()

@@ -5,10 +5,10 @@ fallback. Both encode each whole text, and every token is known by its bytes. A
 byte position where tokens of both end closes a *group*; the tokens of a group
 are linked, each of the one side with each of the other.
 
-Words come back again and again, so texts are not walked token by token. Shared
-ends before a token that starts with a space, on both sides, cut a text into
-windows, about one for each word. A worker remembers the groups of a window by
-its token ids, and looks them up when the window returns.
+Words come back again and again, so each is aligned only once for a few megabytes
+of text. Shared ends before a token that starts with a space, on both sides, cut
+the texts into windows, about one for each word. Windows with the same ids on
+both sides have the same groups, which are found for one of them and kept for all.
 
 How many documents hold a pair linked is counted over the whole corpus in two
 steps. Workers write one row for each few megabytes of text, with the distinct
@@ -20,14 +20,13 @@ the links of each document.
 
 from __future__ import annotations
 
-import gc
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain, repeat
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,17 +46,27 @@ CHUNK_BYTES = 2 << 20
 ENCODED_CHARS = 1 << 18
 #: Longer texts are encoded in parts of about so many characters.
 PART_CHARS = 1 << 18
-#: Windows that a worker remembers of those it met last, and as many of those before.
-REMEMBERED = 100_000
+#: Groups with more links than this list each different pair once.
+LISTED_LINKS = 64
 
 #: A space between other characters: tokens of neither kind reach across it.
 _BOUNDARY = re.compile(r"(?<=\S) (?=[\s\S])")
 _NONE = np.zeros(0, np.uint32)
-#: A window's groups as text, their number, its number of links, its pairs, and how often each is linked if not once.
-Groups = tuple[str, int, int, list[int], list[int] | None]
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
+class Groups(NamedTuple):
+    """The groups of some windows: for each window its groups as text, and how many groups, links and pairs it has."""
+
+    texts: list[str]
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    n_pairs: np.ndarray
+    #: The pairs of all windows in turn, ids packed in one number, and how often each is linked.
+    pairs: np.ndarray
+    times: np.ndarray
+
+
 def spaced_parts(text: str, size: int = PART_CHARS) -> list[str]:
     """``text`` with a space before it, cut before spaces into parts of about ``size`` characters.
 
@@ -76,12 +85,15 @@ class Aligner:
     def __init__(self, ranks: str, pieces: str) -> None:
         self._first = load_ranks(ranks)
         self._second = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        self._bytes_a = [self._first.decode_single_token_bytes(i) for i in range(self._first.n_vocab)]
+        bytes_a = [self._first.decode_single_token_bytes(i) for i in range(self._first.n_vocab)]
         self._bytes_b = [self._piece(i) for i in range(self._second.get_piece_size())]
-        self._sizes = [np.array([len(b) for b in side]) for side in (self._bytes_a, self._bytes_b)]
-        self._spaced = [np.array([b[:1] == b" " for b in side]) for side in (self._bytes_a, self._bytes_b)]
-        self._late: dict[tuple[bytes, bytes], Groups] = {}
-        self._early: dict[tuple[bytes, bytes], Groups] = {}
+        sides = bytes_a, self._bytes_b
+        self._sizes = [np.array([len(b) for b in side]) for side in sides]
+        self._spaced = [np.array([b[:1] == b" " for b in side]) for side in sides]
+        self._marks = [np.random.default_rng(i).integers(0, 1 << 63, len(side), np.uint64) for i, side in enumerate(sides)]
+        #: Ids as they are written within a group and at the end of their side of it.
+        self._written = [f"{i}{mark}" for side, last in zip(sides, "|;") for mark in (",", last) for i in range(len(side))]
+        self._widths = np.array([len(w) for w in self._written])
 
     def _piece(self, i: int) -> bytes:
         piece = self._second.id_to_piece(i)
@@ -94,92 +106,106 @@ class Aligner:
         out = []
         for text, parts in zip(texts, split):
             a = np.concatenate([_NONE, *(self._first.encode_to_numpy(part, disallowed_special=()) for part in parts)])
-            b = np.concatenate([_NONE, *(next(second) for _ in parts)])
+            ids = list(chain.from_iterable(next(second) for _ in parts))
             whole = b" " + (text or b"")
             # The first side gives back any text; one that was no valid UTF-8 differs by now on both sides.
-            same = b"".join(map(self._bytes_b.__getitem__, b.tolist())) == whole
-            out.append((a, b) if same and self._sizes[0][a].sum() == len(whole) else (_NONE, _NONE))
+            same = b"".join(map(self._bytes_b.__getitem__, ids)) == whole and self._sizes[0][a].sum() == len(whole)
+            out.append((a, np.array(ids, np.uint32)) if same else (_NONE, _NONE))
         return out
 
-    def _encode_pieces(self, parts: list[str]) -> Iterator[np.ndarray]:
+    def _encode_pieces(self, parts: list[str]) -> Iterator[list[int]]:
         start = size = 0
         for stop, part in enumerate(parts, 1):
             size += len(part)
             if size >= ENCODED_CHARS or stop == len(parts):
-                for ids in self._second.encode(parts[start:stop], num_threads=1):
-                    yield np.array(ids, np.uint32)
+                yield from self._second.encode(parts[start:stop], num_threads=1)
                 start, size = stop, 0
 
-    def windows_of(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[Groups], np.ndarray, np.ndarray]:
-        """The different windows of some texts, which of them follow each other, and where each text's end."""
+    def windows_of(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[Groups, np.ndarray, np.ndarray]:
+        """The groups of the different windows of some texts, which of these follow each other, and where each text ends."""
         ids = [np.concatenate([_NONE, *(text[side] for text in encoded)]) for side in (0, 1)]
         if not len(ids[0]):
-            return [], np.zeros(0, np.int64), np.zeros(len(encoded), np.int64)
+            return Groups([], *[np.zeros(0, np.int64)] * 5), np.zeros(0, np.int64), np.zeros(len(encoded), np.int64)
         # Both sides of a text start with a space, so texts are cut from each other as words are.
         marked = [np.flatnonzero(spaced[side]) for spaced, side in zip(self._spaced, ids)]
-        sizes = [sizes[side] for sizes, side in zip(self._sizes, ids)]
-        starts = [(np.cumsum(size) - size)[at] for size, at in zip(sizes, marked)]
-        _, at_a, at_b = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        cuts = [np.append(at[found], len(side)) for at, found, side in zip(marked, (at_a, at_b), ids)]
-        sides = []
-        for side, cut in zip(ids, cuts):
-            places = (side.itemsize * cut).tolist()
-            sides.append(map(side.tobytes().__getitem__, map(slice, places, places[1:])))
-        numbers = _Numbers()
-        order = np.fromiter(map(numbers.__getitem__, zip(*sides)), np.int64, len(cuts[0]) - 1)
+        starts = []
+        for sizes, side, at in zip(self._sizes, ids, marked):
+            size = sizes[side]
+            starts.append((np.cumsum(size) - size)[at])
+        cuts = [np.append(at[found], len(side)) for at, found, side in zip(marked, shared(*starts), ids)]
+        first, order = self._different(ids, cuts)
         text_ends = np.searchsorted(cuts[0], np.cumsum([len(a) for a, _ in encoded]))
-        return self._groups(list(numbers), order, cuts, ids, sizes), order, text_ends
-
-    def _groups(self, keys: list[tuple[bytes, bytes]], order: np.ndarray, cuts: list, ids: list, sizes: list) -> list[Groups]:
-        """The groups of the windows that ``keys`` stand for, from memory if they came lately."""
-        if len(self._late) > REMEMBERED:
-            self._early, self._late = self._late, {}
-        late, early = self._late, self._early
-        first = np.flatnonzero(np.diff(np.maximum.accumulate(order), prepend=-1))  # where each window comes first
-        places = [side[at].tolist() for side in cuts for at in (first, first + 1)]
-        a, b, ends_a, ends_b = (column.tolist() for column in (*ids, *map(np.cumsum, sizes)))
-        found = []
-        for key, a0, a1, b0, b1 in zip(keys, *places):
-            groups = late.get(key) or early.get(key) or align(a[a0:a1], b[b0:b1], ends_a[a0:a1], ends_b[b0:b1])
-            late[key] = groups
-            found.append(groups)
-        return found
-
-
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Groups:
-    """The groups that two runs of tokens with the given ends form; both end at the same place."""
-    if ends_a == ends_b:  # one token on either side, again and again
-        pairs = list(zip(a, b))
-        return ";".join([f"{x}|{y}" for x, y in pairs]), len(a), len(a), [x << 32 | y for x, y in pairs], None
-    groups, links = [], Counter()
-    start_a = start_b = stop_b = 0
-    for stop_a, end in enumerate(ends_a, 1):
-        while ends_b[stop_b] < end:
-            stop_b += 1
-        if ends_b[stop_b] == end:
-            stop_b += 1
-            own_a, own_b = a[start_a:stop_a], b[start_b:stop_b]
-            groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
-            for pair, n in _linked(own_a, own_b):
-                links[pair] += n
-            start_a, start_b = stop_a, stop_b
-    return ";".join(groups), len(groups), links.total(), list(links), list(links.values())
-
-
-class _Numbers(dict):
-    """Numbers keys in the order in which they are first looked up."""
-
-    def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        self[key] = number = len(self)
-        return number
-
-
-def _linked(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """The pairs of a group's ids, each with the number of its occurrences."""
-    if len(a) * len(b) <= 16:
-        return ((x << 32 | y, 1) for x in a for y in b)
-    times_b = Counter(b)
-    return ((x << 32 | y, n * m) for x, n in Counter(a).items() for y, m in times_b.items())
+        return self._align(*(pick_runs(side, cut[first], cut[first + 1]) for side, cut in zip(ids, cuts))), order, text_ends
+
+    def _different(self, ids: list[np.ndarray], cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """A window for each different pair of id runs, and which of them each window equals."""
+        places = [np.arange(len(side)) - np.repeat(cut[:-1], np.diff(cut)) for side, cut in zip(ids, cuts)]
+        keys = np.zeros(len(cuts[0]) - 1, np.uint64)
+        for marks, side, cut, place in zip(self._marks, ids, cuts, places):
+            keys += np.add.reduceat(marks[side] * (2 * place + 1).astype(np.uint64), cut[:-1])
+        _, first, order = np.unique(keys, return_index=True, return_inverse=True)
+        differs = np.zeros(len(keys), bool)  # from the first window of its key: all ids are compared
+        for side, cut, place in zip(ids, cuts, places):
+            length, like = np.diff(cut), first[order]
+            other = np.minimum(np.repeat(cut[like], length) + place, len(side) - 1)
+            differs |= (length != length[like]) | np.logical_or.reduceat(side != side[other], cut[:-1])
+        alone = np.flatnonzero(differs)
+        order[alone] = len(first) + np.arange(len(alone))
+        return np.append(first, alone), order
+
+    def _align(self, runs_a: tuple[np.ndarray, np.ndarray], runs_b: tuple[np.ndarray, np.ndarray]) -> Groups:
+        """The groups of windows that are given as the runs of ids on both sides, with the ends of the runs."""
+        (a, ends), (b, _) = runs_a, runs_b
+        last_a, last_b = shared(np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b]))
+        n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        until = np.searchsorted(last_a, ends - 1) + 1  # groups up to the end of each window
+
+        # The ids of each group in turn, first side first, each with the mark that follows it.
+        codes = np.empty(len(a) + len(b), np.int64)
+        at_a = np.arange(len(a)) + np.repeat(np.cumsum(n_b) - n_b, n_a)
+        at_b = np.arange(len(b)) + np.repeat(np.cumsum(n_a), n_b)
+        codes[at_a], codes[at_b] = a, b + np.int64(2 * len(self._sizes[0]))
+        codes[at_a[last_a]] += len(self._sizes[0])
+        codes[at_b[last_b]] += len(self._sizes[1])
+        text = "".join(map(self._written.__getitem__, codes.tolist()))
+        stops = np.cumsum(self._widths[codes])[at_b[last_b[until - 1]]].tolist()
+        texts = [text[start : stop - 1] for start, stop in zip([0, *stops], stops)]
+
+        links = n_a * n_b
+        listed = {}  # large groups: their different pairs, each with its occurrences
+        for g in np.flatnonzero(links > LISTED_LINKS).tolist():
+            own = (np.unique(side[last - n + 1 : last + 1], return_counts=True) for side, last, n in ((a, last_a[g], n_a[g]), (b, last_b[g], n_b[g])))
+            (x, times_x), (y, times_y) = own
+            listed[g] = (x.astype(np.int64)[:, None] << 32 | y).ravel(), np.outer(times_x, times_y).ravel()
+        entries = links.copy()
+        entries[list(listed)] = [len(pairs) for pairs, _ in listed.values()]
+        entry_ends = np.cumsum(entries)
+        group = np.repeat(np.arange(len(entries)), entries)
+        k = np.arange(len(group)) - (entry_ends - entries)[group]
+        x, y = (last_a - n_a + 1)[group] + k // n_b[group], (last_b - n_b + 1)[group] + k % n_b[group]
+        pairs = a[np.minimum(x, len(a) - 1)].astype(np.int64) << 32 | b[y]
+        times = np.ones(len(pairs), np.int64)
+        for g, found in listed.items():
+            pairs[entry_ends[g] - entries[g] : entry_ends[g]], times[entry_ends[g] - entries[g] : entry_ends[g]] = found
+        return Groups(texts, np.diff(until, prepend=0), sums(links, until), np.diff(entry_ends[until - 1], prepend=0), pairs, times)
+
+
+def shared(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values that two ascending arrays share stand in each."""
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    found = np.flatnonzero(b[at] == a)
+    return found, at[found]
+
+
+def pick_runs(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given runs of ``values`` one after another, and where each ends."""
+    ends = np.cumsum(stops - starts)
+    return values[np.arange(ends[-1]) + np.repeat(stops - ends, stops - starts)], ends
+
+
+def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sums of the consecutive runs of ``values`` that end at ``ends``."""
+    return np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
 
 
 @lru_cache(maxsize=2)
@@ -187,32 +213,23 @@ def _aligner(ranks: str, pieces: str) -> Aligner:
     return Aligner(ranks, pieces)
 
 
-def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The sums of the consecutive runs of ``values`` that end at ``ends``."""
-    return np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
-
-
 def count_chunk(aligner: Aligner, texts: list[bytes | None]) -> dict[str, object]:
     """What one row tells of some texts: their groups, and their linked pairs with how often each text has them."""
     encoded = aligner.encode(texts)
     windows, place, ends = aligner.windows_of(encoded)
-    n_groups = _sums(np.array([w[1] for w in windows], np.int64)[place], ends)
-    n_links = _sums(np.array([w[2] for w in windows], np.int64)[place], ends)
-    written, starts = list(map([w[0] for w in windows].__getitem__, place.tolist())), [0, *ends.tolist()]
+    n_groups, n_links = sums(windows.n_groups[place], ends), sums(windows.n_links[place], ends)
+    written, starts = list(map(windows.texts.__getitem__, place.tolist())), [0, *ends.tolist()]
     listed = (";".join(written[a:b]) for a, b in zip(starts, starts[1:]))
 
     # All pairs of all windows in order of the texts, then one entry for each text and pair.
-    codes = np.fromiter(chain.from_iterable(w[3] for w in windows), np.int64)
-    times = np.fromiter(chain.from_iterable(w[4] or repeat(1, len(w[3])) for w in windows), np.int64)
-    per_window = np.array([len(w[3]) for w in windows], np.int64)
-    lengths = per_window[place]
-    first = (np.cumsum(per_window) - per_window)[place]
+    lengths = windows.n_pairs[place]
+    first = (np.cumsum(windows.n_pairs) - windows.n_pairs)[place]
     entry = np.repeat(first - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    pairs, pair = np.unique(codes, return_inverse=True)
+    pairs, pair = np.unique(windows.pairs, return_inverse=True)
     text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)), lengths)
     both, where = np.unique(text * max(1, len(pairs)) + pair[entry], return_inverse=True)
     linked = np.zeros(len(both), np.int64)
-    np.add.at(linked, where, times[entry])
+    np.add.at(linked, where, windows.times[entry])
     at = both % max(1, len(pairs))
     return {
         "sizes": np.array([[len(a) for a, _ in encoded], [len(b) for _, b in encoded], n_groups, n_links], np.int64).tobytes(),
@@ -252,11 +269,9 @@ def align_tokenizers(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(ranks, pieces)
-        gc.disable()  # windows are very many small objects, and none of them refers back to another
         for keys, texts in _regrouped(batches):
             row = {"chunk": uuid.uuid4().hex, "keys": keys, **count_chunk(aligner, texts)}
             yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in arrow], schema=arrow)
-        gc.enable()
 
     chunks = materialize(picked.mapInArrow(count, chunk), "aligned")
     held = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "held"))
@@ -283,7 +298,7 @@ def align_tokenizers(
                 total = total.to_numpy(zero_copy_only=False) if total is not None else np.zeros(0, np.int64)
                 best = best.to_numpy(zero_copy_only=False) if best is not None else np.zeros(0, bool)
                 sizes = np.frombuffer(batch.column("sizes")[i].as_py(), np.int64).reshape(len(_COUNTS), -1)
-                columns = [*sizes, _sums(linked * best[at], ends), _sums(linked * total[at], ends)]
+                columns = [*sizes, sums(linked * best[at], ends), sums(linked * total[at], ends)]
                 arrays = [keys, *map(pa.array, columns), digests]
                 yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow_out)], schema=arrow_out)
 
