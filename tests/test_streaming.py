@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import folder_stream
 from tidemark.streaming.catalog import YearRankingStream
-from tidemark.streaming.events import EventCountStream, EventLeaderStream
-from tidemark.streaming.topics import LineWindowStream, TopicArchive, TopicTail
+from tidemark.streaming.events import EventCountStream, EventLeaderStream, LineWindowStream
+from tidemark.streaming.topics import TopicArchive, TopicTail
 from tidemark.streaming.views import HotItemsStream
 from tidemark.streaming.words import RunningWordCountStream, WordTotalsStream, numbered_by_arrival
 
@@ -286,13 +286,16 @@ def test_records_that_arrive_late_are_delivered_once(spark, scratch):
     assert got == [(r["topic"], r["partition"], r["offset"]) for r in records]
 
 
-def test_long_streams_keep_two_state_versions(spark, scratch):
-    lines = [{"line_id": i, "value": "a b a"} for i in range(10)]
-    land_files(f"{scratch}/feed", [[line] for line in lines], LINE_SCHEMA)
-    job = RunningWordCountStream(spark, f"{scratch}/job")
-    job.run(folder_stream(spark, f"{scratch}/feed", spark_schema(spark, LINE_SCHEMA), files_per_batch=1))
-    assert sorted(os.listdir(f"{scratch}/job/state/totals")) == ["v=8", "v=9"]
-    assert {r["total"] for r in job.running().where("word = 'a'").collect()} == set(range(1, 21))
+def test_running_totals_continue_after_restarts(spark, scratch):
+    """The totals are in the second stream's state, which takes one or several published batches at once."""
+    lines = [{"line_id": i, "value": "a b a" if i != 4 else "b"} for i in range(10)]
+    for start, end in ((0, 4), (4, 5), (5, 10)):
+        land_files(f"{scratch}/feed", [[line] for line in lines[start:end]], LINE_SCHEMA, start)
+        job = RunningWordCountStream(spark, f"{scratch}/job")
+        job.run(folder_stream(spark, f"{scratch}/feed", spark_schema(spark, LINE_SCHEMA), files_per_batch=1))
+    for word, n in (("a", 18), ("b", 10)):
+        found = job.running().where(F.col("word") == word).orderBy("line_id", "position").collect()
+        assert [r["total"] for r in found] == list(range(1, n + 1))
 
 
 def made_up_events(seed):
@@ -344,3 +347,28 @@ def test_event_windows_do_not_depend_on_batches(spark, scratch):
         top.run(feed)
         found = [tuple(r) for r in top.leaders().select("window_end", "rank", "instance_id", "event_count").collect()]
         assert len(found) == len(leaders) and set(found) == leaders
+
+
+def test_event_windows_with_a_partition_that_starts_late(spark, scratch):
+    """The second partition's first record comes after the first partition has passed many windows; restarts throughout."""
+    rows, hour = made_up_events(8), 3_600_000
+    schema = spark_schema(spark, RECORD_SCHEMA)
+    first, second = ([r for r in rows if r["partition"] == p] for p in (0, 1))
+    known = spark.createDataFrame([(0,), (1,)], "partition int")
+    for i, chunk in enumerate([first[:60], first[60:], second]):
+        land_files(f"{scratch}/feed", [chunk], RECORD_SCHEMA, i)
+        feed = folder_stream(spark, f"{scratch}/feed", schema, 1)
+        counts = EventCountStream(spark, f"{scratch}/counts", ["agents"], "event_type", hour, hour)
+        told = EventLeaderStream(spark, f"{scratch}/told", ["agents"], "instance_id", hour, hour, 4, known)
+        untold = EventLeaderStream(spark, f"{scratch}/untold", ["agents"], "instance_id", hour, hour, 4)
+        for job in (counts, told, untold):
+            job.run(feed)
+    typed = brute_event_counts(rows, "eventType", hour, hour)
+    assert {(r["window_end"], r["event_type"]): r["event_count"] for r in counts.counts().collect()} == dict(typed)
+    # A job that knows of both partitions keeps all windows open for the second one.
+    ids = Counter({k: n for k, n in brute_event_counts(rows, "instanceId", hour, hour).items() if k[1]})
+    found = [(r["window_end"], r["instance_id"], r["event_count"]) for r in told.leaders().collect()]
+    assert sorted(found) == sorted((end, name, n) for (end, name), n in ids.items())
+    # One that doesn't emits each window once all the same.
+    found = [(r["window_end"], r["rank"]) for r in untold.leaders().collect()]
+    assert found and len(found) == len(set(found))

@@ -15,10 +15,9 @@ from tidemark.plans import catalog, topics, words
 from tidemark.session import scratch_path, use_utc
 from tidemark.functions.times import HOUR_MS
 from tidemark.streaming.catalog import run_year_ranking_stream
-from tidemark.streaming.events import EventCountStream, EventLeaderStream
+from tidemark.streaming.events import EventCountStream, EventLeaderStream, LineWindowStream
 from tidemark.streaming.topics import (
     EventDecodeStream,
-    LineWindowStream,
     TopicArchive,
     TopicTail,
     captured_records,

@@ -1,22 +1,18 @@
-"""Running a stream as micro-batches with exactly-once outputs and carried state.
+"""Running a stream as micro-batches with exactly-once outputs.
 
 Spark's ``foreachBatch`` hands every micro-batch to a function together with
 its batch id, and replays a batch with the same id after a failure. The jobs in
-this package keep two kinds of folders below their checkpoint:
+this package keep totals, delivered offsets and open windows in Spark's own
+state. What they write themselves lies in one ``batch_id=<n>`` folder per batch:
 
-* outputs, one ``batch_id=<n>`` folder per batch, each overwritten as a whole,
-  so a replayed batch replaces what its first attempt wrote;
-* state versions, ``<name>/v=<n>``, written by batch ``n`` and read by batch
-  ``n + 1``. Batch ids are consecutive, so the state a batch starts from is
-  always the version of the batch before it - complete, because that batch
-  was committed before this one began.
-
-State is read back from storage on every batch, which also keeps each batch's
-lineage short. Nothing is held on the driver except one small row per batch.
+* *outputs* are overwritten as a whole when their batch is replayed;
+* *published* tables are read by a second stream while the first one goes on.
+  Their folders appear complete, by a rename, and are never written again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,29 +20,25 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.session import path_exists
 
-#: A failed batch is run again from the version before it, so two are enough.
-KEPT_VERSIONS = 2
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def _with_int(schema: StructType, name: str) -> StructType:
-    return StructType([*schema.fields, StructField(name, IntegerType())])
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch_id", IntegerType())])
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run has written."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+def use_keyed_state(spark: SparkSession) -> None:
+    """Keep streams' state in RocksDB, on the workers' disks, as keyed state and timers need it."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
 
 
 class BatchFolders:
-    """Outputs and state versions of one streaming job, below ``root``."""
+    """The tables and checkpoints of one streaming job, below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: dict[str, list[int]] = {}  # state versions of this run
 
     @property
     def checkpoint(self) -> str:
@@ -62,40 +54,52 @@ class BatchFolders:
         """Every batch's rows of output ``name``, with their ``batch_id``; empty before any batch."""
         path = self.output(name)
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], _with_int(schema, "batch_id"))
-        return self.spark.read.option("basePath", path).parquet(path)
-
-    def write_state(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Write the version that the next batch starts from, and drop those that no replay can need."""
-        df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/v={batch_id}")
-        versions = self._written.setdefault(name, [])
-        versions.append(batch_id)
-        while len(versions) > KEPT_VERSIONS:
-            delete_path(self.spark, f"{self.root}/state/{name}/v={versions.pop(0)}")
-
-    def read_state(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
-        """The state that batch ``batch_id`` starts from: the version its predecessor wrote."""
-        if batch_id == 0:
-            return self.spark.createDataFrame([], schema)
-        path = f"{self.root}/state/{name}/v={batch_id - 1}"
-        if not path_exists(self.spark, path):
-            raise RuntimeError(f"state {name} of batch {batch_id - 1} is missing below {self.root}")
-        return self.spark.read.schema(schema).parquet(path)
+            return self.spark.createDataFrame([], _with_batch(schema))
+        return self.spark.read.schema(_with_batch(schema)).option("basePath", path).parquet(path)
 
-    def latest_state(self, name: str, schema: StructType) -> DataFrame:
-        """The newest state version of ``name`` (empty when no batch has run)."""
-        path = f"{self.root}/state/{name}"
-        if not path_exists(self.spark, path):
+    def read_before(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
+        """What the batch before ``batch_id`` wrote to output ``name``; empty for the first."""
+        if batch_id == 0:
             return self.spark.createDataFrame([], schema)
-        versions = self.spark.read.schema(_with_int(schema, "v")).option("basePath", path).parquet(path)
-        newest = versions.agg({"v": "max"}).first()[0]
-        return versions.where(versions["v"] == newest).drop("v")
-
-
-def run_available(stream: DataFrame, handler: BatchHandler, checkpoint: str) -> None:
+        return self.spark.read.schema(schema).parquet(f"{self.output(name)}/batch_id={batch_id - 1}")
+
+    def publish(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Write a batch's rows of ``name`` for a second stream, unless an earlier attempt already has."""
+        target = f"{self.output(name)}/batch_id={batch_id}"
+        if path_exists(self.spark, target):
+            return
+        written = f"{self.root}/unpublished/{name}-{batch_id}-{uuid.uuid4().hex}"
+        df.write.parquet(written)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        store = path(target).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        self.make_output(name)
+        if not store.rename(path(written), path(target)):
+            raise RuntimeError(f"{written} could not be renamed to {target}")
+
+    def make_output(self, name: str) -> None:
+        """Make sure that the folder of ``name`` exists, as a stream that reads it needs."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.output(name))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+    def published(self, name: str, schema: StructType) -> DataFrame:
+        """The published rows of ``name`` as a stream, with the ``batch_id`` of the batch that wrote them.
+
+        It has no limit of files, which could cut what one batch has published.
+        """
+        return self.spark.readStream.schema(_with_batch(schema)).parquet(self.output(name))
+
+    def open_state(self, checkpoint: str, variable: str | None = None) -> DataFrame | None:
+        """What a stopped stream holds in its state, as ``key`` and ``value``; none if it never had any."""
+        if not path_exists(self.spark, f"{checkpoint}/state"):
+            return None
+        reader = self.spark.read.format("statestore")
+        return (reader.option("stateVarName", variable) if variable else reader).load(checkpoint)
+
+
+def run_available(stream: DataFrame, handler: BatchHandler, checkpoint: str, mode: str = "append") -> None:
     """Process everything the source holds now, in as many micro-batches as its limits give, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler).outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -103,10 +107,10 @@ def run_available(stream: DataFrame, handler: BatchHandler, checkpoint: str) ->
     query.awaitTermination()
 
 
-def run_continuously(stream: DataFrame, handler: BatchHandler, checkpoint: str, every: str = "5 seconds"):
+def run_continuously(stream: DataFrame, handler: BatchHandler, checkpoint: str, every: str = "5 seconds", mode: str = "append"):
     """Start the job for good, with a micro-batch (and a checkpoint commit) every ``every``."""
     return (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler).outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=every)
         .start()

@@ -7,9 +7,10 @@ Two jobs:
   totals a micro-batch changed. Partial counts are combined before the shuffle,
   so a hot word costs one row per task and batch.
 * :class:`RunningWordCountStream` - one row per token occurrence with the
-  word's total so far, in (line_id, position) order. Each batch's prefix counts
-  come from :func:`tidemark.operators.running.running_aggregate`, started from
-  the totals carried from earlier batches, so no task holds a hot word.
+  word's total so far, in (line_id, position) order. A first stream publishes
+  the tokens, a second one keeps the totals in Spark's state store. The counts
+  within a batch come from :func:`tidemark.operators.running.running_aggregate`,
+  started from the totals before it, so no task holds a hot word.
 
 Both give the same final result however the feed is cut into micro-batches and
 across stops and restarts from their checkpoints; running totals need the lines
@@ -24,15 +25,19 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidemark.functions.tokens import space_tokens
 from tidemark.operators.running import running_aggregate
 from tidemark.sources.tables import ROWS_PER_BATCH, ordered_stream, read_table, table_stream
-from tidemark.streaming.batches import BatchFolders, run_available, run_continuously
+from tidemark.streaming.batches import BatchFolders, BatchHandler, run_available, run_continuously
 
 WORD_COUNT = StructType([StructField("word", StringType()), StructField("count", LongType())])
-TOTALS = StructType([StructField("word", StringType()), StructField("base", LongType())])
+TOKENS = StructType(
+    [StructField("line_id", LongType()), StructField("position", IntegerType()), StructField("word", StringType())]
+)
+RUNNING = StructType([*TOKENS.fields, StructField("total", LongType())])
+REACHED = StructType([StructField("last", IntegerType())])
 
 
 def line_tokens(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -91,34 +96,52 @@ class WordTotalsStream:
 
 
 class RunningWordCountStream:
-    """Per-occurrence running totals with the word totals carried between batches."""
+    """Per-occurrence running totals, started from the totals that Spark's state holds."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folders = BatchFolders(spark, root)
+        self.second_checkpoint = f"{self.folders.root}/second-checkpoint"
 
     def handle(self, lines: DataFrame, batch_id: int) -> None:
-        f = self.folders
         if "line_id" not in lines.columns:
             lines = numbered_by_arrival(lines, batch_id)
-        tokens = line_tokens(lines, ("line_id",)).persist()
-        try:
-            carried = f.read_state("totals", batch_id, TOTALS)
-            running = running_aggregate(
-                tokens, ["word"], ["line_id", "position"], "total", how="count", base=carried, computed=True
-            ).select("line_id", "position", "word", "total")
-            f.write_output(running, "running", batch_id)
-            batch_counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("base"))
-            totals = carried.unionByName(batch_counts).groupBy("word").agg(F.sum("base").cast("bigint").alias("base"))
-            f.write_state(totals, "totals", batch_id)
-        finally:
-            tokens.unpersist()
+        self.folders.publish(line_tokens(lines, ("line_id",)), "tokens", batch_id)
+
+    def totals(self) -> DataFrame:
+        """The second stream: each word's total, and the last published batch that holds it."""
+        tokens = self.folders.published("tokens", TOKENS)
+        return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("total"), F.max("batch_id").alias("last"))
+
+    def emit(self, updates: DataFrame, batch_id: int) -> None:
+        """Write the running totals of the tokens published since the batch before."""
+        f = self.folders
+        f.write_output(updates, "totals", batch_id)
+        totals = f.read_before("totals", batch_id + 1, StructType([*WORD_COUNT.fields[:1], RUNNING["total"], *REACHED.fields]))
+        before = f.read_before("reached", batch_id, REACHED).first()
+        before = before["last"] if before else -1
+        last = totals.agg(F.max("last")).first()[0]
+        last = before if last is None else last
+        tokens = f.read_output("tokens", TOKENS).where(F.col("batch_id").between(before + 1, last)).drop("batch_id")
+        counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        base = totals.join(counts, "word").select("word", (F.col("total") - F.col("n")).alias("base"))
+        running = running_aggregate(tokens, ["word"], ["line_id", "position"], "total", how="count", base=base, computed=True)
+        f.write_output(running.select(*RUNNING.names), "running", batch_id)
+        f.write_output(self.spark.createDataFrame([(last,)], REACHED), "reached", batch_id)
 
     def run(self, lines: DataFrame) -> None:
+        """Read the feed to its end."""
         run_available(lines, self.handle, self.folders.checkpoint)
+        run_available(self.totals(), self.emit, self.second_checkpoint, "update")
+
+    def start(self, lines: DataFrame, emit: BatchHandler | None = None):
+        """Run both streams for good; returns the second one, whose batches go to ``emit``."""
+        self.folders.make_output("tokens")
+        run_continuously(lines, self.handle, self.folders.checkpoint)
+        return run_continuously(self.totals(), emit or self.emit, self.second_checkpoint, mode="update")
 
     def running(self) -> DataFrame:
-        return self.spark.read.parquet(self.folders.output("running")).select("line_id", "position", "word", "total")
+        return self.folders.read_output("running", RUNNING).drop("batch_id")
 
     def printed(self) -> DataFrame:
         """The updates as ``(word,total)`` lines, in arrival order within each batch."""
@@ -150,12 +173,13 @@ def main(argv: list[str] | None = None) -> None:
     job = RunningWordCountStream(spark, args.output)
     feed = spark.readStream.format("socket").option("host", args.host).option("port", args.port).load()
 
-    def handle_and_print(lines: DataFrame, batch_id: int) -> None:
-        job.handle(lines, batch_id)
-        printed = job.spark.read.parquet(f"{job.folders.output('running')}/batch_id={batch_id}")
-        update_text(printed, "total").write.mode("overwrite").text(f"{args.output}/printed/batch_id={batch_id}")
+    def emit_and_print(updates: DataFrame, batch_id: int) -> None:
+        job.emit(updates, batch_id)
+        running = job.folders.read_before("running", batch_id + 1, RUNNING)
+        update_text(running, "total").write.mode("overwrite").text(f"{args.output}/printed/batch_id={batch_id}")
 
-    run_continuously(feed, handle_and_print, job.folders.checkpoint).awaitTermination()
+    job.start(feed, emit_and_print)
+    spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":
