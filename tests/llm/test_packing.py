@@ -5,7 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -43,8 +43,12 @@ def test_ids_equal_the_library(tokenizer, monkeypatch):
     path = tokenizer("word_bpe_49k.json")
     words, library = TextIds(path), Tokenizer.from_file(path)
 
-    @settings(max_examples=150, deadline=None)
-    @given(st.lists(st.text(st.sampled_from("abAB1'sé́ÀßİΣ.!_ \n\t\x1c\x85 <|>endoftx"), max_size=30), max_size=4))
+    marks = "\u0308\u030a\u030c\u0323\u0331"  # some compose with small letters only
+    letters = "abAB1'sé́ÀßİΣ.!_ \n\t\x1c\x85 <|>endoftxHTWYJ" + marks
+
+    @settings(max_examples=400, deadline=None)
+    @example([capital + mark for capital in "HJTWY" for mark in marks] + ["I\u033b\u0307"])
+    @given(st.lists(st.text(st.sampled_from(letters), max_size=30), max_size=4))
     def check(texts):
         expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
         assert [found.tolist() for found in words.encode(pa.array(texts, pa.string()))] == expected

@@ -92,7 +92,9 @@ class TextIds:
         """The ids of each text; each distinct word of the batch is encoded once."""
         texts = pc.fill_null(texts, "")
         if not pc.any(pc.match_substring(texts, "|>")).as_py():  # else special tokens, told by their case
-            texts = pc.ascii_lower(texts)
+            # The tokenizer composes letters and marks first, which can give others than small letters would.
+            composing = pc.match_substring_regex(texts, r"[A-Z]\p{M}")
+            texts = pc.if_else(composing, texts, pc.ascii_lower(texts))
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         known = self._words(words.dictionary)
