@@ -31,10 +31,10 @@ def expected(texts, items, window):
     return out
 
 
-@pytest.mark.parametrize("block", [20, 1 << 20])
-def test_equals_comparison_of_all_windows(spark, documents, monkeypatch, block):
-    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
-    pick = random.Random(block)
+@pytest.mark.parametrize("bits", [16, 26])
+def test_equals_comparison_of_all_windows(spark, documents, monkeypatch, bits):
+    monkeypatch.setattr(decontamination, "BITS", bits)  # with few, the bitmap lets many other shingles through
+    pick = random.Random(bits)
     prose = lambda n: pick.choice([" ", ", ", "-"]).join(pick.choices(["a", "B", "c", "é", "1d"], k=n))
     items = [(i, prose(pick.randint(5, 20))) for i in range(10, 0, -1)]
     items += [(11, "a"), (12, "é é"), (13, None), (14, "?!"), (None, items[0][1]), (15, items[0][1])]
@@ -56,3 +56,17 @@ def test_exactly_the_share_is_contaminated(spark, documents):
     texts = [" ".join([passage] + ["x"] * more) for more in (132, 133, 134)]
     found = benchmark_overlap(documents(texts), spark.createDataFrame([(1, passage)], "item_id long, text string"))
     assert [row.contaminated for row in found.orderBy("doc_id").collect()] == [True, True, False]
+
+
+def jobs_of(spark, documents, items):
+    """How many Spark jobs it takes to compare documents with ``items`` benchmark passages."""
+    benchmark = spark.createDataFrame([(i, f"item {i} has words of its own") for i in range(items)], "item_id long, text string")
+    group = f"benchmark of {items}"
+    spark.sparkContext.setJobGroup(group, group)
+    benchmark_overlap(documents(["a b"]), benchmark).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_passes_do_not_grow_with_the_benchmark(spark, documents):
+    assert jobs_of(spark, documents, 5000) == jobs_of(spark, documents, 10)

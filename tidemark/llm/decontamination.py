@@ -7,8 +7,10 @@ corpus. The rarest shingles are joined to the documents' shingles; a candidate
 must then fit into its document from where it would have to begin, and last of
 all its words are compared.
 
-Documents are not shuffled. The benchmark is the query set: it is taken in
-blocks of ``BLOCK_WORDS`` words, and only such a block is sent to the workers.
+The benchmark stays a table of its own, whatever its size. Two passes over the
+documents suffice: one counts shingles, one finds the rare ones. Both know the
+wanted shingles only by a bitmap of fixed size, which keeps almost all words
+from being shuffled; the joins drop what it lets through by chance.
 """
 
 from __future__ import annotations
@@ -17,122 +19,117 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.llm.batches import byte_slices, use_small_batches
 from tidemark.llm.words import Words
+from tidemark.session import materialize
 
-#: Words of benchmark text that workers hold at once.
-BLOCK_WORDS = 500_000
 #: Words in a shingle; windows of fewer words are one shingle.
 SHINGLE = 3
+#: Shingles are known to workers by so many leading bits of their hash: 8 MB.
+BITS = 26
+#: Bits in one value of Spark's bitmap functions.
+_BUCKET = 1 << 15
 
+_HITS = "array<struct<shingle: long, at: int, starts: array<int>, around: binary>>"
 
-class _Lookup:
-    """Finds which of many hashes are among a few."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.sorted = np.sort(hashes)
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[hashes >> np.uint64(44)] = True
-
-    def positions(self, hashes: np.ndarray) -> np.ndarray:
-        """Where ``hashes`` holds one of the few."""
-        maybe = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
-        at = np.searchsorted(self.sorted, hashes[maybe])
-        at[at == len(self.sorted)] = 0
-        return maybe[self.sorted[at] == hashes[maybe]]
-
-
-class WindowBlock:
-    """The distinct windows of some benchmark items, and for each the shingle that stands for it."""
-
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
-        words = Words([text for _, text in items])
-        owners: dict[bytes, set[str]] = {}
-        places: dict[bytes, tuple[int, int]] = {}
-        for (item, _), a, b in zip(items, words.first.tolist(), words.first[1:].tolist()):
-            size = min(window, b - a)
-            for start in range(a, b - size + 1 if size else a):
-                text = words.joined(start, start + size)
-                owners.setdefault(text, set()).add(item)
-                places[text] = (start, size)
-        self.texts = list(owners)
-        self.items = [sorted(owners[text]) for text in self.texts]
-        self.sizes = np.array([places[text][1] for text in self.texts], np.int64)
-        #: By shingle length: window, offset in it and hash of every shingle.
-        self.shingles: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        for length in sorted({min(SHINGLE, n) for n in self.sizes.tolist()}):
-            hashes = words.hashes(length)
-            found = [
-                (w, offset, places[text][0] + offset)
-                for w, text in enumerate(self.texts)
-                if min(SHINGLE, places[text][1]) == length
-                for offset in range(places[text][1] - length + 1)
-            ]
-            owner, offset, at = (np.array(column, np.int64) for column in zip(*found))
-            self.shingles[length] = owner, offset, hashes[at]
-
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep of every window the shingle with the lowest count, the first of several."""
-        for length, (owner, offset, hashes) in self.shingles.items():
-            count = np.array([counts.get(h, 0) for h in hashes.astype(np.int64).tolist()], np.int64)
-            order = np.lexsort((offset, count, owner))
-            first = order[np.concatenate([[True], np.diff(owner[order]) > 0])]
-            by_hash = first[np.argsort(hashes[first], kind="stable")]
-            self.shingles[length] = owner[by_hash], offset[by_hash], hashes[by_hash]
-
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int]]:
-        """(window, first word) of every window that stands in one of the texts."""
-        for length, (owner, offset, hashes) in self.shingles.items():
-            found = words.hashes(length)
-            at = _Lookup(hashes).positions(found)
-            low, high = (np.searchsorted(hashes, found[at], side) for side in ("left", "right"))
-            many = high - low
-            at = np.repeat(at, many)
-            shingle = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
-            windows = owner[shingle]
-            starts = at - offset[shingle]
-            text = words.text_of_word[at]
-            fits = (starts >= words.first[text]) & (starts + self.sizes[windows] <= words.first[text + 1])
-            for w, start in zip(windows[fits].tolist(), starts[fits].tolist()):
-                if words.joined(start, start + self.sizes[w]) == self.texts[w]:
-                    yield w, start
-
-
-def _blocks(benchmark: DataFrame, window: int, id_column: str, text_column: str) -> Iterator[WindowBlock]:
-    rows, size = [], 0
-    picked = benchmark.select(F.coalesce(F.col(id_column).cast("string"), F.lit("")), F.col(text_column).cast("binary"))
-    for item, text in picked.toLocalIterator():
-        rows.append((item, bytes(text or b"")))
-        size += len(rows[-1][1]) // 5 + 1
-        if size >= BLOCK_WORDS:
-            yield WindowBlock(rows, window)
-            rows, size = [], 0
-    yield WindowBlock(rows, window)
-
-
-def _corpus_counts(df: DataFrame, block: WindowBlock, text_column: str) -> dict[int, int]:
-    """How often each shingle of the block stands in the documents."""
+
+def _windows(benchmark: DataFrame, window: int, item_column: str) -> DataFrame:
+    """The shingles of every item by ``row`` and word, and as ``passage`` the window that begins with each, if any."""
+    picked = benchmark.select(
+        F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("item"),
+        F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"),
+    )
+    out = T.StructType.fromDDL("item string, row long, at int, shingle long, length int, size int, passage binary")
+    arrow = to_arrow_schema(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, row, text in zip(*(column.to_pylist() for column in batch.columns)):
+                words = Words([text])
+                n = int(words.counts[0])
+                size, length = min(window, n), min(SHINGLE, window, n)
+                if not n:
+                    continue
+                passages = [words.joined(a, a + size) + b" " for a in range(n - size + 1)]
+                found = words.hashes(length).astype(np.int64)
+                columns = [[item] * len(found), [row] * len(found), range(len(found)), found, [length] * len(found),
+                           [size] * len(found), passages + [None] * (len(found) - len(passages))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    return materialize(picked.mapInArrow(run, out), "benchmark_windows")
+
+
+def _bitmap(shingles: DataFrame) -> Broadcast:
+    """The leading ``BITS`` bits of every ``shingle``, as a set that all workers get."""
+    bit = F.shiftrightunsigned("shingle", 64 - BITS)
+    parts = shingles.select(F.call_function("div", bit, F.lit(_BUCKET)).alias("part"), (bit % _BUCKET).alias("bit"))
+    bits = np.zeros(1 << (BITS - 3), np.uint8)
+    for part, found in parts.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
+        bits[part * _BUCKET // 8 : (part + 1) * _BUCKET // 8] = np.frombuffer(found, np.uint8)
+    return shingles.sparkSession.sparkContext.broadcast(bits)
+
+
+def _standing(words: Words, lengths: list[int], bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """By length, the hash and first word of the shingles that the bitmap may hold."""
+    unused = np.uint64(65 - (8 * len(bits)).bit_length())
+    for length in lengths:
+        hashes = words.hashes(length)
+        bit = hashes >> unused
+        at = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+        at = at[at + length <= words.first[words.text_of_word[at] + 1]]
+        yield length, hashes[at].astype(np.int64), at
+
+
+def _corpus_counts(texts: DataFrame, lengths: list[int], wanted: Broadcast) -> DataFrame:
+    """How often the wanted shingles stand in the documents, and a few others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = {n: _Lookup(np.unique(hashes)) for n, (_, _, hashes) in block.shingles.items()}
-        totals = {n: np.zeros(len(x.sorted), np.int64) for n, x in wanted.items()}
         for batch in batches:
             for a, b in byte_slices(batch.column(0)):
                 words = Words(batch.column(0).slice(a, b - a).to_pylist())
-                for n, lookup in wanted.items():
-                    hashes = words.hashes(n)
-                    at = np.searchsorted(lookup.sorted, hashes[lookup.positions(hashes)])
-                    totals[n] += np.bincount(at, minlength=len(lookup.sorted))
-        for n, lookup in wanted.items():
-            yield pa.RecordBatch.from_pydict({"shingle": lookup.sorted.astype(np.int64), "times": totals[n]})
+                for _, found, _ in _standing(words, lengths, wanted.value):
+                    shingle, times = np.unique(found, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"shingle": shingle, "times": times})
+
+    return texts.mapInArrow(run, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
+
+
+def _with_hits(df: DataFrame, window: int, lengths: list[int], wanted: Broadcast) -> DataFrame:
+    """Every document's key, a number of its own, its count of words, and the wanted shingles in it.
+
+    A shingle comes with the words around it that a window could cover, each
+    followed by a space; ``starts`` tells where those up to its first word begin.
+    """
+    key = df.schema.fields[0]
+    out = T.StructType([key, *T.StructType.fromDDL(f"row long, n_words long, hits {_HITS}").fields])
+    arrow = to_arrow_schema(out)
 
-    counted = df.select(F.col(text_column).cast("binary")).mapInArrow(run, "shingle long, times long")
-    return dict(map(tuple, counted.groupBy("shingle").agg(F.sum("times")).collect()))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in byte_slices(batch.column(2)):
+                part = batch.slice(a, b - a)
+                words = Words(part.column(2).to_pylist())
+                hits = [[] for _ in range(len(part))]
+                for length, found, places in _standing(words, lengths, wanted.value):
+                    texts = words.text_of_word[places]
+                    firsts = np.maximum(words.first[texts], places - window + length)
+                    lasts = np.minimum(words.first[texts + 1], places + window)
+                    for shingle, at, text, first, last in zip(*(x.tolist() for x in (found, places, texts, firsts, lasts))):
+                        starts = words.starts[first : at + 1]
+                        around = words.joined(first, last) + b" "
+                        hits[text].append((shingle, at - int(words.first[text]), (starts - starts[0]).tolist(), around))
+                columns = [part.column(0), part.column(1), words.counts, hits]
+                arrays = [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
+
+    return materialize(df.mapInArrow(run, out), "rare_shingles")
 
 
 def benchmark_overlap(
@@ -154,57 +151,41 @@ def benchmark_overlap(
     documents are judged each; other columns are ignored.
     """
     use_small_batches(df.sparkSession)
-    blocks = list(_blocks(benchmark, window, item_column, "text"))
-    marked = df.select(
-        id_column, F.col(text_column).cast("binary").alias("text"), F.lit(None).cast("binary").alias("hits"),
-        F.array().cast("array<string>").alias("items"),
+    text = F.col(text_column).cast("binary").alias("text")
+    windows = _windows(benchmark, window, item_column)
+    lengths = sorted(row.length for row in windows.select("length").distinct().collect())
+
+    counts = _corpus_counts(df.select(text), lengths, _bitmap(windows))
+    covered = Window.partitionBy("row").orderBy("at").rowsBetween(0, max(window - SHINGLE, 0))
+    rarest = F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "at", "shingle")).over(covered)
+    ranked = windows.join(counts, "shingle", "left").withColumn("rarest", rarest).where("passage is not null")
+    chosen = ranked.select("passage", "size", "rarest.shingle", (F.col("rarest.at") - F.col("at")).alias("offset")).distinct()
+    chosen = materialize(chosen, "rarest_shingles")
+
+    numbered = df.select(id_column, F.monotonically_increasing_id().alias("row"), text)
+    documents = _with_hits(numbered, window, lengths, _bitmap(chosen))
+    hits = documents.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
+    begin = F.get("starts", F.size("starts") - 1 - F.col("offset"))
+    matched = hits.join(chosen, "shingle").where(F.substr("around", begin + 1, F.length("passage")) == F.col("passage"))
+    start = F.col("at") - F.col("offset")
+    matched = matched.select("row", "passage", F.struct(start.alias("start"), (start + F.col("size")).alias("end")).alias("span"))
+    owners = windows.where("passage is not null").select("passage", "item").distinct()
+    found = matched.join(owners, "passage").groupBy("row").agg(
+        F.array_sort(F.collect_set("item")).alias("items"), F.array_sort(F.collect_set("span")).alias("spans")
     )
-    key = marked.schema.fields[0]
-    for i, block in enumerate(blocks):
-        if block.texts:
-            block.keep_rarest(_corpus_counts(df, block, text_column))
-        last = i == len(blocks) - 1
-        made = T.StructType.fromDDL("text binary, hits binary, items array<string>, n_words long, n_hit long")
-        out = T.StructType([key, *(f for f in made.fields if not last or f.name not in ("text", "hits"))])
-        marked = marked.select(marked.columns[0], "text", "hits", "items").mapInArrow(_marker(block, to_arrow_schema(out)), out)
+    zero = F.lit(0).cast("int")
+    words_hit = F.aggregate(
+        "spans", F.struct(zero.alias("n"), zero.alias("end")),
+        lambda done, s: F.struct(
+            (done["n"] + F.greatest(zero, s["end"] - F.greatest(s["start"], done["end"]))).alias("n"),
+            F.greatest(done["end"], s["end"]).alias("end"),
+        ),
+        lambda done: done["n"].cast("long"),
+    )
+    judged = documents.drop("hits").join(found.select("row", "items", words_hit.alias("n_hit")), "row", "left")
+    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     # A quotient that equals the share is rounded to the same number, unlike a product.
-    return marked.select(
-        id_column, "n_words", "n_hit", F.array_sort("items").alias("items"),
-        ((F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= share)).alias("contaminated"),
+    return judged.select(
+        id_column, "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        ((n_hit > 0) & (F.try_divide(n_hit, "n_words") >= share)).alias("contaminated"),
     )
-
-
-def _marker(block: WindowBlock, schema: pa.Schema):
-    """Adds the words and items that ``block`` hits to those that earlier blocks have hit."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in byte_slices(batch.column(1)):
-                part = batch.slice(a, b - a)
-                words = Words(part.column(1).to_pylist())
-                before = part.column(2).to_pylist()
-                hit = np.zeros(len(words.ends), bool)
-                for t, bits in enumerate(before):
-                    if bits:
-                        n = int(words.counts[t])
-                        hit[words.first[t] : words.first[t + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=n)
-                items = [set(found) for found in part.column(3).to_pylist()]
-                for w, start in block.occurrences(words):
-                    hit[start : start + block.sizes[w]] = True
-                    items[words.text_of_word[start]].update(block.items[w])
-                sums = np.concatenate([[0], np.cumsum(hit)])
-                columns = {
-                    "text": part.column(1),
-                    "hits": [np.packbits(hit[i:j]).tobytes() for i, j in zip(words.first, words.first[1:])],
-                    "items": [sorted(found) for found in items],
-                    "n_words": words.counts,
-                    "n_hit": sums[words.first[1:]] - sums[words.first[:-1]],
-                }
-                arrays = [part.column(0).cast(schema.field(0).type)]
-                arrays += [
-                    columns[name] if name == "text" else pa.array(columns[name], schema.field(name).type)
-                    for name in schema.names[1:]
-                ]
-                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-    return run
