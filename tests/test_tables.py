@@ -9,11 +9,13 @@ import pytest
 from tidemark import jobs
 from tidemark.operators.offsets import consumer_lag, partition_ranges
 from tidemark.plans.ingest import ingest_behavior, rank_release_years, report_hot_items
-from tidemark.plans.topics import consume_group
+from tidemark.plans.catalog import year_ranking_rejects
 from tidemark.sinks.tables import current_rows, replace_load
 from tidemark.sources import tables
 from tidemark.sources.tables import ordered_stream
+from tidemark.sources.captured import capture, captured_stream
 from tidemark.sources.topics import committed_starting_offsets, kafka_options
+from tidemark.streaming.topics import GroupTail
 
 
 def test_spread_deals_out_thin_scans_only(spark):
@@ -103,8 +105,8 @@ def test_an_empty_load_clears_its_old_rows(spark, scratch):
 
 def records(spark, offsets):
     return spark.createDataFrame(
-        [(topic, p, o, None if o % 7 == 0 else b"v", None) for topic, p, found in offsets for o in found],
-        "topic string, partition int, offset long, value binary, timestamp timestamp",
+        [(topic, p, o, None, None if o % 7 == 0 else b"v", None) for topic, p, found in offsets for o in found],
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp",
     )
 
 
@@ -126,14 +128,29 @@ def test_lag_of_several_groups_on_one_partition(spark):
 
 
 def test_a_group_reads_on_from_its_commits(spark, scratch):
-    log = records(spark, [("t1", 0, [3, 4, 4, 5]), ("t2", 0, [0, 1]), ("x", 0, [0])])
-    first = consume_group(log, commits(spark, [("g", "t1", 0, 4), ("g", "t3", 1, 9), ("h", "t2", 0, 1)]), "g", "t[0-9]", f"{scratch}/1")
-    assert sorted(tuple(r) for r in first.collect() if r.start_offset is not None) == [("t1", 0, 4, 2, 6), ("t3", 1, 9, 0, 9)]
-    assert [tuple(r) for r in first.collect() if r.start_offset is None] == [("t2", 0, None, 2, 2)]
-    positions = commits(spark, [("g", r.topic, r.partition, r.committed_offset) for r in first.collect()])
-    again = consume_group(log, positions, "g", "t[0-9]", f"{scratch}/2").collect()
-    assert {r.delivered for r in again} == {0} and spark.read.parquet(f"{scratch}/2/records").count() == 0
-    assert committed_starting_offsets(positions, "g", "t1", [0, 1]) == {"t1": {"0": 6, "1": -2}}
+    capture(records(spark, [("t1", 0, [3, 4, 4, 5]), ("t2", 0, [0, 1]), ("x", 0, [0])]), f"{scratch}/capture")
+    before = commits(spark, [("g", "t1", 0, 4), ("g", "t3", 1, 9), ("g", "y", 0, 2)])
+
+    def run():
+        group = GroupTail(spark, f"{scratch}/group", "t[0-9]", before)
+        group.run(captured_stream(spark, f"{scratch}/capture", starting="earliest"))
+        return {tuple(row) for row in group.positions().collect()}, sorted(row.offset for row in group.records().collect())
+
+    first = {("t1", 0, 4, 2, 6), ("t3", 1, 9, 0, 9), ("t2", 0, None, 2, 2)}
+    assert run() == (first, [0, 1, 4, 5])
+    assert run() == (first, [0, 1, 4, 5])
+    capture(records(spark, [("t2", 0, [2]), ("t4", 0, [7])]), f"{scratch}/capture")  # a topic created later
+    assert run() == ({("t1", 0, 4, 2, 6), ("t3", 1, 9, 0, 9), ("t2", 0, None, 3, 3), ("t4", 0, None, 1, 8)}, [0, 1, 2, 4, 5, 7])
+
+
+def test_starting_offsets_of_a_group(spark):
+    assert committed_starting_offsets(commits(spark, [("g", "t1", 0, 6)]), "g", "t1", [0, 1]) == {"t1": {"0": 6, "1": -2}}
+
+
+def test_the_ranking_table_refuses_long_labels(spark):
+    ranked = spark.createDataFrame([("No99", "1999", 3), ("No100", "2000", 2)], "rank_label string, release_year string, num long")
+    accepted, refused = year_ranking_rejects(ranked)
+    assert [row.rank_label for row in accepted.collect()] == ["No99"] and [row.rank_label for row in refused.collect()] == ["No100"]
 
 
 def test_hot_items_job_keeps_bad_lines_apart(spark, scratch):
@@ -157,6 +174,8 @@ def test_year_ranking_job_appends_what_the_table_takes(spark, scratch):
 def test_job_arguments():
     args = jobs.arguments().parse_args(["hot-items", "in", "out", "--top", "5"])
     assert (args.input, args.output, args.size, args.slide, args.top) == ("in", "out", "60 minutes", "5 minutes", 5)
+    assert jobs.arguments().parse_args(["decode-events", "b:1", "t", "out"]).start == "latest"
+    assert jobs.arguments().parse_args(["consume-group", "b:1", "g", "t.*", "out"]).pattern == "t.*"
     with pytest.raises(SystemExit):
         jobs.arguments().parse_args(["year-ranking", "in", "out"])
     assert "failOnDataLoss" not in kafka_options("broker:9092", topic="t")

@@ -2,10 +2,13 @@
 
     python -m tidemark.jobs hot-items INPUT OUTPUT --size "60 minutes" --slide "5 minutes" --top 3
     python -m tidemark.jobs year-ranking INPUT OUTPUT --url JDBC_URL --table TABLE --user USER
-    python -m tidemark.jobs decode-events BROKERS TOPIC OUTPUT
+    python -m tidemark.jobs decode-events BROKERS TOPIC OUTPUT --from latest
+    python -m tidemark.jobs consume-group BROKERS GROUP PATTERN OUTPUT --commits POSITIONS
 
 ``INPUT`` is a folder of raw CSV files. ``OUTPUT`` is a new folder, but
-``decode-events`` resumes from the one it is given. The database password is
+the last two resume from the one they are given. ``POSITIONS`` is a Parquet table of
+what consumer groups have read before (``group_id``, ``topic``, ``partition``,
+``committed_offset``). The database password is
 read from the environment variable ``JDBC_PASSWORD``, never from the arguments.
 """
 
@@ -14,14 +17,15 @@ from __future__ import annotations
 import argparse
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans.ingest import rank_release_years, report_hot_items
 from tidemark.session import apply_conventions
 from tidemark.sinks import jdbc
 from tidemark.sources.csv_lines import read_lines
 from tidemark.sources.topics import kafka_options, read_kafka_stream
-from tidemark.streaming.topics import EventDecodeStream
+from tidemark.streaming.topics import EventDecodeStream, GroupTail
 
 
 def arguments() -> argparse.ArgumentParser:
@@ -43,9 +47,21 @@ def arguments() -> argparse.ArgumentParser:
     events.add_argument("brokers")
     events.add_argument("topic")
     events.add_argument("output")
+    events.add_argument("--from", dest="start", choices=["latest", "earliest"], default="latest", help="where the first run starts")
+    group = jobs.add_parser("consume-group", help="deliver what a consumer group has not read of all matching topics, for good")
+    for name in ("brokers", "group", "pattern", "output"):
+        group.add_argument(name)
+    group.add_argument("--commits", help="the positions of consumer groups before the first run")
     return parser
 
 
+def group_commits(spark: SparkSession, group: str, path: str | None) -> DataFrame:
+    """The positions of ``group`` in the table at ``path``; none without one."""
+    if path is None:
+        return spark.createDataFrame([], "topic string, partition int, committed_offset long")
+    return spark.read.parquet(path).where(F.col("group_id") == group)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = arguments().parse_args(argv)
     spark = SparkSession.builder.appName(args.job).getOrCreate()
@@ -57,9 +73,12 @@ def main(argv: list[str] | None = None) -> None:
         rank_release_years(
             read_lines(spark, args.input), args.output, lambda ranked: jdbc.append_by_position(ranked, args.url, args.table, login)
         )
-    else:
-        records = read_kafka_stream(spark, kafka_options(args.brokers, topic=args.topic))
+    elif args.job == "decode-events":
+        records = read_kafka_stream(spark, kafka_options(args.brokers, topic=args.topic, starting=args.start))
         EventDecodeStream(spark, args.output, [args.topic]).start(records).awaitTermination()
+    else:
+        records = read_kafka_stream(spark, kafka_options(args.brokers, pattern=args.pattern, group_id_prefix=args.group))
+        GroupTail(spark, args.output, args.pattern, group_commits(spark, args.group, args.commits)).start(records).awaitTermination()
 
 
 if __name__ == "__main__":

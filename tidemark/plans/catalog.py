@@ -198,7 +198,7 @@ def catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Limits of the ranking table's columns, as the database enforces them.
-RANKING_LIMITS = {"rank_label": 16, "release_year": 4}
+RANKING_LIMITS = {"rank_label": 4}
 
 
 def year_ranking_rejects(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:

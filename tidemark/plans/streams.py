@@ -9,15 +9,22 @@ source.
 
 from __future__ import annotations
 
+import re
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import catalog, topics, words
 from tidemark.session import scratch_path, use_utc
 from tidemark.functions.times import HOUR_MS
+from tidemark.sources.captured import capture, captured_stream, positions, positions_at
+from tidemark.sources.topics import matching_topics, of_topic
 from tidemark.streaming.catalog import run_year_ranking_stream
 from tidemark.streaming.events import EventCountStream, EventLeaderStream, LineWindowStream
 from tidemark.streaming.topics import (
     EventDecodeStream,
+    GroupTail,
     TopicArchive,
     TopicTail,
     captured_records,
@@ -27,6 +34,8 @@ from tidemark.streaming.views import run_hot_items_stream
 from tidemark.streaming.words import run_running_word_count_stream, run_word_totals_stream
 
 AGENT_TOPIC = "agent_events"
+#: When the live decoding of security events starts.
+LIVE_FROM = datetime(2026, 3, 5, tzinfo=timezone.utc)
 
 
 def stream_sliding_item_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +96,46 @@ def event_decode_job(spark: SparkSession, folder: str) -> DataFrame:
     return job.events()
 
 
+def live_event_decode_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Security events that arrive from ``LIVE_FROM`` on, decoded and rendered once each; bad ones quarantined."""
+    use_utc(spark)
+    root = scratch_path(spark, "live_event_decode")
+    records = of_topic(topics.messages(spark, folder), topics.SEC_EVENTS_TOPIC)
+    capture(records, f"{root}/capture")
+    job = EventDecodeStream(spark, root, [topics.SEC_EVENTS_TOPIC])
+    job.run(captured_stream(spark, f"{root}/capture", re.escape(topics.SEC_EVENTS_TOPIC), positions_at(records, LIVE_FROM)))
+    return job.events().drop("rendered")
+
+
+def topic_subscribe_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Text records of every topic whose whole name matches the test-topic pattern, each delivered once."""
+    root, pattern = scratch_path(spark, "topic_subscribe_pattern"), topics.TEST_TOPIC_PATTERN
+    capture(matching_topics(topics.messages(spark, folder), pattern), f"{root}/capture")
+    job = TopicTail(spark, root)
+    job.run(captured_stream(spark, f"{root}/capture", pattern, "earliest"))
+    return job.records()
+
+
+def _read_group(spark: SparkSession, folder: str, group: str, pattern: str) -> GroupTail:
+    """One run of a consumer group over the captured topics that match ``pattern``, from its commits to the end."""
+    root = scratch_path(spark, group)
+    commits = topics.commits(spark, folder).where(F.col("group_id") == group)
+    capture(matching_topics(topics.messages(spark, folder), pattern), f"{root}/capture")
+    job = GroupTail(spark, root, pattern, commits)
+    job.run(captured_stream(spark, f"{root}/capture", pattern, positions(commits, "committed_offset")))
+    return job
+
+
+def topic_resume_committed(spark: SparkSession, folder: str) -> DataFrame:
+    """The tail of game_feed for group tail_readers, resumed from its committed offsets."""
+    return _read_group(spark, folder, topics.TAIL_GROUP, re.escape(topics.GAME_FEED_TOPIC)).records()
+
+
+def topic_group_commit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The positions of group audit_batch before and after one run over all test topics."""
+    return _read_group(spark, folder, topics.AUDIT_GROUP, topics.TEST_TOPIC_PATTERN).positions()
+
+
 def stream_event_type_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Security events per clock hour and type, kept current over the agents' topic until each hour closes."""
     job = EventCountStream(spark, scratch_path(spark, "event_type_counts"), [AGENT_TOPIC], "event_type", HOUR_MS, HOUR_MS)
@@ -109,6 +158,32 @@ def stream_line_windows(spark: SparkSession, folder: str) -> DataFrame:
     return job.hours().select("window_end", "line_count")
 
 
+TOPIC_GROUP_COMMIT_JOB_SQL = """
+WITH own AS (SELECT topic, "partition", committed_offset AS start_offset FROM consumer_offsets
+             WHERE group_id = 'audit_batch' AND regexp_full_match(topic, 'test_([A-Za-z0-9]*)')),
+read AS (SELECT m.topic, m."partition", max(m."offset") + 1 AS ends,
+                count(DISTINCT CASE WHEN start_offset IS NULL OR m."offset" >= start_offset THEN m."offset" END) AS delivered
+         FROM kafka_messages m LEFT JOIN own USING (topic, "partition")
+         WHERE regexp_full_match(m.topic, 'test_([A-Za-z0-9]*)') GROUP BY 1, 2)
+SELECT topic, "partition", start_offset, coalesce(delivered, 0) AS delivered, greatest(start_offset, ends) AS committed_offset
+FROM own FULL JOIN read USING (topic, "partition")
+"""
+
+TOPIC_SUBSCRIBE_PATTERN_SQL = f"""
+SELECT topic, "partition", "offset", {topics._utf8('value')} AS value FROM kafka_messages
+WHERE regexp_full_match(topic, 'test_([A-Za-z0-9]*)')
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+"""
+
+TOPIC_RESUME_COMMITTED_SQL = f"""
+SELECT m.topic, m."partition", m."offset", {topics._utf8('m.value')} AS value
+FROM kafka_messages m
+LEFT JOIN (SELECT * FROM consumer_offsets WHERE group_id = 'tail_readers' AND topic = 'game_feed') c
+  ON c."partition" = m."partition"
+WHERE m.topic = 'game_feed' AND (c.committed_offset IS NULL OR m."offset" >= c.committed_offset)
+QUALIFY row_number() OVER (PARTITION BY m.topic, m."partition", m."offset") = 1
+"""
+
 STREAM_WORD_COUNT_SQL = words.WORD_COUNT_SQL
 
 RUNNING_WORD_COUNT_JOB_SQL = words.RUNNING_WORD_COUNT_SQL

@@ -82,17 +82,6 @@ def topic_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.partition_ranges(messages(spark, folder))
 
 
-def topic_resume_committed(spark: SparkSession, folder: str) -> DataFrame:
-    """The tail of game_feed for group tail_readers, resumed from its committed offsets."""
-    resumed = src.from_committed(messages(spark, folder), commits(spark, folder), TAIL_GROUP, GAME_FEED_TOPIC)
-    return src.as_text(src.distinct_records(resumed, ["value"]))
-
-
-def topic_subscribe_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    """Text records of every topic whose whole name matches the test-topic pattern."""
-    return src.as_text(src.distinct_records(src.matching_topics(messages(spark, folder), TEST_TOPIC_PATTERN), ["value"]))
-
-
 def topic_subscribe_list(spark: SparkSession, folder: str) -> DataFrame:
     """Text records of a fixed list of topics."""
     return src.as_text(src.distinct_records(src.of_topics(messages(spark, folder), TEST_TOPIC_LIST), ["value"]))
@@ -111,37 +100,6 @@ def feed_year_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return rank_years(count_years(lines)).drop("rank")
 
 
-def consume_group(records: DataFrame, commits: DataFrame, group_id: str, pattern: str, output: str) -> DataFrame:
-    """Deliver what a consumer group has not read yet of all topics matching ``pattern``, then commit.
-
-    Below ``output``: ``records``, the delivered text, and ``positions``, written
-    after it. One row per topic and partition with records or a commit of the
-    group: ``start_offset``, the commit before the run; ``delivered``, the number
-    of records; ``committed_offset``, the position afterwards, never lower than
-    before. The next run takes those positions as its commits.
-    """
-    place = ["topic", "partition"]
-    own = src.matching_topics(commits.where(F.col("group_id") == group_id), pattern)
-    own = own.groupBy(*place).agg(F.max("committed_offset").alias("start_offset"))
-    offsets = src.matching_topics(records, pattern).select(*place, "offset", "value").distinct()
-    marked = offsets.join(own, place, "left")
-    new = F.coalesce(F.col("offset") >= F.col("start_offset"), F.lit(True))
-    src.as_text(marked.where(new)).write.parquet(f"{output}/records")
-    read = marked.groupBy(*place).agg(F.count_if(new).alias("delivered"), (F.max("offset") + 1).alias("end"))
-    positions = own.join(read, place, "full").select(
-        *place, "start_offset", F.coalesce("delivered", F.lit(0)).cast("bigint").alias("delivered"),
-        F.greatest("start_offset", "end").alias("committed_offset"),
-    )
-    positions.write.parquet(f"{output}/positions")
-    return records.sparkSession.read.parquet(f"{output}/positions")
-
-
-def topic_group_commit_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One run of group audit_batch over all test topics, from its committed positions to the end."""
-    output = scratch_path(spark, "topic_group_commit")
-    return consume_group(messages(spark, folder), commits(spark, folder), AUDIT_GROUP, TEST_TOPIC_PATTERN, output)
-
-
 def tick_lines(records: DataFrame) -> DataFrame:
     """Distinct timestamped-line records: partition, offset, decoded line, and its own time if usable."""
     lines = src.distinct_records(records, ["value"]).select("partition", "offset", utf8_text(F.col("value")).alias("line"))
@@ -195,17 +153,6 @@ SELECT * FROM kafka_messages WHERE topic = '{topic}'
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 """
 
-TOPIC_GROUP_COMMIT_JOB_SQL = """
-WITH own AS (SELECT topic, "partition", committed_offset AS start_offset FROM consumer_offsets
-             WHERE group_id = 'audit_batch' AND regexp_full_match(topic, 'test_([A-Za-z0-9]*)')),
-read AS (SELECT m.topic, m."partition", max(m."offset") + 1 AS ends,
-                count(DISTINCT CASE WHEN start_offset IS NULL OR m."offset" >= start_offset THEN m."offset" END) AS delivered
-         FROM kafka_messages m LEFT JOIN own USING (topic, "partition")
-         WHERE regexp_full_match(m.topic, 'test_([A-Za-z0-9]*)') GROUP BY 1, 2)
-SELECT topic, "partition", start_offset, coalesce(delivered, 0) AS delivered, greatest(start_offset, ends) AS committed_offset
-FROM own FULL JOIN read USING (topic, "partition")
-"""
-
 TOPIC_OFFSET_RANGES_SQL = """
 SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
        count(DISTINCT "offset") AS records, count(*) - count(DISTINCT "offset") AS redelivered,
@@ -230,21 +177,6 @@ WHERE topic IN ('test_A', 'test_B')
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 """
 
-TOPIC_SUBSCRIBE_PATTERN_SQL = f"""
-SELECT topic, "partition", "offset", {_utf8('value')} AS value FROM kafka_messages
-WHERE regexp_full_match(topic, 'test_([A-Za-z0-9]*)')
-QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
-"""
-
-TOPIC_RESUME_COMMITTED_SQL = f"""
-SELECT m.topic, m."partition", m."offset", {_utf8('m.value')} AS value
-FROM kafka_messages m
-LEFT JOIN (SELECT * FROM consumer_offsets WHERE group_id = 'tail_readers' AND topic = 'game_feed') c
-  ON c."partition" = m."partition"
-WHERE m.topic = 'game_feed' AND (c.committed_offset IS NULL OR m."offset" >= c.committed_offset)
-QUALIFY row_number() OVER (PARTITION BY m.topic, m."partition", m."offset") = 1
-"""
-
 LINE_TIMESTAMPS_SQL = f"""
 SELECT "partition", "offset", CASE WHEN value IS NULL THEN NULL ELSE {_utf8('value')} END AS line,
        CASE WHEN value IS NULL OR position(',' IN {_utf8('value')}) = 0 THEN 0

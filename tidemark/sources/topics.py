@@ -89,19 +89,6 @@ def as_text(records: DataFrame) -> DataFrame:
     return records.select("topic", "partition", "offset", utf8_text(F.col("value")).alias("value"))
 
 
-def from_committed(records: DataFrame, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
-    """Records of ``topic`` at or after ``group_id``'s committed offset; all where none was committed."""
-    group_commits = commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic)).select(
-        "partition", F.col("committed_offset").alias("_from")
-    )
-    return (
-        of_topic(records, topic)
-        .join(group_commits.dropDuplicates(["partition"]), "partition", "left")
-        .where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from")))
-        .drop("_from")
-    )
-
-
 def committed_starting_offsets(
     commits: DataFrame, group_id: str, topic: str, partitions: Iterable[int]
 ) -> dict[str, dict[str, int]]:
