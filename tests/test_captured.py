@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from tidemark.plans.streams import LIVE_FROM, live_event_decode_job
+from tidemark.plans.topics import event_decode
 from tidemark.schemas import TOPIC_RECORD
 from tidemark.sources.captured import capture, captured_stream, positions_at
 from tidemark.streaming.batches import run_available
@@ -64,3 +66,16 @@ def test_starts_at_a_time(spark, scratch):
     starting = positions_at(messages, at(6))
     assert starting == {"a": {"0": 6}}
     assert Reads(spark, scratch, starting=starting).run() == places(("a", 0, 6, 10), ("a", 1, 8, 12))
+
+
+def test_live_decoding_starts_where_each_partition_stood(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    log = spark.read.parquet(f"{folder}/kafka_messages.parquet").where("topic = 'sec_events'").collect()
+    before = {}
+    for row in log:
+        if row.timestamp.astimezone(timezone.utc) < LIVE_FROM:
+            before[row.partition] = max(row.offset, before.get(row.partition, -1))
+    decoded = event_decode(spark, folder).where("valid").drop("valid").collect()
+    expected = sorted((tuple(row) for row in decoded if row.offset > before.get(row.partition, -1)), key=repr)
+    found = sorted((tuple(row) for row in live_event_decode_job(spark, folder).collect()), key=repr)
+    assert found == expected and 0 < len(found) < len(decoded)

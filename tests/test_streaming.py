@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.tables import folder_stream
 from tidemark.streaming.catalog import YearRankingStream
 from tidemark.streaming.events import EventCountStream, EventLeaderStream, LineWindowStream
+from tidemark.streaming.ranking import ItemRankingStream
 from tidemark.streaming.topics import TopicArchive, TopicTail
 from tidemark.streaming.views import HotItemsStream
 from tidemark.streaming.words import RunningWordCountStream, WordTotalsStream, numbered_by_arrival
@@ -372,3 +373,20 @@ def test_event_windows_with_a_partition_that_starts_late(spark, scratch):
     # One that doesn't emits each window once all the same.
     found = [(r["window_end"], r["rank"]) for r in untold.leaders().collect()]
     assert found and len(found) == len(set(found))
+
+
+def test_items_are_ranked_anew_after_each_batch(spark, scratch):
+    rows, read = behavior_log(9, 120), Counter()
+    schema = spark_schema(spark, BEHAVIOR_SCHEMA)
+    for i, chunk in enumerate(chunked(rows, [40, 55])):  # a restart before each
+        land_files(f"{scratch}/log", [chunk], BEHAVIOR_SCHEMA, i)
+        job = ItemRankingStream(spark, f"{scratch}/ranking", "items_by_views")
+        job.run(folder_stream(spark, f"{scratch}/log", schema, 1))
+        read.update(row["item_id"] for row in chunk if row["behavior"] == "pv")
+        ranked = sorted(read.items(), key=lambda pair: (-pair[1], pair[0]))
+        found = spark.sql("SELECT * FROM items_by_views ORDER BY rank").collect()
+        assert [tuple(row) for row in found] == [(rank, *pair) for rank, pair in enumerate(ranked)]
+    view = [tuple(row) for row in found]
+    spark.catalog.dropTempView("items_by_views")
+    again = ItemRankingStream(spark, f"{scratch}/ranking", "items_by_views")
+    assert sorted(tuple(row) for row in again.latest().collect()) == view

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidemark.functions.times import duration_ms
-from tidemark.operators.windows import explode_sliding, sliding_counts, tumbling_counts
+from tidemark.operators.windows import explode_sliding, sliding_counts, sliding_uniques, tumbling_counts
 
 SIZE = duration_ms("60 minutes")
 SLIDE = duration_ms("5 minutes")
@@ -64,3 +64,13 @@ def test_tumbling_counts(spark):
 def test_sliding_counts_property(spark, rows):
     df = spark.createDataFrame(rows, "key long, t long")
     assert as_counter(sliding_counts(df, ["key"], "t", SIZE, SLIDE)) == brute_sliding(rows, SIZE, SLIDE)
+
+
+def test_unique_members_of_sliding_windows(spark):
+    # Each of 10,000 users is in all three slots, so merged windows must not count them again.
+    many = spark.range(30_000).selectExpr("'many' AS key", "id % 10000 AS user", "id % 3 * 1000 AS ms")
+    few = spark.createDataFrame([("few", 1, 0), ("few", 1, 2500), ("few", 2, 1000), ("few", None, 0)], many.schema)
+    found = sliding_uniques(many.union(few), ["key"], "ms", "user", 2000, 1000, "users").collect()
+    assert {r.window_end: r.users for r in found if r.key == "few"} == {1000: 1, 2000: 2, 3000: 2, 4000: 1}
+    many = {r.window_end: r.users for r in found if r.key == "many"}
+    assert set(many) == {1000, 2000, 3000, 4000} and all(abs(users - 10_000) <= 300 for users in many.values())

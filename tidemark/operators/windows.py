@@ -96,3 +96,31 @@ def explode_sliding(
     """One row per input row and sliding window containing it, with the window's end."""
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     return df.withColumn(end_col, F.explode(sliding_ends(_col(time_ms), size_ms, slide_ms)))
+
+
+def sliding_uniques(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_ms: str | Column,
+    member: str,
+    size: int | str,
+    slide: int | str,
+    count_col: str = "members",
+    end_col: str = "window_end",
+    log_registers: int = 14,
+) -> DataFrame:
+    """About how many different ``member`` values each key has per sliding window.
+
+    Members are counted by HyperLogLog sketches, one per key and slot, which are
+    merged for each window; so a member counts once in a window, and a group
+    takes at most ``2 ** log_registers`` bytes however many it has. The standard
+    error is about ``1.04 / sqrt(2 ** log_registers)``, 0.8 % by default; small
+    groups are told almost exactly. Null members count nowhere.
+    """
+    size_ms, slide_ms = duration_ms(size), duration_ms(slide)
+    slot = floor_to(_col(time_ms), math.gcd(size_ms, slide_ms)).alias("_slot")
+    counted = df.where(F.col(member).isNotNull()).select(*keys, slot, F.col(member).alias("_member"))
+    per_slot = counted.groupBy(*keys, "_slot").agg(F.hll_sketch_agg("_member", log_registers).alias("_sketch"))
+    spread = per_slot.select(*keys, "_sketch", F.explode(sliding_ends(F.col("_slot"), size_ms, slide_ms)).alias(end_col))
+    merged = spread.groupBy(*keys, end_col).agg(F.hll_union_agg("_sketch").alias("_sketch"))
+    return merged.select(*keys, end_col, F.hll_sketch_estimate("_sketch").alias(count_col))

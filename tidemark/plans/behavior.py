@@ -15,7 +15,7 @@ from tidemark.functions.reports import ITEM_LINE, WINDOW_END_PATTERN, frame, ran
 from tidemark.functions.times import duration_ms, floor_to, format_millis, seconds_to_ms
 from tidemark.operators.ranking import full_rank, top_n
 from tidemark.operators.sketches import frequent_items
-from tidemark.operators.windows import explode_sliding, sliding_counts, tumbling_counts
+from tidemark.operators.windows import explode_sliding, sliding_counts, sliding_uniques, tumbling_counts
 from tidemark.session import materialize, scratch_path, use_utc
 from tidemark.sinks.tables import current_rows, replace_keys
 from tidemark.sources.tables import read_table, spread
@@ -79,6 +79,13 @@ def hot_items(spark: SparkSession, folder: str) -> DataFrame:
     return top_items(item_window_counts(behavior_log(spark, folder)))
 
 
+def item_unique_viewers(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many different users viewed each item in every sliding hour, in bounded memory per item and window."""
+    viewed = views(behavior_log(spark, folder))
+    found = sliding_uniques(viewed, ["item_id"], "event_ms", "user_id", HOUR, SLIDE, "viewers")
+    return found.select("item_id", "window_end", "viewers")
+
+
 def hot_items_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The 3 most viewed items of each sliding one-day window, every 2 hours."""
     return top_items(item_window_counts(behavior_log(spark, folder), "24 hours", "2 hours"))

@@ -22,6 +22,8 @@ from tidemark.sources.captured import capture, captured_stream, positions, posit
 from tidemark.sources.topics import matching_topics, of_topic
 from tidemark.streaming.catalog import run_year_ranking_stream
 from tidemark.streaming.events import EventCountStream, EventLeaderStream, LineWindowStream
+from tidemark.sources.tables import ordered_stream, read_table
+from tidemark.streaming.ranking import ItemRankingStream
 from tidemark.streaming.topics import (
     EventDecodeStream,
     GroupTail,
@@ -50,6 +52,16 @@ def stream_hot_items(spark: SparkSession, folder: str) -> DataFrame:
     return job.top().select("window_end", "rank", "item_id", "view_count")
 
 
+def stream_item_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item ranked by its views so far over the log read as a stream, as the view of the ranking tells after the last row."""
+    root = scratch_path(spark, "item_ranking")
+    job = ItemRankingStream(spark, root, f"item_ranking_{root.rsplit('-', 1)[1]}")
+    log = read_table(spark, folder, "user_behavior").select("log_offset", "item_id", "behavior")
+    job.run(ordered_stream(log, "log_offset", f"{root}/landing"))
+    job.latest()
+    return spark.sql(f"SELECT rank, item_id, view_count FROM {job.name}")
+
+
 def late_view_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Side output of the streaming hot items: views that missed some of their windows."""
     job = run_hot_items_stream(spark, folder, scratch_path(spark, "late_view_rows"), ("late",))
@@ -229,6 +241,11 @@ SELECT item_id, window_end, count(*) AS view_count FROM ({_ARRIVALS_SQL})
 WHERE w IS NULL OR window_end > w GROUP BY item_id, window_end
 """
 
+STREAM_ITEM_RANKING_JOB_SQL = """
+SELECT row_number() OVER (ORDER BY view_count DESC, item_id) - 1 AS rank, item_id, view_count
+FROM (SELECT item_id, count(*) AS view_count FROM user_behavior WHERE behavior = 'pv' GROUP BY 1)
+"""
+
 STREAM_HOT_ITEMS_SQL = f"""
 SELECT window_end, rank, item_id, view_count FROM (
   SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, item_id) - 1 AS rank
