@@ -21,12 +21,12 @@ def test_one_example_for_each_reply(spark):
 
 def test_texts_and_roles_survive(spark):
     rows = [(1, i, role, text) for i, text in enumerate(TRICKY) for role in ("assistant",)]
-    rows += [(2, i, role, "x") for i, role in enumerate(["a\nb", "a\\nb", "\\\\n\n", "<|im_end|>", None])]
+    rows += [(2, i, role, "x") for i, role in enumerate(["a\nb", "a\\nb", "\\\\n\n", "<|im_end|>", None, "\0\\-\0n"])]
     examples = chat_examples(spark.createDataFrame(rows, SCHEMA))
     last = examples.groupBy("conv_id").agg(F.max_by("formatted", "position").alias("f"))
     turns = {row.conv_id: row.turns for row in last.select("conv_id", read_turns(F.col("f")).alias("turns")).collect()}
     assert [t.text for t in turns[1]] == [t or "" for t in TRICKY]
-    assert [t.role for t in turns[2]] == ["a\nb", "a\\nb", "\\\\n\n", "<|im_end|>", ""]
+    assert [t.role for t in turns[2]] == ["a\nb", "a\\nb", "\\\\n\n", "<|im_end|>", "", "\0\\-\0n"]
     reply = read_text(F.substring("formatted", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
     replies = examples.where("conv_id = 1").orderBy("position").select(reply.alias("r")).collect()
     assert [row.r for row in replies] == [t or "" for t in TRICKY]

@@ -30,14 +30,12 @@ def read_text(written: Column) -> Column:
 
 
 def _written_role(role: Column) -> Column:
-    """A role on one line: backslashes are doubled and line ends spelled out, then control strings are broken."""
-    return _written(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
+    """A role on one line: a dash follows every backslash and line ends are spelled out, then control strings are broken."""
+    return _written(F.replace(F.replace(role, F.lit("\\"), F.lit("\\-")), F.lit("\n"), F.lit("\\n")))
 
 
 def _read_role(written: Column) -> Column:
-    # A doubled backslash may stand before an n, so pairs are set apart while line ends are restored.
-    pairs = F.replace(read_text(written), F.lit("\\\\"), F.lit("\0"))
-    return F.replace(F.replace(pairs, F.lit("\\n"), F.lit("\n")), F.lit("\0"), F.lit("\\"))
+    return F.replace(F.replace(read_text(written), F.lit("\\n"), F.lit("\n")), F.lit("\\-"), F.lit("\\"))
 
 
 def read_turns(formatted: Column) -> Column:
