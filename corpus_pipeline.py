@@ -35,12 +35,12 @@ def _identity() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without any letter, which no language can be told from."""
+    """Drop documents in no language, which have no letter, and name the language of those whose ``lang`` is missing."""
     trees = learn_languages(docs)
     if not trees.languages:  # no document says its language, so only letters can be told
         return docs.where(text_result(F.col("text"), letters, "lettered boolean")["lettered"])
-    found = text_result(F.col("text"), trees.predict, "lang_pred string, score double")
-    return docs.where(found["lang_pred"] != UNDETERMINED)
+    found = docs.withColumn("_found", text_result(F.col("text"), trees.predict, "lang_pred string, score double")["lang_pred"])
+    return found.where(F.col("_found") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
