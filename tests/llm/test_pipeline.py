@@ -77,5 +77,13 @@ def test_texts_without_letters_go_even_if_no_language_is_known(spark, documents)
     assert sorted(row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [3, 4]
 
 
+def test_missing_languages_are_named_by_the_text(spark, documents):
+    known = [documents([f"{text} {i}" for i in range(20)], lang) for lang, text in (("xx", "kalomi neruso"), ("yy", "bu dwi gyfath"))]
+    docs = known[0].union(known[1]).union(documents(["neruso kalomi", "gyfath dwi bu", "12"], None))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {row.text: row.lang for row in kept.where("text not rlike '[0-9]'").collect()} == {"neruso kalomi": "xx", "gyfath dwi bu": "yy"}
+    assert kept.count() == 42
+
+
 def test_empty_tables(spark, documents, folder):
     assert corpus_pipeline.run(spark, folder(documents([]), [])).collect() == []
