@@ -3,9 +3,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.components import connected_components
+from tidemark.llm.components import connected_components, with_lowest
 from tidemark.llm.simhash import fingerprint, near_duplicate_groups, near_links
 
 
@@ -61,6 +62,21 @@ def test_components_of_chains_and_crowds(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}, 299: 299, 300: 299}
 
 
+def test_tasks_share_the_links_of_a_hub(spark):
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64"}
+    before = {name: spark.conf.get(name) for name in plain}
+    star = spark.range(1, 100_001).select(F.lit(0).cast("long").alias("node"), F.col("id").alias("other"))
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        tasks = with_lowest(star).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("low").alias("low")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(task.n for task in tasks) == 100_000 and {task.low for task in tasks} == {1}
+    assert max(task.n for task in tasks) < 10_000
+
+
 def test_copies_blank_texts_and_one_changed_word(spark, documents):
     pick = random.Random(5)
     text = " ".join("".join(pick.choices("abcdef", k=5)) for _ in range(3000))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from tidemark.llm.batches import map_texts
-from tidemark.llm.components import connected_components
+from tidemark.llm.components import connected_components, each_part, part_of, parts_used
 from tidemark.session import materialize
 
 BITS = 64
@@ -112,12 +112,12 @@ def near_duplicate_groups(
         map_texts(df, lambda texts: {"print": [fingerprint(t, words) for t in texts]}, "print long", id_column, text_column),
         "fingerprints",
     )
-    distinct = prints.groupBy("print").agg(F.min(id_column).alias("first_id"))
+    distinct = prints.groupBy("print").agg(F.min(id_column).alias("first_id"), parts_used(id_column).alias("used"))
     members = connected_components(near_links(prints.select("print").distinct(), distance)).withColumnRenamed("node", "print")
     linked = members.join(distinct, "print")
     first = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     groups = distinct.join(members, "print", "left").join(first, "component", "left")
-    groups = groups.select("print", F.coalesce("linked_id", "first_id").alias("component_id"))
-    return prints.join(groups, "print").select(
+    groups = groups.select("print", F.coalesce("linked_id", "first_id").alias("component_id"), each_part("used").alias("part"))
+    return prints.withColumn("part", part_of(id_column)).join(groups, ["print", "part"]).select(
         id_column, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
