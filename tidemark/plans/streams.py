@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import catalog, topics, words
 from tidemark.session import scratch_path, use_utc
+from tidemark.sinks.committed import archive_stream, committed_rows
 from tidemark.functions.times import HOUR_MS
 from tidemark.sources.captured import capture, captured_stream, positions, positions_at
 from tidemark.sources.topics import matching_topics, of_topic
 from tidemark.streaming.catalog import run_year_ranking_stream
 from tidemark.streaming.events import EventCountStream, EventLeaderStream, LineWindowStream
-from tidemark.sources.tables import ordered_stream, read_table
+from tidemark.sources.tables import ordered_stream, read_table, table_stream
 from tidemark.streaming.ranking import ItemRankingStream
 from tidemark.streaming.topics import (
     EventDecodeStream,
@@ -80,6 +81,14 @@ def running_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return job.running()
 
 
+def line_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The line feed read as a stream and archived in files that count only once their whole batch is written."""
+    root = scratch_path(spark, "line_archive_job")
+    lines = table_stream(spark, folder, "text_lines").select("line_id", "recv_time", "source", "value")
+    archive_stream(lines, f"{root}/lines", f"{root}/checkpoint")
+    return committed_rows(spark, f"{root}/lines", lines.schema)
+
+
 def stream_year_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The release-year ranking, re-ranked after every batch of the catalogue read as a stream."""
     job = run_year_ranking_stream(spark, folder, scratch_path(spark, "stream_year_ranking"))
@@ -258,3 +267,5 @@ SELECT log_offset, any_value(item_id) AS item_id, any_value(event_ms) AS event_m
        CAST(count(DISTINCT window_end) FILTER (WHERE window_end <= w) AS INTEGER) AS missed_windows
 FROM ({_ARRIVALS_SQL}) GROUP BY log_offset HAVING count(*) FILTER (WHERE window_end <= w) > 0
 """
+
+LINE_ARCHIVE_JOB_SQL = "SELECT line_id, recv_time, source, value FROM text_lines"
