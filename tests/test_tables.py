@@ -10,7 +10,7 @@ from tidemark import jobs
 from tidemark.operators.offsets import consumer_lag, partition_ranges
 from tidemark.plans.ingest import ingest_behavior, rank_release_years, report_hot_items
 from tidemark.plans.catalog import year_ranking_rejects
-from tidemark.sinks.tables import current_rows, replace_load
+from tidemark.sinks.tables import compact, current_rows, replace_keys, replace_load
 from tidemark.sources import tables
 from tidemark.sources.tables import ordered_stream
 from tidemark.sources.captured import capture, captured_stream
@@ -179,3 +179,20 @@ def test_job_arguments():
     with pytest.raises(SystemExit):
         jobs.arguments().parse_args(["year-ranking", "in", "out"])
     assert "failOnDataLoss" not in kafka_options("broker:9092", topic="t")
+
+
+def test_a_compacted_table_holds_current_rows_only_and_takes_loads(spark, scratch):
+    def load(path, day, *rows, keys=()):
+        table = spark.createDataFrame([(name, value, day) for name, value in rows], "file string, value int, day int")
+        covered = spark.createDataFrame([(name,) for name in {*keys, *(name for name, _ in rows)}], "file string")
+        replace_keys(table, covered, path, "file", ["day"])
+
+    read = lambda path: sorted(map(tuple, current_rows(spark, path, "file").select("file", "value", "day").collect()))
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    load(old, 1, ("a", 1), ("a", 2), ("b", 3), ("c", 4))
+    load(old, 2, ("a", 5), keys=["c"])
+    compact(spark, old, new, "file", ["day"])
+    assert read(new) == read(old) == [("a", 5, 2), ("b", 3, 1)]
+    assert spark.read.parquet(f"{new}/rows").count() == 2
+    load(new, 3, ("b", 6))
+    assert read(new) == [("a", 5, 2), ("b", 6, 3)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from tidemark.jobs import arguments
 from tidemark.plans.visits import next_views, sessions
 
 LOG = "user_id long, item_id long, behavior string, ts_sec long, log_offset long"
@@ -34,3 +35,9 @@ def test_views_follow_each_other_across_pieces(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], LOG)
     assert sessions(empty).collect() == next_views(empty).collect() == []
+
+
+def test_the_job_takes_another_pause(spark):
+    args = arguments().parse_args(["user-sessions", "log", "visits", "--pause", "10"])
+    rows = [(1, 1, "pv", t, t) for t in (0, 10, 21)]
+    assert sorted(row.actions for row in sessions(spark.createDataFrame(rows, LOG), args.pause).collect()) == [1, 2]

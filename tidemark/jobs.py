@@ -4,9 +4,12 @@
     python -m tidemark.jobs year-ranking INPUT OUTPUT --url JDBC_URL --table TABLE --user USER
     python -m tidemark.jobs decode-events BROKERS TOPIC OUTPUT --from latest
     python -m tidemark.jobs consume-group BROKERS GROUP PATTERN OUTPUT --commits POSITIONS
+    python -m tidemark.jobs user-sessions INPUT OUTPUT --pause 1800
+    python -m tidemark.jobs compact INPUT OUTPUT KEY --partition-by event_date
 
-``INPUT`` is a folder of raw CSV files. ``OUTPUT`` is a new folder, but
-the last two resume from the one they are given. ``POSITIONS`` is a Parquet table of
+``INPUT`` is a folder of raw CSV files, for ``user-sessions`` a behaviour log in Parquet and
+for ``compact`` a table of repeated loads. ``OUTPUT`` is a new folder, but ``decode-events``
+and ``consume-group`` resume from the one they are given. ``POSITIONS`` is a Parquet table of
 what consumer groups have read before (``group_id``, ``topic``, ``partition``,
 ``committed_offset``). The database password is
 read from the environment variable ``JDBC_PASSWORD``, never from the arguments.
@@ -21,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.ingest import rank_release_years, report_hot_items
+from tidemark.plans.visits import PAUSE, sessions
 from tidemark.session import apply_conventions
 from tidemark.sinks import jdbc
+from tidemark.sinks.tables import compact
 from tidemark.sources.csv_lines import read_lines
 from tidemark.sources.topics import kafka_options, read_kafka_stream
 from tidemark.streaming.topics import EventDecodeStream, GroupTail
@@ -52,6 +57,14 @@ def arguments() -> argparse.ArgumentParser:
     for name in ("brokers", "group", "pattern", "output"):
         group.add_argument(name)
     group.add_argument("--commits", help="the positions of consumer groups before the first run")
+    visits = jobs.add_parser("user-sessions", help="write the visits that users' actions make up")
+    compacted = jobs.add_parser("compact", help="copy a table of repeated loads without its replaced rows")
+    for job in (visits, compacted):
+        job.add_argument("input")
+        job.add_argument("output")
+    visits.add_argument("--pause", type=int, default=PAUSE, help="seconds without any action that a visit survives")
+    compacted.add_argument("key", help="the column whose values the loads replace")
+    compacted.add_argument("--partition-by", nargs="*", default=[])
     return parser
 
 
@@ -76,6 +89,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "decode-events":
         records = read_kafka_stream(spark, kafka_options(args.brokers, topic=args.topic, starting=args.start))
         EventDecodeStream(spark, args.output, [args.topic]).start(records).awaitTermination()
+    elif args.job == "user-sessions":
+        sessions(spark.read.parquet(args.input), args.pause).write.parquet(args.output)
+    elif args.job == "compact":
+        compact(spark, args.input, args.output, args.key, args.partition_by)
     else:
         records = read_kafka_stream(spark, kafka_options(args.brokers, pattern=args.pattern, group_id_prefix=args.group))
         GroupTail(spark, args.output, args.pattern, group_commits(spark, args.group, args.commits)).start(records).awaitTermination()

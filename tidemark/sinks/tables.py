@@ -73,3 +73,17 @@ def current_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The rows that :func:`replace_keys` wrote below ``path``, each key as of its latest load."""
     latest = spark.read.parquet(f"{path}/loads").groupBy(key).agg(F.max("load_id").alias("load_id"))
     return spark.read.parquet(f"{path}/rows").join(latest, [key, "load_id"], "left_semi").drop("load_id")
+
+
+def compact(spark: SparkSession, path: str, target: str, key: str, partition_by: Sequence[str] = ()) -> None:
+    """Write what :func:`current_rows` reads from ``path`` as a single load of the new table ``target``.
+
+    Replaced rows stay in ``path`` and every read scans them. The new table holds none and
+    takes further loads, so readers and writers can move over to it; ``path`` is left as it
+    is. Loads that are written to ``path`` meanwhile may be missing.
+    """
+    keys = spark.read.parquet(f"{path}/loads")
+    rows = current_rows(spark, path, key)
+    if partition_by:
+        rows = rows.repartition(*partition_by, F.pmod(F.xxhash64(key), F.lit(64)))
+    replace_keys(rows, keys, target, key, partition_by)
