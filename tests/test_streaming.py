@@ -375,12 +375,12 @@ def test_event_windows_with_a_partition_that_starts_late(spark, scratch):
     assert found and len(found) == len(set(found))
 
 
-def test_items_are_ranked_anew_after_each_batch(spark, scratch):
+def test_ranks_are_up_to_date_after_each_batch(spark, scratch):
     rows, read = behavior_log(9, 120), Counter()
     schema = spark_schema(spark, BEHAVIOR_SCHEMA)
-    for i, chunk in enumerate(chunked(rows, [40, 55])):  # a restart before each
+    for i, chunk in enumerate(chunked(rows, [30, 45, 60, 75])):  # a restart before each, and two merges on the way
         land_files(f"{scratch}/log", [chunk], BEHAVIOR_SCHEMA, i)
-        job = ItemRankingStream(spark, f"{scratch}/ranking", "items_by_views")
+        job = ItemRankingStream(spark, f"{scratch}/ranking", "items_by_views", merge_every=2)
         job.run(folder_stream(spark, f"{scratch}/log", schema, 1))
         read.update(row["item_id"] for row in chunk if row["behavior"] == "pv")
         ranked = sorted(read.items(), key=lambda pair: (-pair[1], pair[0]))
@@ -388,5 +388,16 @@ def test_items_are_ranked_anew_after_each_batch(spark, scratch):
         assert [tuple(row) for row in found] == [(rank, *pair) for rank, pair in enumerate(ranked)]
     view = [tuple(row) for row in found]
     spark.catalog.dropTempView("items_by_views")
-    again = ItemRankingStream(spark, f"{scratch}/ranking", "items_by_views")
+    again = ItemRankingStream(spark, f"{scratch}/ranking", "items_by_views", merge_every=2)
     assert sorted(tuple(row) for row in again.latest().collect()) == view
+
+
+def test_a_ranking_catches_up_with_several_published_batches(spark, scratch):
+    rows = behavior_log(4, 90)
+    land_files(f"{scratch}/log", chunked(rows, [20, 50]), BEHAVIOR_SCHEMA, 0)
+    job = ItemRankingStream(spark, f"{scratch}/ranking", "caught_up")
+    assert job.latest().count() == 0
+    job.run(folder_stream(spark, f"{scratch}/log", spark_schema(spark, BEHAVIOR_SCHEMA), 1))
+    read = Counter(row["item_id"] for row in rows if row["behavior"] == "pv")
+    ranked = sorted(read.items(), key=lambda pair: (-pair[1], pair[0]))
+    assert sorted(map(tuple, job.latest().collect())) == [(rank, *pair) for rank, pair in enumerate(ranked)]
