@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.tables import folder_stream
 from tidemark.streaming.catalog import YearRankingStream
 from tidemark.streaming.events import EventCountStream, EventLeaderStream, LineWindowStream
+from tidemark.streaming.conversion import ItemConversionStream
 from tidemark.streaming.ranking import ItemRankingStream
 from tidemark.streaming.topics import TopicArchive, TopicTail
 from tidemark.streaming.views import HotItemsStream
@@ -401,3 +402,32 @@ def test_a_ranking_catches_up_with_several_published_batches(spark, scratch):
     read = Counter(row["item_id"] for row in rows if row["behavior"] == "pv")
     ranked = sorted(read.items(), key=lambda pair: (-pair[1], pair[0]))
     assert sorted(map(tuple, job.latest().collect())) == [(rank, *pair) for rank, pair in enumerate(ranked)]
+
+
+def brute_conversion(rows):
+    counts = {}
+    for item, user in {(r["item_id"], r["user_id"]) for r in rows}:
+        own = [r for r in rows if (r["item_id"], r["user_id"]) == (item, user)]
+        views = [r["ts_sec"] for r in own if r["behavior"] == "pv"]
+        if views:
+            later = {r["behavior"] for r in own if r["ts_sec"] >= min(views)}
+            counts.setdefault(item, Counter()).update(["viewers", *later & {"cart", "fav", "buy"}])
+    return sorted((item, n["viewers"], n["cart"], n["fav"], n["buy"]) for item, n in counts.items())
+
+
+def test_conversion_is_current_after_each_batch(spark, scratch):
+    rows = behavior_log(12, 90)
+    rows += [dict(r, behavior=b) for r, b in zip(rows[::5], ["fav", "buy", None] * 9)]
+    # The cart comes before the view that makes it count, which arrives batches later.
+    late = dict(rows[0], item_id=77, user_id=1)
+    rows = [dict(late, behavior="cart", ts_sec=500), *rows, dict(late, behavior="pv", ts_sec=400)]
+    schema, read = spark_schema(spark, BEHAVIOR_SCHEMA), []
+    for i, chunk in enumerate(chunked(rows, [40, 50])):  # a restart before each
+        land_files(f"{scratch}/log", [chunk], BEHAVIOR_SCHEMA, i)
+        job = ItemConversionStream(spark, f"{scratch}/conversion")
+        job.run(folder_stream(spark, f"{scratch}/log", schema, 1))
+        before, read = brute_conversion(read), read + chunk
+        assert sorted(map(tuple, job.items().collect())) == brute_conversion(read)
+        changed = job.changed().where(f"batch_id = {i}").drop("batch_id").collect()
+        assert sorted(map(tuple, changed)) == sorted(set(brute_conversion(read)) - set(before))
+    assert (77, 1, 1, 0, 0) in brute_conversion(read)

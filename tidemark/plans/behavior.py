@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.reports import ITEM_LINE, WINDOW_END_PATTERN, frame, ranked_lines
 from tidemark.functions.times import duration_ms, floor_to, format_millis, seconds_to_ms
+from tidemark.operators.conversion import user_steps, viewers_and_followers
 from tidemark.operators.ranking import full_rank, top_n
 from tidemark.operators.sketches import frequent_items
 from tidemark.operators.windows import explode_sliding, sliding_counts, sliding_uniques, tumbling_counts
@@ -176,20 +177,8 @@ def behavior_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    """How many users viewed each item, and how many of them then carted, favourited or bought it.
-
-    A follow-up counts if any of its rows is no earlier than the user's first
-    view, which the latest one tells, so one row per item and user is enough.
-    """
-    seconds = lambda action: F.when(F.col("behavior") == action, F.col("ts_sec"))
-    pairs = behavior_log(spark, folder).where(F.col("behavior").isin(ACTIONS)).groupBy("item_id", "user_id").agg(
-        F.min(seconds(VIEW)).alias("first_view"), *[F.max(seconds(action)).alias(action) for action in ACTIONS[1:]]
-    )
-    followed = lambda action: F.count_if(F.col(action) >= F.col("first_view"))
-    return pairs.where("first_view is not null").groupBy("item_id").agg(
-        F.count("*").alias("viewers"), followed("cart").alias("carted"), followed("fav").alias("favourited"),
-        followed("buy").alias("bought"),
-    )
+    """How many users viewed each item, and how many of them then carted, favourited or bought it."""
+    return viewers_and_followers(user_steps(behavior_log(spark, folder)))
 
 
 def hot_items_corrections(log: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -15,13 +15,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import catalog, topics, words
+from tidemark.plans import behavior, catalog, topics, words
 from tidemark.session import scratch_path, use_utc
 from tidemark.sinks.committed import archive_stream, committed_rows
 from tidemark.functions.times import HOUR_MS
 from tidemark.sources.captured import capture, captured_stream, positions, positions_at
 from tidemark.sources.topics import matching_topics, of_topic
 from tidemark.streaming.catalog import run_year_ranking_stream
+from tidemark.streaming.conversion import ItemConversionStream
 from tidemark.streaming.events import EventCountStream, EventLeaderStream, LineWindowStream
 from tidemark.sources.tables import ordered_stream, read_table, table_stream
 from tidemark.streaming.ranking import ItemRankingStream
@@ -63,6 +64,15 @@ def stream_item_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"SELECT rank, item_id, view_count FROM {job.name}")
 
 
+def stream_item_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users viewed each item and then carted, favourited or bought it, counted over the log read as a stream."""
+    root = scratch_path(spark, "item_conversion")
+    job = ItemConversionStream(spark, root)
+    log = read_table(spark, folder, "user_behavior").select("log_offset", "item_id", "user_id", "behavior", "ts_sec")
+    job.run(ordered_stream(log, "log_offset", f"{root}/landing"))
+    return job.items()
+
+
 def late_view_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Side output of the streaming hot items: views that missed some of their windows."""
     job = run_hot_items_stream(spark, folder, scratch_path(spark, "late_view_rows"), ("late",))
@@ -255,6 +265,8 @@ SELECT row_number() OVER (ORDER BY view_count DESC, item_id) - 1 AS rank, item_i
 FROM (SELECT item_id, count(*) AS view_count FROM user_behavior WHERE behavior = 'pv' GROUP BY 1)
 """
 
+STREAM_ITEM_CONVERSION_SQL = behavior.ITEM_CONVERSION_SQL
+
 STREAM_HOT_ITEMS_SQL = f"""
 SELECT window_end, rank, item_id, view_count FROM (
   SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, item_id) - 1 AS rank
