@@ -57,9 +57,9 @@ def _nodes(level: Column, nodes: Column, sign: int = 1) -> Column:
     return F.transform(nodes, lambda node: F.struct(level, node.alias("node"), sign))
 
 
-def _dealt(rows: DataFrame, key_col: str) -> DataFrame:
-    """``rows`` over all shuffle partitions, as each becomes dozens, which Spark can't foresee when it merges small partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key_col)
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` in turn over all shuffle partitions, as each becomes dozens, which Spark can't foresee when it merges small partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def tree_changes(moves: DataFrame, key_col: str) -> DataFrame:
@@ -71,7 +71,7 @@ def tree_changes(moves: DataFrame, key_col: str) -> DataFrame:
     side = lambda name, sign: F.struct(F.col(name).cast("bigint").alias("count"), F.lit(sign).alias("change"))
     place = (F.col(key_col) + F.lit(_ORIGIN)).alias("place")
     sides = F.inline(F.array(side("before", -1), side("after", 1)))
-    rows = _dealt(moves.where("before <> after"), key_col).select(place, sides).where("count > 0")
+    rows = _dealt(moves.where("before <> after")).select(place, sides).where("count > 0")
     touched = F.concat(_nodes(F.lit(0), _holding(F.col("count"))), _nodes(F.col("count"), _holding(F.col("place"))))
     nodes = rows.select("change", F.inline(touched)).groupBy("level", "node")
     return nodes.agg(F.sum("change").alias("items")).where("items <> 0")
@@ -82,8 +82,9 @@ def tree_ranks(rows: DataFrame, tree: DataFrame, count_col: str, key_col: str, m
 
     ``rows`` may be any part of the ranked ones, each once: a few cost a few
     lookups. ``most`` and ``last`` are the largest count and key in the tree, or more.
+    Many rows look up the same wide nodes; Spark's adaptive join splits these.
     """
     count, place = F.col(count_col).cast("bigint"), F.col(key_col) + F.lit(_ORIGIN)
     wanted = F.concat(_nodes(F.lit(0), _from(count, F.lit(most))), _nodes(count, _from(place, F.lit(last + _ORIGIN)), -1))
-    lookups = _dealt(rows, key_col).select(key_col, count_col, F.inline(wanted)).join(tree, ["level", "node"])
+    lookups = _dealt(rows).select(key_col, count_col, F.inline(wanted)).join(tree, ["level", "node"])
     return lookups.groupBy(key_col, count_col).agg(F.sum(F.col("sign") * F.col("items")).alias("rank"))
