@@ -8,6 +8,7 @@ from collections import defaultdict
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import alignment
@@ -109,3 +110,13 @@ def test_empty_table_and_other_columns(spark, documents, tokenizer):
     odd = spark.createDataFrame([("k", "some text", 1, 2), (None, "some text", 3, 4), ("k", "some text", 5, 6)], "name string, body string, pair long, chunk long")
     rows = align_tokenizers(odd, *paths, id_column="name", text_column="body").collect()
     assert sorted((row.name or "", row.n_groups, row.count_sum) for row in rows) == [("", 2, 6), ("k", 2, 6), ("k", 2, 6)]
+
+
+def test_a_file_holds_few_of_the_large_rows_in_between(spark, tokenizer, monkeypatch):
+    written = []
+    materialize = alignment.materialize
+    monkeypatch.setattr(alignment, "materialize", lambda *given: written.append(materialize(*given)) or written[-1])
+    rows = alignment.CHUNKS_PER_FILE * 100_000 + 1  # 100,000 empty texts fill one row
+    docs = spark.range(rows).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("text")).coalesce(1)
+    aligned = align_tokenizers(docs, tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model"))
+    assert len(written[0].inputFiles()) == 2 and aligned.count() == rows

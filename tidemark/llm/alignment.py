@@ -42,6 +42,8 @@ from tidemark.session import materialize
 
 #: Bytes of text whose pairs are counted in one row.
 CHUNK_BYTES = 2 << 20
+#: Such rows in one file, which a task may hold at once.
+CHUNKS_PER_FILE = 8
 #: Characters that the piece model sees at once, as it keeps much more than the ids meanwhile.
 ENCODED_CHARS = 1 << 18
 #: Longer texts are encoded in parts of about so many characters.
@@ -273,7 +275,7 @@ def align_tokenizers(
             row = {"chunk": uuid.uuid4().hex, "keys": keys, **count_chunk(aligner, texts)}
             yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in arrow], schema=arrow)
 
-    chunks = materialize(picked.mapInArrow(count, chunk), "aligned")
+    chunks = materialize(picked.mapInArrow(count, chunk), "aligned", CHUNKS_PER_FILE)
     held = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "held"))
     held = held.select("chunk", "place", F.col("held.pairs").alias("pair"), F.col("held.documents").alias("documents"))
     totals = held.groupBy("pair").agg(F.sum("documents").alias("total")).withColumn("token", F.shiftright("pair", 32))
