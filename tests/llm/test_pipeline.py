@@ -85,5 +85,10 @@ def test_missing_languages_are_named_by_the_text(spark, documents):
     assert kept.count() == 42
 
 
+def test_each_text_is_identified_once(spark, documents, capsys):
+    corpus_pipeline.keep_known_languages(spark, documents([prose(1), prose(2)]), "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark, documents, folder):
     assert corpus_pipeline.run(spark, folder(documents([]), [])).collect() == []

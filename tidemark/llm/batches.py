@@ -81,6 +81,7 @@ def text_result(text: Column, function: Callable[[list[bytes | None]], Columns],
     """What ``function`` (as in ``map_texts``) returns for each text, as a struct column.
 
     For steps that keep, drop or change rows in place, with all their columns.
+    Each text is worked on once, however many expressions use the result.
     """
 
     use_small_batches(SparkSession.active())
@@ -94,4 +95,5 @@ def text_result(text: Column, function: Callable[[list[bytes | None]], Columns],
         columns = [pa.chunked_array([pa.array(part[f.name], f.type) for part in parts], f.type) for f in arrow]
         return pa.StructArray.from_arrays([column.combine_chunks() for column in columns], fields=list(arrow))
 
-    return run(text)
+    # Otherwise a filter on the result runs the function a second time, in worker processes of its own.
+    return run.asNondeterministic()(text)
