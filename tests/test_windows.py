@@ -74,3 +74,11 @@ def test_unique_members_of_sliding_windows(spark):
     assert {r.window_end: r.users for r in found if r.key == "few"} == {1000: 1, 2000: 2, 3000: 2, 4000: 1}
     many = {r.window_end: r.users for r in found if r.key == "many"}
     assert set(many) == {1000, 2000, 3000, 4000} and all(abs(users - 10_000) <= 300 for users in many.values())
+
+
+def test_windows_are_never_shuffled(spark, capsys):
+    # Rows have up to twelve times as many windows, so these must be made after the last exchange.
+    df = spark.createDataFrame([(1, 7, 0), (2, 7, 300_000)], "key long, user long, t long")
+    sliding_counts(df, ["key"], "t", SIZE, SLIDE).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan[plan.index("Generate explode") :] and "Exchange" not in plan[: plan.index("Generate explode")]
