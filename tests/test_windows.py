@@ -79,6 +79,8 @@ def test_unique_members_of_sliding_windows(spark):
 def test_windows_are_never_shuffled(spark, capsys):
     # Rows have up to twelve times as many windows, so these must be made after the last exchange.
     df = spark.createDataFrame([(1, 7, 0), (2, 7, 300_000)], "key long, user long, t long")
-    sliding_counts(df, ["key"], "t", SIZE, SLIDE).explain()
-    plan = capsys.readouterr().out
-    assert "Exchange" in plan[plan.index("Generate explode") :] and "Exchange" not in plan[: plan.index("Generate explode")]
+    counts = sliding_counts(df, ["key"], "t", SIZE, SLIDE)
+    for found in (counts, sliding_uniques(df, ["key"], "t", "user", SIZE, SLIDE)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "Exchange" in plan[plan.index("Generate explode") :] and "Exchange" not in plan[: plan.index("Generate explode")]
