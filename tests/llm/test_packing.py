@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import packing
 from tidemark.llm.packing import TextIds, best_two_fit, pack_documents
+from tidemark.llm.secret_scan import load_ranks
 
 
 @settings(max_examples=200, deadline=None)
@@ -36,6 +38,13 @@ def test_few_sequences_are_needed():
     assert sequence.max() + 1 <= lengths.sum() / 4096 * 1.002 + 1
 
 
+def test_a_worker_lets_go_of_what_earlier_operators_loaded(tokenizer):
+    earlier = weakref.ref(packing._text_ids(tokenizer("word_bpe_49k.json")))
+    assert packing._text_ids(tokenizer("word_bpe_49k.json")) is earlier()
+    load_ranks(tokenizer("byte_bpe_50k.tiktoken"))
+    assert earlier() is None
+
+
 def test_ids_equal_the_library(tokenizer, monkeypatch):
     import pyarrow as pa
 

@@ -9,6 +9,7 @@ whatever other columns the table has, and the function sees slices of at most
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +24,26 @@ BATCH_BYTES = 4 << 20
 
 Columns = dict[str, object]
 
+_held: dict[tuple, object] = {}
+
+
+def held_alone(load: Callable) -> Callable:
+    """``load`` with its last result remembered until another call of any function marked so.
+
+    A worker goes on from one operator to the next. It would otherwise keep the
+    vocabularies and tables of all of them, beside what the present one needs.
+    """
+
+    @wraps(load)
+    def get(*args):
+        key = (load.__module__, load.__qualname__, *args)
+        if key not in _held:
+            _held.clear()
+            _held[key] = load(*args)
+        return _held[key]
+
+    return get
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Let Arrow batches be bounded by bytes, as texts may be long; applies to the session's later queries."""

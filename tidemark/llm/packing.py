@@ -16,7 +16,6 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +28,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tidemark.llm.batches import BATCH_BYTES, byte_slices, use_small_batches
+from tidemark.llm.batches import BATCH_BYTES, byte_slices, held_alone, use_small_batches
 from tidemark.session import materialize
 
 #: Runs of letters or marks that one worker remembers; the older half goes first.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Pieces packed by one task. More of them pack no tighter.
 GROUP = 40_000
 
@@ -111,7 +110,7 @@ class TextIds:
         return [all_ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
-@lru_cache(maxsize=4)
+@held_alone
 def _text_ids(path: str) -> TextIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
     return TextIds(path)

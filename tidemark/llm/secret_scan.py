@@ -15,13 +15,12 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import lru_cache
 
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_texts, text_result
+from tidemark.llm.batches import held_alone, map_texts, text_result
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -60,7 +59,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 Span = tuple[int, int, int]
 
 
-@lru_cache(maxsize=2)
+@held_alone
 def load_ranks(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}

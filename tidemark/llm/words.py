@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 
+from tidemark.llm.batches import held_alone
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _VALUES = np.random.default_rng(1).integers(1, 1 << 64, 256, dtype=np.uint64)
 SPACE = 0x20
@@ -19,7 +21,7 @@ FOLDED = bytes(low if (low := c + 32 if 65 <= c <= 90 else c) in _KEPT else SPAC
 SPACED = bytes(SPACE if c in b" \t\n\v\f\r" else c for c in range(256))
 
 
-@lru_cache(maxsize=2)
+@held_alone
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers of the base and of its inverse, 2**bits of each."""
     both = []
