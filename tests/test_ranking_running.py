@@ -38,6 +38,11 @@ def test_full_rank_is_exact_with_ties_and_a_big_group(spark):
     assert got == python_ranks(rows)
 
 
+def test_more_rows_are_ranked_by_more_tasks(spark):
+    df = spark.range(2000).selectExpr("1 g", "id key", "1L c")
+    assert full_rank(df, ["g"], "c", "key", piece_rows=40).rdd.getNumPartitions() == 50
+
+
 def test_top_n_is_prefix_of_full_rank(spark):
     rows = ranking_rows(11)
     df = spark.createDataFrame(rows, "g int, key long, c long")
