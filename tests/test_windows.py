@@ -8,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidemark.functions.times import duration_ms
+from tidemark.operators import windows
 from tidemark.operators.windows import explode_sliding, sliding_counts, sliding_uniques, tumbling_counts
+from tidemark.session import materialize
 
 SIZE = duration_ms("60 minutes")
 SLIDE = duration_ms("5 minutes")
@@ -84,3 +86,13 @@ def test_windows_are_never_shuffled(spark, capsys):
         found.explain()
         plan = capsys.readouterr().out
         assert "Exchange" in plan[plan.index("Generate explode") :] and "Exchange" not in plan[: plan.index("Generate explode")]
+
+
+def test_more_rows_are_counted_by_more_tasks(spark, monkeypatch):
+    # Few shuffle partitions must not make the tasks of a large log large.
+    written = []
+    monkeypatch.setattr(windows, "materialize", lambda df, name: written.append(df) or materialize(df, name))
+    monkeypatch.setattr(windows, "COUNTED_ROWS", 20, raising=False)
+    df = spark.range(1000).selectExpr("id % 7 key", f"id * {SLIDE // 3} t")
+    assert as_counter(sliding_counts(df, ["key"], "t", SIZE, SLIDE)) == brute_sliding([(i % 7, i * (SLIDE // 3)) for i in range(1000)], SIZE, SLIDE)
+    assert written[0].rdd.getNumPartitions() == 50
