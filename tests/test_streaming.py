@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import random
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import folder_stream
+from tidemark.sources.tables import folder_stream, ordered_stream
 from tidemark.streaming.catalog import YearRankingStream
 from tidemark.streaming.events import EventCountStream, EventLeaderStream, LineWindowStream
 from tidemark.streaming.conversion import ItemConversionStream
@@ -431,3 +432,12 @@ def test_conversion_is_current_after_each_batch(spark, scratch):
         changed = job.changed().where(f"batch_id = {i}").drop("batch_id").collect()
         assert sorted(map(tuple, changed)) == sorted(set(brute_conversion(read)) - set(before))
     assert (77, 1, 1, 0, 0) in brute_conversion(read)
+    # Each batch saves the changes of a state that lies on disk, not the whole state.
+    assert glob.glob(f"{scratch}/conversion/checkpoint/state/0/*/*.changelog")
+
+
+def test_a_replayed_batch_can_be_read_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.tables.READ_BYTES", 1 << 16)
+    ordered_stream(spark.range(100_000), "id", f"{scratch}/landing")
+    (file,) = glob.glob(f"{scratch}/landing/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
