@@ -96,3 +96,27 @@ def test_more_rows_are_counted_by_more_tasks(spark, monkeypatch):
     df = spark.range(1000).selectExpr("id % 7 key", f"id * {SLIDE // 3} t")
     assert as_counter(sliding_counts(df, ["key"], "t", SIZE, SLIDE)) == brute_sliding([(i % 7, i * (SLIDE // 3)) for i in range(1000)], SIZE, SLIDE)
     assert written[0].rdd.getNumPartitions() == 50
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 6), st.integers(-20, 40), st.booleans()), min_size=1, max_size=60))
+def test_leaders_keep_the_largest_counts_of_every_window(spark, rows):
+    df = spark.createDataFrame([(k, slot * 300_000, stays) for k, slot, stays in rows], "key long, t long, stays boolean")
+    every = as_counter(sliding_counts(df, ["key"], "t", SIZE, SLIDE))
+    kept = as_counter(sliding_counts(df, ["key"], "t", SIZE, SLIDE, leaders=2))
+    spared = as_counter(sliding_counts(df, ["key"], "t", SIZE, SLIDE, leaders=2, sure=df["stays"]))
+    staying = as_counter(sliding_counts(df.where("stays"), ["key"], "t", SIZE, SLIDE))
+
+    def leading(counts):
+        ends = {end for _, end in counts}
+        return {end: sorted((-n, k) for (k, e), n in counts.items() if e == end)[:2] for end in ends}
+
+    assert leading(kept) == leading(every) == leading(spared)
+    assert kept.items() <= every.items()
+    assert all((k, end) in spared for end, places in leading(staying).items() for _, k in places)
+
+
+def test_counts_far_from_leading_are_left_out(spark):
+    rows = [(k, 0) for k in range(1, 4) for _ in range(5)] + [(k, 0) for k in range(10, 200)]
+    df = spark.createDataFrame(rows, "key long, t long")
+    assert {k for k, _ in as_counter(sliding_counts(df, ["key"], "t", SIZE, SLIDE, leaders=3))} == {1, 2, 3}
