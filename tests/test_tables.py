@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark import jobs
 from tidemark.operators.offsets import consumer_lag, partition_ranges
@@ -58,6 +59,13 @@ def test_replays_bring_rows_without_an_order_first(spark, scratch):
     assert sorted(at for batch in batches for at in batch if at is not None) == [i for i in range(100) if i % 10]
 
 
+def test_large_batches_are_written_as_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 10)
+    batches = replayed(spark.range(200).select(F.col("id").alias("at")).repartition(4), scratch, 50)
+    assert len(glob.glob(f"{scratch}/landing/*.parquet")) > 2 * len(batches) > 4
+    assert all(max(a) < min(b) for a, b in zip(batches, batches[1:])) and sorted(sum(batches, [])) == list(range(200))
+
+
 def test_replays_write_all_ranges_at_once(spark, scratch):
     rows, jobs_run = spark.range(1000).withColumnRenamed("id", "at"), []
     for rows_per_batch in (500, 50):
