@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 from tidemark.jobs import arguments
+from tidemark.plans import visits
 from tidemark.plans.visits import next_views, sessions
+from tidemark.session import materialize
 
 LOG = "user_id long, item_id long, behavior string, ts_sec long, log_offset long"
 
@@ -41,3 +43,28 @@ def test_the_job_takes_another_pause(spark):
     args = arguments().parse_args(["user-sessions", "log", "visits", "--pause", "10"])
     rows = [(1, 1, "pv", t, t) for t in (0, 10, 21)]
     assert sorted(row.actions for row in sessions(spark.createDataFrame(rows, LOG), args.pause).collect()) == [1, 2]
+
+
+def test_visits_join_across_stretches_of_the_log(spark):
+    pick = random.Random(5)
+    # Made-up actions of two users around the ends of many stretches of 240 seconds, some of them far longer visits.
+    rows = [(pick.choice([1, 2]), pick.randrange(4), pick.choice(["pv", "buy", None]), pick.randrange(-2000, 4000), i) for i in range(700)]
+    expected = []
+    for user in (1, 2):
+        own, runs = sorted((r for r in rows if r[0] == user), key=lambda r: r[3]), []
+        for row in own:
+            if not runs or row[3] - runs[-1][-1][3] > 10:
+                runs.append([])
+            runs[-1].append(row)
+        for run in runs:
+            did = [r[2] for r in run]
+            expected.append((user, run[0][3] * 1000, run[-1][3] * 1000, len(run), did.count("pv"), did.count("buy"), len({r[1] for r in run})))
+    assert sorted(map(tuple, sessions(spark.createDataFrame(rows + rows[:99], LOG), 10).collect())) == sorted(expected)
+
+
+def test_the_log_is_shuffled_once_for_visits_within_a_stretch(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(visits, "materialize", lambda df, name: written.append(df) or materialize(df, name))
+    sessions(spark.createDataFrame([(1, 1, "pv", 1, 1)], LOG))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

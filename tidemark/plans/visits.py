@@ -2,13 +2,13 @@
 
 All three follow the event time of the behaviour log (``user_behavior``), so late rows
 count where they belong, and repeated rows of an action count once. A user may hold any
-share of the log: rows are summed by user and half hour, by user and day, or cut into
-pieces of bounded size before anything is put in order.
+share of the log: rows are summed by user and day, or cut into stretches of time or pieces
+of bounded size before anything is put in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import floor_to, seconds_to_ms
@@ -18,32 +18,55 @@ from tidemark.session import materialize
 
 #: Seconds without any action that a visit survives.
 PAUSE = 1800
+#: Pauses that a stretch of a user's log lasts. Only visits near its ends have to be shuffled again.
+STRETCH = 24
+#: Actions that one task cuts into visits, about.
+TASK_ROWS = 400_000
 DAY = 86_400
 
 
+def _visit_starts(order: WindowSpec, first: str, last: str, pause: int) -> Column:
+    """For rows in ``order``, where the visit of each begins."""
+    begins = F.coalesce(F.col(first) - F.lag(last).over(order) > pause, F.lit(True))
+    return F.when(begins, F.col(first))
+
+
 def sessions(log: DataFrame, pause: int = PAUSE) -> DataFrame:
     """Each user's visits: longest runs of actions of which none comes more than ``pause`` seconds after the one before.
 
-    Actions in the same epoch-aligned slot of ``pause`` seconds always share a visit, so only
-    one row for each user and slot has to be put in order.
+    The log is shuffled once, by user and stretch of ``STRETCH`` pauses. Visits that keep away from
+    the ends of their stretch are complete there. The few others keep a row for each item, and
+    are joined across stretches.
     """
-    actions = log.select("user_id", "item_id", "behavior", "ts_sec", "log_offset").distinct()
-    by_item = materialize(
-        actions.groupBy("user_id", floor_to(F.col("ts_sec"), pause).alias("slot"), "item_id").agg(
-            F.min("ts_sec").alias("first"), F.max("ts_sec").alias("last"), F.count("*").alias("actions"),
-            F.count_if(F.col("behavior") == VIEW).alias("views"), F.count_if(F.col("behavior") == "buy").alias("purchases"),
-        ),
-        "visited_items",
+    length = STRETCH * pause
+    actions = log.select("user_id", floor_to(F.col("ts_sec"), length).alias("stretch"), "item_id", "behavior", "ts_sec", "log_offset")
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, piece_count(log, TASK_ROWS))
+    actions = actions.repartition(tasks, "user_id", "stretch").distinct()
+    part = ["user_id", "stretch"]
+    order = Window.partitionBy(*part).orderBy("ts_sec")
+    actions = actions.withColumn("begins", _visit_starts(order, "ts_sec", "ts_sec", pause))
+    actions = actions.withColumn("start", F.last("begins", ignorenulls=True).over(order))
+    by_item = actions.groupBy(*part, "start", "item_id").agg(
+        F.max("ts_sec").alias("end"), F.count("*").alias("actions"),
+        F.count_if(F.col("behavior") == VIEW).alias("views"), F.count_if(F.col("behavior") == "buy").alias("purchases"),
     )
-    totals = [F.sum(name).alias(name) for name in ("actions", "views", "purchases")]
-    slots = by_item.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), *totals)
-    order = Window.partitionBy("user_id").orderBy("slot")
-    starts = F.when(F.coalesce(F.col("first") - F.lag("last").over(order) > pause, F.lit(True)), F.col("first"))
-    slots = slots.withColumn("starts", starts).withColumn("start", F.last("starts", ignorenulls=True).over(order))
-    items = by_item.join(slots.select("user_id", "slot", "start"), ["user_id", "slot"]).select("user_id", "start", "item_id")
-    items = items.distinct().groupBy("user_id", "start").agg(F.count("*").alias("items"))
-    visits = slots.groupBy("user_id", "start").agg(F.max("last").alias("end"), *totals).join(items, ["user_id", "start"])
-    return visits.select(
+    last = F.max("end").over(Window.partitionBy(*part, "start"))
+    open_ended = (F.col("start") - F.col("stretch") <= pause) | (F.col("stretch") + length - last <= pause)
+    by_item = by_item.withColumn("open_ended", open_ended)
+    totals = [F.max("end").alias("end"), *[F.sum(name).alias(name) for name in ("actions", "views", "purchases")]]
+    kept = by_item.groupBy(*part, "start", "open_ended", F.when(F.col("open_ended"), F.col("item_id")).alias("item_id"))
+    visits = materialize(kept.agg(*totals, F.count("*").alias("items")).drop("stretch"), "visits")
+
+    cut = visits.where("open_ended")
+    parts = cut.groupBy("user_id", "start").agg(*totals)
+    order = Window.partitionBy("user_id").orderBy("start")
+    parts = parts.withColumn("begins", _visit_starts(order, "start", "end", pause))
+    parts = parts.withColumn("visit", F.last("begins", ignorenulls=True).over(order))
+    items = cut.join(parts.select("user_id", "start", "visit"), ["user_id", "start"]).select("user_id", "visit", "item_id").distinct()
+    items = items.groupBy("user_id", "visit").agg(F.count("*").alias("items"))
+    joined = parts.groupBy("user_id", "visit").agg(*totals).join(items, ["user_id", "visit"]).withColumnRenamed("visit", "start")
+    columns = ["user_id", "start", "end", "actions", "views", "purchases", "items"]
+    return visits.where("not open_ended").select(*columns).union(joined.select(*columns)).select(
         "user_id", seconds_to_ms(F.col("start")).alias("session_start"), seconds_to_ms(F.col("end")).alias("session_end"),
         "actions", "views", "purchases", "items",
     )
