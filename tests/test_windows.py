@@ -120,3 +120,16 @@ def test_counts_far_from_leading_are_left_out(spark):
     rows = [(k, 0) for k in range(1, 4) for _ in range(5)] + [(k, 0) for k in range(10, 200)]
     df = spark.createDataFrame(rows, "key long, t long")
     assert {k for k, _ in as_counter(sliding_counts(df, ["key"], "t", SIZE, SLIDE, leaders=3))} == {1, 2, 3}
+
+
+def test_late_rows_count_in_the_windows_that_are_still_open(spark):
+    hour, slide = 3_600_000, 300_000
+    rows = [(1, 10, None), (1, 20, 5), (1, 30, slide), (1, 40, 3 * slide + 7), (1, 50, hour), (2, 60, 12 * hour), (2, hour, hour - 1)]
+    expected = {}
+    for key, at, closed in rows:
+        for end in range(at - at % slide + slide, at - at % slide + hour + 1, slide):
+            if closed is None or end > closed:
+                expected[key, end] = expected.get((key, end), 0) + 1
+    late = spark.createDataFrame(rows, "key long, at long, closed long")
+    found = sliding_counts(late, ["key"], "at", hour, slide, closed_ms="closed").collect()
+    assert sorted((r["key"], r["window_end"], r["count"]) for r in found) == sorted((*k, n) for k, n in expected.items())
