@@ -37,3 +37,12 @@ def test_ranks_equal_a_full_ranking_after_every_change(spark):
 def test_moves_that_change_nothing_leave_no_nodes(spark):
     assert tree_changes(spark.createDataFrame([(5, 2, 2), (6, 0, 0)], MOVES), "key").count() == 0
     assert tree_changes(spark.createDataFrame([], MOVES), "key").count() == 0
+
+
+def test_no_node_is_looked_up_by_most_rows(spark):
+    moves = spark.range(20_000).select(F.col("id").alias("key"), F.lit(0).alias("before"), F.lit(1).alias("after"))
+    tree = tree_changes(moves, "key")
+    children = tree.where("level % 8 < 5").groupBy("level", F.shiftright("node", 12)).count()
+    assert children.agg(F.max("count")).first()[0] <= 4096
+    ranked = tree_ranks(moves.selectExpr("key", "after AS n"), tree, "n", "key", 1, 20_000)
+    assert ranked.where("rank <> key").count() == 0 and ranked.count() == 20_000

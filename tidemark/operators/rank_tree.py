@@ -2,64 +2,39 @@
 
 Rows are ranked by a count, the largest first, then by a numeric key, the
 smallest first. Sorting them again after each change would touch every row, as
-one that rises shifts all that it passes. Two kinds of Fenwick trees avoid that:
-one over the counts, and for each count one over the keys that have it. A node
-holds the number of rows in its range, so a row that moves changes a few dozen
-nodes, and a rank is a sum of as many:
+one that rises shifts all that it passes. A tree of counts avoids that. For each
+count it halves the range of keys ``_BITS`` times from one band to the next, and
+a node holds the number of rows in its range. A row that moves changes one node
+of each band.
 
-    rank = rows with this count or more - rows with the same count and this key or a larger one
+Ranks are worked out from the widest nodes down: a node begins where its parent
+does, after the rows of its smaller siblings. So no node is looked up by more
+than ``2 ** _BITS`` others, however many rows there are.
 
-Both the changes and the ranks are joins and sums of plain columns. A tree is a
-table of ``level``, ``node`` and ``items``. Level 0 is the tree over the counts,
-any other level the tree over the keys with that count.
+A tree is a table of ``level``, ``node`` and ``items``; the level tells count and band.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.session import materialize
+
 TREE = StructType().add("level", "long").add("node", "long").add("items", "long")
 
-#: Added to keys, as the places of a tree begin at 1.
+#: Added to keys, as the places of a tree are not negative.
 _ORIGIN = 1 << 62
+_BITS = 12
+#: Enough for places of 63 bits; a level has room for 8.
+_BANDS = 6
+#: Moves that one task turns into changes of nodes, about.
+MOVES_PER_TASK = 250_000
 
 
-def _bits() -> Column:
-    return F.sequence(F.lit(0), F.lit(62))
-
-
-def _shift(name: str, place: Column, bit: Column) -> Column:
-    return F.call_function(name, place, bit)
-
-
-def _cut(place: Column, bit: Column) -> Column:
-    """``place`` without the bits below ``bit``."""
-    return _shift("shiftleft", _shift("shiftright", place, bit), bit)
-
-
-def _holding(place: Column) -> Column:
-    """The nodes whose range holds ``place``: one for each of its bits that is set."""
-    is_set = lambda bit: _shift("shiftright", place, bit).bitwiseAND(F.lit(1)) == 1
-    return F.transform(F.filter(_bits(), is_set), lambda bit: _cut(place, bit))
-
-
-def _from(place: Column, last: Column) -> Column:
-    """The nodes whose ranges together hold every place from ``place`` to ``last``."""
-    # Rounded up to each power of two; null beyond the largest long.
-    rounded_up = F.transform(_bits(), lambda bit: F.try_subtract(F.lit(0), _cut(-place, bit)))
-    return F.array_distinct(F.filter(rounded_up, lambda node: node.between(place, last)))
-
-
-def _nodes(level: Column, nodes: Column, sign: int = 1) -> Column:
-    level, sign = level.cast("bigint").alias("level"), F.lit(sign).alias("sign")
-    return F.transform(nodes, lambda node: F.struct(level, node.alias("node"), sign))
-
-
-def _dealt(rows: DataFrame) -> DataFrame:
-    """``rows`` in turn over all shuffle partitions, as each becomes dozens, which Spark can't foresee when it merges small partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _level(count: Column, band: int) -> Column:
+    return count * 8 + band
 
 
 def tree_changes(moves: DataFrame, key_col: str) -> DataFrame:
@@ -68,23 +43,37 @@ def tree_changes(moves: DataFrame, key_col: str) -> DataFrame:
     A move has the key's count ``before`` (0 for a new key) and ``after`` (0 for
     one that goes). Keys are whole numbers between -2^62 and 2^62.
     """
+    moves = materialize(moves.where("before <> after").select(key_col, "before", "after"), "moves")
+    tasks = max(moves.sparkSession.sparkContext.defaultParallelism, -(-moves.count() // MOVES_PER_TASK))
     side = lambda name, sign: F.struct(F.col(name).cast("bigint").alias("count"), F.lit(sign).alias("change"))
     place = (F.col(key_col) + F.lit(_ORIGIN)).alias("place")
-    sides = F.inline(F.array(side("before", -1), side("after", 1)))
-    rows = _dealt(moves.where("before <> after")).select(place, sides).where("count > 0")
-    touched = F.concat(_nodes(F.lit(0), _holding(F.col("count"))), _nodes(F.col("count"), _holding(F.col("place"))))
-    nodes = rows.select("change", F.inline(touched)).groupBy("level", "node")
+    rows = moves.repartition(tasks).select(place, F.inline(F.array(side("before", -1), side("after", 1)))).where("count > 0")
+    touched = [
+        F.struct(_level(F.col("count"), band).alias("level"), F.shiftright("place", _BITS * band).alias("node"))
+        for band in range(_BANDS)
+    ]
+    nodes = rows.select("change", F.inline(F.array(*touched))).groupBy("level", "node")
     return nodes.agg(F.sum("change").alias("items")).where("items <> 0")
 
 
 def tree_ranks(rows: DataFrame, tree: DataFrame, count_col: str, key_col: str, most: int, last: int) -> DataFrame:
     """``rows`` with their zero-based ``rank`` among all rows of the ``tree``, which has one row for each node.
 
-    ``rows`` may be any part of the ranked ones, each once: a few cost a few
-    lookups. ``most`` and ``last`` are the largest count and key in the tree, or more.
-    Many rows look up the same wide nodes; Spark's adaptive join splits these.
+    ``rows`` may be any part of the ranked ones, each once. Nodes beyond the count
+    ``most`` and the key ``last`` are not read, so these are the largest in the tree, or more.
     """
-    count, place = F.col(count_col).cast("bigint"), F.col(key_col) + F.lit(_ORIGIN)
-    wanted = F.concat(_nodes(F.lit(0), _from(count, F.lit(most))), _nodes(count, _from(place, F.lit(last + _ORIGIN)), -1))
-    lookups = _dealt(rows).select(key_col, count_col, F.inline(wanted)).join(tree, ["level", "node"])
-    return lookups.groupBy(key_col, count_col).agg(F.sum(F.col("sign") * F.col("items")).alias("rank"))
+    def nodes(band: int) -> DataFrame:
+        wanted = F.col("level").between(0, most * 8 + 7) & (F.col("node") <= (last + _ORIGIN) >> (_BITS * band))
+        found = tree.where(wanted & (F.col("level") % 8 == band))
+        return found.select(F.shiftright("level", 3).alias("_count"), "node", F.shiftright("node", _BITS).alias("_parent"), "items")
+
+    # One row for each different count, of which there are few: n of them take n * n / 2 counted things.
+    sizes = nodes(_BANDS - 1).groupBy("_count", "_parent").agg(F.sum("items").alias("items"))
+    larger = Window.orderBy(F.desc("_count")).rowsBetween(Window.unboundedPreceding, -1)
+    begins = sizes.select("_count", "_parent", F.coalesce(F.sum("items").over(larger), F.lit(0)).alias("_begins"))
+    smaller = Window.partitionBy("_count", "_parent").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    for band in reversed(range(_BANDS)):
+        begin = F.col("_begins") + F.coalesce(F.sum("items").over(smaller), F.lit(0))
+        begins = nodes(band).join(begins, ["_count", "_parent"]).select("_count", F.col("node").alias("_parent"), begin.alias("_begins"))
+    placed = rows.select(key_col, count_col, F.col(count_col).cast("bigint").alias("_count"), (F.col(key_col) + F.lit(_ORIGIN)).alias("_parent"))
+    return placed.join(begins, ["_count", "_parent"]).select(key_col, count_col, F.col("_begins").alias("rank"))

@@ -2,9 +2,9 @@
 
 A first stream publishes the views that each batch adds to an item. A second one
 keeps the totals in Spark's state store, and turns each batch into moves from
-one count to another. These change a few dozen nodes each in the trees of
+one count to another. These change a dozen nodes each in the tree of
 :mod:`tidemark.operators.rank_tree`; items that only shift because others pass
-them cost nothing. Ranks are looked up in the trees when SQL asks for them.
+them cost nothing. Ranks are worked out from the tree when SQL asks for them.
 
 Each batch writes only what it changed. Every ``MERGE_EVERY`` batches all
 changes so far are merged into one table, so readers never go far back.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.rank_tree import TREE, tree_changes, tree_ranks
-from tidemark.streaming.batches import BatchFolders, run_available, run_continuously
+from tidemark.streaming.batches import BatchFolders, run_available, run_continuously, use_keyed_state
 from tidemark.streaming.views import VIEW
 
 ADDED = StructType().add("item_id", "long").add("added", "long")
@@ -59,7 +59,7 @@ class ItemRankingStream:
         return added.groupBy("item_id").agg(F.sum("added").alias("view_count"), F.max("batch_id").alias("last"))
 
     def rank(self, totals: DataFrame, batch_id: int) -> None:
-        """Write what the views published since the batch before change in the counts and in the trees."""
+        """Write what the views published since the batch before change in the counts and in the tree."""
         f = self.folders
         f.write_output(totals, "counts", batch_id)
         totals = f.read_before("counts", batch_id + 1, MOVES)
@@ -99,11 +99,13 @@ class ItemRankingStream:
 
     def run(self, log: DataFrame) -> None:
         """Read the log to its end."""
+        use_keyed_state(self.spark)
         run_available(log, self.handle, self.folders.checkpoint)
         run_available(self.totals(), self.rank, self.second_checkpoint, "update")
 
     def start(self, log: DataFrame, every: str = "1 minute"):
         """Rank for good, with the ranks brought up to date every ``every``; returns the second of the two streams."""
+        use_keyed_state(self.spark)
         self.folders.make_output("added")
         run_continuously(log, self.handle, self.folders.checkpoint, every)
         return run_continuously(self.totals(), self.rank, self.second_checkpoint, every, "update")
